@@ -57,7 +57,8 @@ EVENT_BODY: Schema = {
     "user_id": "string",
     "reason": "string",
 }
-CANONICAL_EVENT: Schema = {"record_key": "string", **EVENT_BODY, "ingest_ts": "timestamp"}
+KEYED_EVENT: Schema = {"record_key": "string", **EVENT_BODY}
+CANONICAL_EVENT: Schema = {**KEYED_EVENT, "ingest_ts": "timestamp"}
 LOGGED_EVENT: Schema = {"seq": "bigint", **CANONICAL_EVENT}
 REJECTED_EVENT: Schema = {**LOGGED_EVENT, "reject_reason": "string"}
 DEAD_LETTER: Schema = {
@@ -79,6 +80,7 @@ LEVEL_BODY: Schema = {
 }
 STORED_LEVEL: Schema = {"record_key": "string", **LEVEL_BODY}
 LEVEL: Schema = {**STORED_LEVEL, "available_to_sell": "bigint", "total_quantity": "bigint"}
+LEVEL_MESSAGE: Schema = {"record_key": "string", "payload": "string"}
 
 
 def ddl(schema: Schema) -> str:

@@ -1,5 +1,7 @@
 """UTC calendar arithmetic and strict time parsing. Nothing here depends on the session's time zone."""
 
+from datetime import date, timedelta
+
 from shelfledger.functions.text import whole_number
 
 # Lengths of time in microseconds.
@@ -37,9 +39,19 @@ def utc_date(time: str) -> str:
     return f"date_from_unix_date(CAST({period_number(time, DAY)} AS INT))"
 
 
-def monday_of(date: str) -> str:
-    """The Monday that starts the week of ``date``."""
-    return f"date_sub({date}, weekday({date}))"
+def utc_midnight(day: date) -> str:
+    """The start of ``day`` as a constant, so that a comparison with it reaches the scan."""
+    return f"TIMESTAMP '{day} 00:00:00Z'"
+
+
+def on_utc_date(time: str, day: date) -> str:
+    """True if ``time`` falls on ``day``."""
+    return f"({time} >= {utc_midnight(day)} AND {time} < {utc_midnight(day + timedelta(days=1))})"
+
+
+def monday_of(day: str) -> str:
+    """The Monday that starts the week of the date ``day``."""
+    return f"date_sub({day}, weekday({day}))"
 
 
 def in_calendar(time: str) -> str:

@@ -9,6 +9,16 @@ from shelfledger.operators.skew import look_up
 
 CHANNELS = ("warehouse", "store", "online")
 
+# What one level adds to each of its SKU's totals.
+_SKU_SHARES = {
+    "available_to_sell": "available_to_sell",
+    "reserved": "reserved",
+    "total_quantity": "total_quantity",
+    "stock_keys": "1L",
+    "keys_in_stock": "IF(available_to_sell > 0, 1L, 0L)",
+}
+SKU_TOTALS = {"sku": "string", **dict.fromkeys(_SKU_SHARES, "bigint")}
+
 
 def answer_requests(requests: DataFrame, levels: DataFrame) -> DataFrame:
     """For each request, its key's level and whether that covers the wanted quantity (1 if not stated)."""
@@ -58,13 +68,11 @@ def by_place(levels: DataFrame, locations: DataFrame) -> DataFrame:
     return totals.where("stock_keys > 0 OR grain = 'total'").select("grain", *places, *figures)
 
 
-def sku_contributions(levels: DataFrame, sign: int = 1) -> DataFrame:
-    """What each level adds to the totals of its SKU; with ``sign`` -1, what withdrawing it takes away."""
-    figures = {
-        "available_to_sell": "available_to_sell",
-        "reserved": "reserved",
-        "total_quantity": "total_quantity",
-        "stock_keys": "1L",
-        "keys_in_stock": "IF(available_to_sell > 0, 1L, 0L)",
-    }
-    return levels.selectExpr("sku", *(f"{sign} * {sql} AS {name}" for name, sql in figures.items()))
+def revised_sku_totals(totals: DataFrame, replaced: DataFrame, levels: DataFrame) -> DataFrame:
+    """SKU ``totals`` after the ``replaced`` levels are taken out of them and the new ``levels`` are put in."""
+
+    def shares(rows: DataFrame, sign: int) -> DataFrame:
+        return rows.selectExpr("sku", *(f"{sign} * {sql} AS {name}" for name, sql in _SKU_SHARES.items()))
+
+    terms = totals.unionByName(shares(replaced, -1)).unionByName(shares(levels, +1))
+    return terms.groupBy("sku").agg(*named(**{name: f"sum({name})" for name in _SKU_SHARES}))

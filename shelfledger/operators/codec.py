@@ -4,7 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from shelfledger.domain import EVENT_BODY, EVENT_TYPES, LEVEL, LEVEL_BODY, LOGGED_EVENT, Schema
+from shelfledger.domain import DEAD_LETTER, EVENT_BODY, EVENT_TYPES, LEVEL, LEVEL_BODY, LOGGED_EVENT, Schema
 from shelfledger.functions.columns import derive, struct_of
 from shelfledger.functions.text import one_of, whole_number
 from shelfledger.functions.times import epoch_instant, in_calendar, iso_instant
@@ -61,8 +61,9 @@ def decode_events(messages: DataFrame) -> DataFrame:
 
 
 def check_messages(messages: DataFrame) -> DataFrame:
-    """Decoded ``messages`` with a ``reject_reason``, which is null for those that may touch stock."""
-    return derive(decode_events(messages), reject_reason=f"IF(status = 'ok', {REJECT_REASON}, status)")
+    """Decoded ``messages``. Those that may not touch stock have a ``reject_reason`` and keep their payload."""
+    checked = derive(decode_events(messages), reject_reason=f"IF(status = 'ok', {REJECT_REASON}, status)")
+    return derive(checked, payload="IF(reject_reason IS NULL, NULL, payload)")
 
 
 def accepted(checked: DataFrame) -> DataFrame:
@@ -72,7 +73,7 @@ def accepted(checked: DataFrame) -> DataFrame:
 
 def dead_letters(checked: DataFrame) -> DataFrame:
     """The rest of the result of ``check_messages``, with each payload as it arrived."""
-    return checked.where("reject_reason IS NOT NULL")
+    return checked.where("reject_reason IS NOT NULL").selectExpr(*DEAD_LETTER)
 
 
 def decode_levels(messages: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
-from shelfledger.functions.columns import derive, named, struct_of
+from shelfledger.functions.columns import named, struct_of
 from shelfledger.functions.text import one_of
 
 
@@ -44,22 +44,3 @@ def repeated_ids(events: DataFrame) -> DataFrame:
         )
     )
     return ids.where("copies > 1")
-
-
-def first_copies_in_stream(rows: DataFrame, identity: str, position: str) -> DataFrame:
-    """For a stream in update mode: per ``identity`` in a batch, the first row ever seen by ``position``.
-
-    ``is_new`` tells whether that row came in this batch, and ``copies`` counts the arrivals so far.
-    ``dropDuplicates`` would keep an arbitrary copy from a batch and send every copy through the
-    shuffle; an aggregation does neither. There is no watermark, because a repeat may come at any
-    time. In a stream ``current_timestamp`` is the batch's own time, which a restart restores.
-    """
-    arrivals = derive(rows, _identity=identity, _batch_time="current_timestamp()")
-    firsts = arrivals.groupBy("_identity").agg(
-        *named(
-            _first=f"min_by({struct_of(rows.columns)}, {position})",
-            is_new="min(_batch_time) = max(_batch_time)",
-            copies="count(*)",
-        )
-    )
-    return firsts.selectExpr("_first.*", "is_new", "copies")

@@ -15,6 +15,8 @@ from shelfledger.functions.columns import derive, named, struct_of
 from shelfledger.operators import running
 from shelfledger.operators.running import SLICE, OrderedGroups
 
+INPUT_COLUMNS = ("seq", "record_key", "event_type", "sku", "location_id", "quantity_delta", "event_ts")
+
 
 def per_counter(name: str, expression: str) -> dict[str, str]:
     """One named expression per counter; ``{counter}`` stands for the counter in both templates."""
@@ -23,7 +25,7 @@ def per_counter(name: str, expression: str) -> dict[str, str]:
 
 def with_deltas(events: DataFrame) -> DataFrame:
     """Add ``d_on_hand``, ``d_reserved`` and ``d_in_transit``: what each event asks of the counters."""
-    return derive(events, **{f"d_{counter}": _delta(counter) for counter in COUNTERS})
+    return derive(events, **{f"d_{counter}": delta(counter) for counter in COUNTERS})
 
 
 def with_derived_figures(levels: DataFrame) -> DataFrame:
@@ -41,13 +43,13 @@ def summarise(events: DataFrame, groups: OrderedGroups | None = None, **tallies:
     tallies = {"events": "1L", **tallies}
     single_steps = derive(
         groups.sliced(events),
-        **{f"{counter}_net": _delta(counter) for counter in COUNTERS},
+        **{f"{counter}_net": delta(counter) for counter in COUNTERS},
         **per_counter("{counter}_floor", "0L"),
         last_updated="event_ts",
         **tallies,
     )
-    pieces = _chain(single_steps, groups.partition, groups.order, list(tallies))
-    return _chain(pieces, groups.keys, [SLICE], list(tallies)) if groups.is_sliced else pieces
+    pieces = chain(single_steps, groups.partition, groups.order, list(tallies))
+    return chain(pieces, groups.keys, [SLICE], list(tallies)) if groups.is_sliced else pieces
 
 
 def stock_levels(events: DataFrame, groups: OrderedGroups | None = None, **tallies: str) -> DataFrame:
@@ -96,7 +98,8 @@ def ledger(events: DataFrame, groups: OrderedGroups | None = None) -> DataFrame:
     ).drop("next_ingest_ts")
 
 
-def _delta(counter: str) -> str:
+def delta(counter: str) -> str:
+    """What an event asks of ``counter``."""
     cases = [
         f"WHEN '{event_type}' THEN {factor} * {'quantity_delta' if effect.signed else 'abs(quantity_delta)'}"
         for event_type, effect in EFFECTS.items()
@@ -105,7 +108,7 @@ def _delta(counter: str) -> str:
     return f"CASE event_type {' '.join(cases)} ELSE 0 END"
 
 
-def _chain(runs: DataFrame, partition: Sequence[str], order: Sequence[str], tallies: Sequence[str]) -> DataFrame:
+def chain(runs: DataFrame, partition: Sequence[str], order: Sequence[str], tallies: Sequence[str]) -> DataFrame:
     """Join the consecutive runs of each partition into one.
 
     The joint floor is the highest that any run's floor reaches once the later runs' nets are added.

@@ -25,6 +25,12 @@ def compact(messages: DataFrame) -> DataFrame:
     return last.selectExpr("record_key", "last.*").where("payload IS NOT NULL")
 
 
+def latest_levels(messages: DataFrame, position: str) -> DataFrame:
+    """The level in each key's last message by ``position``. Only those messages are decoded."""
+    last = messages.groupBy("record_key").agg(*named(payload=f"max_by(payload, {position})"))
+    return decode_levels(last).selectExpr(*LEVEL)
+
+
 def last_published(decoded: DataFrame) -> DataFrame:
     """The level that each key last published readably, whatever its version, unless it was deleted since."""
     content = struct_of(["status", *(column for column in LEVEL if column != "record_key")])
@@ -40,20 +46,23 @@ def highest_versions(levels: DataFrame) -> DataFrame:
     return best.selectExpr("record_key", "best.*")
 
 
-def last_tombstones(messages: DataFrame) -> DataFrame:
-    """Per key that was ever deleted, the ``tombstone_seq`` of the last deletion."""
-    return messages.where("payload IS NULL").groupBy("record_key").agg(*named(tombstone_seq="max(seq)"))
-
-
-def since_last_tombstone(messages: DataFrame) -> DataFrame:
-    """The messages that no later tombstone of their key has made void."""
-    marked = look_up(messages.where("payload IS NOT NULL"), last_tombstones(messages), ["record_key"], row_id="seq")
-    return marked.where("tombstone_seq IS NULL OR seq > tombstone_seq").drop("tombstone_seq")
+def last_tombstones(tombstones: DataFrame) -> DataFrame:
+    """Per deleted key, the ``tombstone_seq`` of its last deletion."""
+    return tombstones.groupBy("record_key").agg(*named(tombstone_seq="max(seq)"))
 
 
 def served_levels(messages: DataFrame) -> DataFrame:
     """What a subscriber holds after reading the whole log: per key the highest version since its last deletion."""
-    return highest_versions(decode_levels(since_last_tombstone(messages)).where("status = 'ok'"))
+    standing = _not_voided(messages.where("payload IS NOT NULL"), last_tombstones(messages.where("payload IS NULL")))
+    return highest_versions(decode_levels(standing).where("status = 'ok'"))
+
+
+def serving_changes(served: DataFrame, decoded: DataFrame) -> DataFrame:
+    """What a subscriber that holds ``served`` has to store after more messages; a deleted key has no version."""
+    deletions = last_tombstones(decoded.where("status = 'tombstone'"))
+    offers = decoded.where("status = 'ok'").selectExpr(*SERVED_LEVEL)
+    kept = highest_versions(_not_voided(offers.unionByName(served), deletions, sized_like=offers))
+    return kept.join(deletions, "record_key", "full")
 
 
 def upsert_by_version(stored: DataFrame, decoded: DataFrame) -> DataFrame:
@@ -79,7 +88,7 @@ def drift(stored: DataFrame, messages: DataFrame) -> DataFrame:
     paired = (
         stored.selectExpr("record_key", f"{figures} AS stored")
         .join(served_levels(messages).selectExpr("record_key", f"{figures} AS served"), "record_key", "full")
-        .join(last_tombstones(messages), "record_key", "left")
+        .join(last_tombstones(messages.where("payload IS NULL")), "record_key", "left")
     )
     verdict = """
         CASE WHEN stored IS NULL THEN 'only_published'
@@ -117,3 +126,9 @@ def audit(messages: DataFrame) -> DataFrame:
             skipped_versions=sum_where("version - earlier.version - 1", "version > earlier.version"),
         )
     )
+
+
+def _not_voided(rows: DataFrame, deletions: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
+    """The ``rows`` that come after their key's last tombstone, if it has one."""
+    marked = look_up(rows, deletions, ["record_key"], row_id="seq", sized_like=sized_like)
+    return marked.where("tombstone_seq IS NULL OR seq > tombstone_seq").drop("tombstone_seq")

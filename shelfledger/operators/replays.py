@@ -6,12 +6,10 @@ from shelfledger.domain import COUNTERS, LEVEL
 from shelfledger.functions.columns import named
 from shelfledger.operators import running
 from shelfledger.operators.dedup import first_copies
-from shelfledger.operators.fold import per_counter, stock_levels, with_deltas
+from shelfledger.operators.fold import INPUT_COLUMNS, per_counter, stock_levels, with_deltas
 from shelfledger.operators.running import OrderedGroups
 from shelfledger.operators.validation import rekeyed
 
-_FOLD_INPUT = ("record_key", "event_type", "sku", "location_id", "quantity_delta", "event_ts")
-
 
 def levels_by_composed_key(logged: DataFrame) -> DataFrame:
     """Levels of the unvalidated log under the key that each event's own SKU and location give."""
@@ -21,7 +19,7 @@ def levels_by_composed_key(logged: DataFrame) -> DataFrame:
 def levels_without_repeats(events: DataFrame) -> DataFrame:
     """Levels with each event id applied once, and by how much the default levels exceed them."""
     groups = OrderedGroups(events)
-    once = stock_levels(first_copies(events, _FOLD_INPUT), groups)
+    once = stock_levels(first_copies(events, INPUT_COLUMNS), groups)
     default = stock_levels(events, groups).selectExpr("record_key", "struct(version, on_hand, reserved) AS with_repeats")
     return once.join(default, "record_key").select(
         *LEVEL,

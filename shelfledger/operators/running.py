@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from shelfledger.functions.columns import derive, named, struct_of
-from shelfledger.operators.skew import MAX_SLICES, HotGroups, size_sample
+from shelfledger.operators.skew import MAX_SLICES, HotGroups, configured_slice_rows, size_sample
 from shelfledger.session import cached, checkpointed
 
 SLICE = "_slice"
@@ -143,12 +143,19 @@ class OrderedGroups:
     used on any table with the same key and order columns: cuts affect the balance, never the result.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str] = ("record_key",), order: Sequence[str] = ("seq",)):
+    def __init__(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str] = ("record_key",),
+        order: Sequence[str] = ("seq",),
+        slice_rows: int | None = None,
+    ) -> None:
+        slice_rows = slice_rows or configured_slice_rows(rows)
         self.keys = tuple(keys)
         self.order = tuple(order)
         self._position = struct_of(f"{part} AS part{index}" for index, part in enumerate(order))
-        with cached(size_sample(rows.selectExpr(*keys, f"{self._position} AS position"))) as sample:
-            self._hot = HotGroups.in_sample(sample, keys)
+        with cached(size_sample(rows.selectExpr(*keys, f"{self._position} AS position"), slice_rows)) as sample:
+            self._hot = HotGroups.in_sample(sample, keys, slice_rows)
             self._slice_number = self._place_cuts(sample) if self._hot else None
 
     @property

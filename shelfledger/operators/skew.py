@@ -36,12 +36,13 @@ class HotGroups:
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> "HotGroups":
         """Find the hot groups of ``rows``. Runs one job that shuffles only the sample."""
-        return cls.in_sample(size_sample(rows.selectExpr(*keys)), keys)
+        slice_rows = configured_slice_rows(rows)
+        return cls.in_sample(size_sample(rows.selectExpr(*keys), slice_rows), keys, slice_rows)
 
     @classmethod
-    def in_sample(cls, sample: DataFrame, keys: Sequence[str]) -> "HotGroups":
+    def in_sample(cls, sample: DataFrame, keys: Sequence[str], slice_rows: int) -> "HotGroups":
         """Find the hot groups in the result of ``size_sample``."""
-        per_slice = min(SAMPLE_ROWS_PER_SLICE, slice_rows(sample))
+        per_slice = min(SAMPLE_ROWS_PER_SLICE, slice_rows)
         sizes = sample.groupBy(F.expr(_key_hash(keys))).count().where(f"count > {per_slice}")
         largest = sizes.orderBy(F.desc("count")).take(MAX_HOT_GROUPS)
         return cls(tuple(keys), {key_hash: ceil(size / per_slice) for key_hash, size in largest})
@@ -55,14 +56,14 @@ class HotGroups:
         return f"{_key_hash(self.keys)} IN ({', '.join(f'{key_hash}L' for key_hash in self.slices_by_hash)})"
 
 
-def slice_rows(rows: DataFrame) -> int:
-    """The slice size that applies to ``rows``."""
+def configured_slice_rows(rows: DataFrame) -> int:
+    """The slice size that the session of ``rows`` asks for."""
     return int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
 
 
-def size_sample(rows: DataFrame) -> DataFrame:
+def size_sample(rows: DataFrame, slice_rows: int) -> DataFrame:
     """Just enough of ``rows`` to tell the size of a slice."""
-    return rows.sample(min(1.0, SAMPLE_ROWS_PER_SLICE / slice_rows(rows)), seed=0)
+    return rows.sample(min(1.0, SAMPLE_ROWS_PER_SLICE / slice_rows), seed=0)
 
 
 def salted(

@@ -1,10 +1,12 @@
 """Transfers between locations. A transfer is the dispatches and arrivals of one correlation id and SKU."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 
 from shelfledger.domain import TRANSFER_TYPES
 from shelfledger.functions.columns import derive, named, sum_where
-from shelfledger.functions.times import utc_date
+from shelfledger.functions.times import floor_div, utc_date
 from shelfledger.operators.dedup import first_copies
 from shelfledger.operators.history import carried_forward
 from shelfledger.operators.skew import salted
@@ -71,14 +73,22 @@ def on_the_road(legs: DataFrame, now: Column) -> DataFrame:
     return daily.select("sku", "stock_day", "units", "open_transfers")
 
 
-def pair_legs(dispatches: DataFrame, arrivals: DataFrame, early_micros: int, late_micros: int) -> DataFrame:
+def pair_legs(
+    dispatches: DataFrame, arrivals: DataFrame, early_micros: int, late_micros: int, also_on: Sequence[str] = ()
+) -> DataFrame:
     """Each dispatch with the arrivals of its transfer from ``early_micros`` before to ``late_micros`` after it.
 
-    Dispatches need ``out_seq`` and ``out_micros``, arrivals ``in_seq`` and ``in_micros``. A transfer
-    with very many legs on either side is spread over several tasks.
+    Dispatches need ``out_seq`` and ``out_micros``, arrivals ``in_seq`` and ``in_micros``. Time is
+    cut into periods as long as that range, so a dispatch meets only the arrivals of two periods.
+    A transfer with very many legs on either side is spread over several tasks.
     """
-    plain_arrivals = arrivals
-    dispatches, arrivals = salted(dispatches, arrivals, TRANSFER_KEY, "out_seq", "out_salt")
-    arrivals, dispatches = salted(arrivals, dispatches, TRANSFER_KEY, "in_seq", "in_salt", sized_like=plain_arrivals)
-    pairs = dispatches.join(arrivals, [*TRANSFER_KEY, "out_salt", "in_salt"]).drop("out_salt", "in_salt")
+    span = early_micros + late_micros + 1
+    first_period = floor_div(f"(out_micros - {early_micros})", span)
+    outs = derive(dispatches, period=f"explode(array({first_period}, {first_period} + 1))")
+    ins = derive(arrivals, period=floor_div("in_micros", span))
+
+    keys = [*TRANSFER_KEY, *also_on, "period"]
+    dealt_outs, copied_ins = salted(outs, ins, keys, "out_seq", "out_salt")
+    dealt_ins, copied_outs = salted(copied_ins, dealt_outs, keys, "in_seq", "in_salt", sized_like=ins)
+    pairs = copied_outs.join(dealt_ins, [*keys, "out_salt", "in_salt"]).drop("period", "out_salt", "in_salt")
     return pairs.where(f"in_micros - out_micros BETWEEN {-early_micros} AND {late_micros}")

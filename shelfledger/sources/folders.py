@@ -29,16 +29,19 @@ class Folder:
         """Whether the entry exists."""
         return self._files.exists(self._entry(name))
 
-    def partitions(self, column: str, inside: str = "") -> list[str]:
-        """The values of the ``column=value`` folders here, or in the subfolder ``inside``."""
+    def names(self, inside: str = "") -> list[str]:
+        """The entries here, or in the subfolder ``inside``; none if it does not exist."""
         if not self.has(inside):
             return []
-        names = (status.getPath().getName() for status in self._files.listStatus(self._entry(inside)))
-        return [name.removeprefix(f"{column}=") for name in names if name.startswith(f"{column}=")]
+        return [status.getPath().getName() for status in self._files.listStatus(self._entry(inside))]
+
+    def partitions(self, column: str, inside: str = "") -> list[str]:
+        """The values of the ``column=value`` folders here, or in the subfolder ``inside``."""
+        return [name.removeprefix(f"{column}=") for name in self.names(inside) if name.startswith(f"{column}=")]
 
-    def size(self) -> int:
-        """The bytes stored below the folder."""
-        return self._files.getContentSummary(self._entry("")).getLength() if self.has("") else 0
+    def create(self, name: str = "") -> None:
+        """Make sure that this folder, or the subfolder ``name``, exists."""
+        self._files.mkdirs(self._entry(name))
 
     def read_json(self, name: str) -> Any:
         """The value of a small JSON file."""

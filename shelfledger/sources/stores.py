@@ -72,6 +72,12 @@ class BatchLog:
         """All rows."""
         return self.read_batches(self.ids()).drop("batch")
 
+    def stream(self) -> DataFrame:
+        """The rows as a stream, in which every micro-batch consists of whole batches."""
+        self._folder.create()
+        reader = self._spark.readStream.schema(ddl(self.schema))
+        return reader.option("recursiveFileLookup", "true").parquet(self._folder.path)
+
     def discard_own_before(self, batch_id: int) -> None:
         """Remove the earlier batches, as far as this object wrote them."""
         for earlier in self.ids():

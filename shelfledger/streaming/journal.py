@@ -1,0 +1,50 @@
+"""The recent past of a stream, for jobs with deadlines that must stay exact when the log's clock steps back.
+
+A watermark would drop the rows that come later than it allows. A journal keeps all rows on disk,
+and each batch reads back only as far as its own oldest row requires.
+"""
+
+from bisect import bisect_left
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
+
+from shelfledger.domain import Schema
+from shelfledger.sources.stores import BatchLog
+
+
+class Tick(NamedTuple):
+    """How a batch moved the log's clock, which is the latest arrival so far. All in epoch microseconds.
+
+    Nothing that was due before ``horizon`` can have been changed by the batch.
+    """
+
+    before: int
+    now: int
+    horizon: int
+
+
+class Journal:
+    """Batches of rows, each stored with the time on the log's clock."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: Schema) -> None:
+        self._log = BatchLog(spark, path, schema)
+
+    def record(self, batch_id: int, rows: DataFrame, arrivals: DataFrame) -> Tick | None:
+        """Store ``rows`` and move the clock by the ``arrival`` column of ``arrivals``. None if that is empty."""
+        earliest, latest = arrivals.selectExpr("min(arrival)", "max(arrival)").first()
+        if latest is None:
+            return None
+        earlier = [number for number in self._log.ids() if number < batch_id]
+        before = self._clock(earlier[-1]) if earlier else earliest
+        tick = Tick(before, now=max(before, latest), horizon=min(before, earliest))
+        self._log.append(batch_id, rows, {"clock": tick.now})
+        return tick
+
+    def since(self, micros: int) -> DataFrame:
+        """The batches that can hold a row that arrived at ``micros`` or later, with their ``batch`` number."""
+        ids = self._log.ids()
+        return self._log.read_batches(ids[bisect_left(ids, micros, key=self._clock) :])
+
+    def _clock(self, batch_id: int) -> int:
+        return self._log.notes(batch_id)["clock"]

@@ -1,0 +1,46 @@
+"""The stateful processor that holds one level per key.
+
+This is the library's only Python code that runs on executors. It is sent to them by value and
+imports nothing from the library, which therefore need not be installed there.
+"""
+
+import sys
+from collections.abc import Iterator, Sequence
+from operator import attrgetter
+
+from pyspark import cloudpickle
+from pyspark.sql import Row
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql.streaming.stateful_processor import TimerValues
+from pyspark.sql.types import StructType
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+STATE_NAME = "level"
+
+
+class LevelProcessor(StatefulProcessor):
+    """Applies a key's runs to its state, and emits the state before and after them."""
+
+    def __init__(self, schema: StructType, counters: Sequence[str]) -> None:
+        self._schema = schema
+        self._counters = counters
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self._state = handle.getValueState(STATE_NAME, self._schema)
+
+    def handleInputRows(self, key: tuple[str], rows: Iterator[Row], timerValues: TimerValues) -> Iterator[Row]:
+        runs = sorted(rows, key=attrgetter("run"))
+        stored = self._state.get()
+        before = dict(zip(self._schema.names, stored, strict=True)) if stored else None
+        after = dict(before or self._empty(runs[0]), last_micros=runs[-1].last_micros)
+        for run in runs:
+            for counter in self._counters:
+                after[counter] = max(run[f"{counter}_floor"], after[counter] + run[f"{counter}_net"])
+            after["version"] += run.events
+            after["additions"] += run.additions
+        self._state.update(tuple(after.values()))
+        yield Row(record_key=key[0], first_run=runs[0].run, last_run=runs[-1].run, before=before, after=after)
+
+    def _empty(self, first_run: Row) -> dict[str, int | str]:
+        return dict.fromkeys(self._schema.names, 0) | {"sku": first_run.sku, "location_id": first_run.location_id}
