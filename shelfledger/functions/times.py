@@ -4,6 +4,8 @@ from datetime import date, timedelta
 
 from shelfledger.functions.text import whole_number
 
+EPOCH = date(1970, 1, 1)
+
 # Lengths of time in microseconds.
 MILLISECOND = 1_000
 MINUTE = 60_000 * MILLISECOND

@@ -3,13 +3,13 @@
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import timedelta
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfledger.functions.columns import derive, named
-from shelfledger.functions.times import DAY, utc_date
+from shelfledger.functions.times import DAY, EPOCH, utc_date
 from shelfledger.operators import level_log
 from shelfledger.operators.codec import decode_levels
 from shelfledger.operators.validation import rejected
@@ -19,8 +19,6 @@ from shelfledger.sources.stores import DailyTable, SnapshotTable
 
 logger = logging.getLogger(__name__)
 
-_EPOCH = date(1970, 1, 1)
-
 
 @dataclass(frozen=True)
 class RetainedLog:
@@ -38,8 +36,9 @@ class RetainedLog:
 
 
 # How long each log is kept.
+CANONICAL_LOG = RetainedLog("canonical", 30, "ingest_ts", tables.INVENTORY_EVENTS)
 RETAINED_LOGS = (
-    RetainedLog("canonical", 30, "ingest_ts", tables.INVENTORY_EVENTS),
+    CANONICAL_LOG,
     RetainedLog("dead_letters", 7, "ingest_ts", tables.INVENTORY_EVENTS, rejected),
     RetainedLog("warehouse", 7, "received_ts", tables.WAREHOUSE_FEED),
     RetainedLog("store", 7, "received_ts", tables.STORE_FEED),
@@ -80,7 +79,7 @@ def sweep_logs(spark: SparkSession, logs_path: str) -> DataFrame:
     The latest canonical arrival counts as now. Whole days expire without being read, and only the
     day in which a log's limit falls is written again.
     """
-    canonical = RETAINED_LOGS[0].stored(spark, logs_path)
+    canonical = CANONICAL_LOG.stored(spark, logs_path)
     (now,) = canonical.read(canonical.days()[-1:]).selectExpr("unix_micros(max(ingest_ts))").first()
 
     def sweep(log: RetainedLog) -> DataFrame:
@@ -94,7 +93,7 @@ def sweep_logs(spark: SparkSession, logs_path: str) -> DataFrame:
 
 
 def _expire(table: DailyTable, time_column: str, limit_micros: int) -> None:
-    boundary = _EPOCH + timedelta(days=limit_micros // DAY)
+    boundary = EPOCH + timedelta(days=limit_micros // DAY)
     survivors = table.read([boundary]).where(f"{time_column} >= timestamp_micros({limit_micros})")
     table.replace_days(survivors, clear=[day for day in table.days() if day <= boundary])
     if unused := table.vacuum():

@@ -3,3 +3,24 @@
 Queries that run a job give it fresh output folders below ``spark.checkpoint.dir``. To choose the
 locations yourself, call the job in ``shelfledger.jobs`` or ``shelfledger.streaming``.
 """
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+_TOPICS = ("stock", "events", "feeds", "timeline", "published", "health", "flows", "streams", "predictions")
+
+
+def catalogue() -> dict[str, Query]:
+    """Every query by its name."""
+    modules = (import_module(f"{__name__}.{topic}") for topic in _TOPICS)
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
+    }

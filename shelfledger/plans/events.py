@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfledger.domain import COUNTERS, EVENT_BODY, LOGGED_EVENT
+from shelfledger.functions.times import DAY
 from shelfledger.jobs import corrections, intake, levels, upkeep
 from shelfledger.operators import codec, dedup, fold, sequencing, validation
 from shelfledger.session import scratch_path
@@ -82,6 +83,14 @@ def ingest_message_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def retained_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of the event log that are within its retention period, counted from the latest arrival."""
+    logged = INVENTORY_EVENTS.load(spark, data_dir)
+    (now,) = logged.selectExpr("coalesce(unix_micros(max(ingest_ts)), 0)").first()
+    # As a constant the limit reaches the scan, which then skips expired files.
+    return logged.where(f"ingest_ts >= timestamp_micros({now - upkeep.CANONICAL_LOG.days * DAY})")
+
+
 def retention_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store copies of the five logs, remove what has expired, and count what is left per log and day."""
     logs_path = scratch_path(spark, "logs")
