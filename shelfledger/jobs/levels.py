@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfledger.domain import REJECTED_EVENT
-from shelfledger.operators import fold, history
+from shelfledger.operators import history
 from shelfledger.operators.codec import encode_levels
-from shelfledger.operators.validation import log_end, rejected, valid
+from shelfledger.operators.event_log import EventLog
 from shelfledger.session import together
 from shelfledger.sources.stores import DailyTable, SnapshotTable
 from shelfledger.sources.tables import INVENTORY_EVENTS
@@ -13,10 +13,10 @@ from shelfledger.sources.tables import INVENTORY_EVENTS
 
 def rebuild_levels(spark: SparkSession, events_path: str, levels_path: str, rejects_path: str) -> DataFrame:
     """Replace the level table with the stock that the whole log gives, and store the rejected events."""
-    events = valid(INVENTORY_EVENTS.read(spark, events_path))
+    log = EventLog(INVENTORY_EVENTS.read(spark, events_path))
     levels, _ = together(
         spark,
-        lambda: SnapshotTable(spark, levels_path).replace(fold.stock_levels(events)),
+        lambda: SnapshotTable(spark, levels_path).replace(log.levels()),
         lambda: store_rejects(spark, events_path, rejects_path),
     )
     return levels
@@ -24,19 +24,19 @@ def rebuild_levels(spark: SparkSession, events_path: str, levels_path: str, reje
 
 def store_rejects(spark: SparkSession, events_path: str, rejects_path: str) -> DataFrame:
     """Replace the dead-letter table with the log's invalid events, each with its reason."""
-    rejects = rejected(INVENTORY_EVENTS.read(spark, events_path))
+    rejects = EventLog(INVENTORY_EVENTS.read(spark, events_path)).rejects
     return SnapshotTable(spark, rejects_path).replace(rejects.selectExpr(*REJECTED_EVENT))
 
 
 def publish_levels(spark: SparkSession, events_path: str, messages_path: str) -> DataFrame:
     """Write every key's current level as the key and JSON value that subscribers read."""
-    levels = fold.stock_levels(valid(INVENTORY_EVENTS.read(spark, events_path)))
+    levels = EventLog(INVENTORY_EVENTS.read(spark, events_path)).levels()
     return SnapshotTable(spark, messages_path).replace(encode_levels(levels))
 
 
 def store_daily_closing(spark: SparkSession, events_path: str, closing_path: str) -> DataFrame:
     """Write every key's closing stock for every day to a table divided by day."""
-    logged = INVENTORY_EVENTS.read(spark, events_path)
+    log = EventLog(INVENTORY_EVENTS.read(spark, events_path))
     table = DailyTable(spark, closing_path, "stock_day")
-    table.replace_days(history.daily_closing(fold.ledger(valid(logged)), log_end(logged)))
+    table.replace_days(history.daily_closing(log.ledger(), log.now))
     return table.read()

@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfledger.functions.columns import derive, named
 from shelfledger.functions.times import DAY, floor_div, micros_between, utc_midnight
 from shelfledger.models.holdout import held_out_start, score_risk
-from shelfledger.operators.fold import ledger
-from shelfledger.operators.validation import valid
+from shelfledger.operators.event_log import EventLog
 from shelfledger.session import checkpointed
 from shelfledger.sources.tables import INVENTORY_EVENTS
 
@@ -34,7 +33,7 @@ def predict_stockouts(spark: SparkSession, events_path: str, model_path: str, tr
     The model learns from the same question asked at the start of each of the ``training_weeks`` before.
     """
     logged = INVENTORY_EVENTS.read(spark, events_path)
-    cases = checkpointed(situations(ledger(valid(logged)), held_out_start(logged), training_weeks))
+    cases = checkpointed(situations(EventLog(logged).ledger(), held_out_start(logged), training_weeks))
     scored = score_risk(cases.where("origin < 0"), cases.where("origin = 0"), FEATURES, "ran_out", model_path)
     return scored.selectExpr("record_key", "on_hand AS on_hand_at_cutoff", "ran_out", "risk")
 

@@ -36,7 +36,7 @@ LEVEL_PROPERTIES = {
 }
 
 _STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'bad')"
-_FRACTIONAL_PROPERTY = r'("\w++"\s*+:\s*+)(-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:[eE][+-]?\d++)?)'
+_FRACTIONAL_PROPERTY = r'"(?<=\w")\s*+:\s*+(-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:[eE][+-]?\d++)?)'
 
 
 def decode_events(messages: DataFrame) -> DataFrame:
@@ -156,7 +156,7 @@ def _with_properties(messages: DataFrame, names: list[str]) -> DataFrame:
     epoch time to the microsecond, so they are put in quotes first. And it ignores whatever follows
     the first value, so the payload is parsed as the head of an array that must end with its own hash.
     """
-    exact = f"regexp_replace(payload, r'{_FRACTIONAL_PROPERTY}', '$1\"$2\"')"
+    exact = f"regexp_replace(payload, r'{_FRACTIONAL_PROPERTY}', '\":\"$1\"')"
     seal = "CAST(xxhash64(payload) AS STRING)"
     envelope = f"""concat('{{"items":[', {exact}, ',{{"{names[0]}":"', {seal}, '"}}]}}')"""
     shape = f"items array<struct<{', '.join(f'`{name}`: string' for name in names)}>>, bad string"

@@ -25,7 +25,7 @@ def per_counter(name: str, expression: str) -> dict[str, str]:
 
 def with_deltas(events: DataFrame) -> DataFrame:
     """Add ``d_on_hand``, ``d_reserved`` and ``d_in_transit``: what each event asks of the counters."""
-    return derive(events, **{f"d_{counter}": delta(counter) for counter in COUNTERS})
+    return derive(events, **{f"d_{counter}": _delta(counter) for counter in COUNTERS})
 
 
 def with_derived_figures(levels: DataFrame) -> DataFrame:
@@ -43,7 +43,7 @@ def summarise(events: DataFrame, groups: OrderedGroups | None = None, **tallies:
     tallies = {"events": "1L", **tallies}
     single_steps = derive(
         groups.sliced(events),
-        **{f"{counter}_net": delta(counter) for counter in COUNTERS},
+        **{f"{counter}_net": _delta(counter) for counter in COUNTERS},
         **per_counter("{counter}_floor", "0L"),
         last_updated="event_ts",
         **tallies,
@@ -98,31 +98,34 @@ def ledger(events: DataFrame, groups: OrderedGroups | None = None) -> DataFrame:
     ).drop("next_ingest_ts")
 
 
-def delta(counter: str) -> str:
-    """What an event asks of ``counter``."""
-    cases = [
-        f"WHEN '{event_type}' THEN {factor} * {'quantity_delta' if effect.signed else 'abs(quantity_delta)'}"
-        for event_type, effect in EFFECTS.items()
-        if (factor := getattr(effect, counter))
-    ]
-    return f"CASE event_type {' '.join(cases)} ELSE 0 END"
-
-
 def chain(runs: DataFrame, partition: Sequence[str], order: Sequence[str], tallies: Sequence[str]) -> DataFrame:
-    """Join the consecutive runs of each partition into one.
+    """Join the consecutive runs of each partition, which have the columns of ``summarise``, into one.
 
     The joint floor is the highest that any run's floor reaches once the later runs' nets are added.
     """
-    through = running.windows(partition, order)["through"]
-    position = order[0] if len(order) == 1 else struct_of(order)
-    so_far = derive(runs, **per_counter("{counter}_so_far", f"sum({{counter}}_net) OVER {through}"))
-    return so_far.groupBy(*partition).agg(
+    windows = running.windows(partition, order)
+    # The window picks the first and last values, because aggregating text would rule out hash aggregation.
+    so_far = derive(
+        runs,
+        **per_counter("{counter}_so_far", f"sum({{counter}}_net) OVER {windows['through']}"),
+        sku=f"first(sku) OVER {windows['through']}",
+        location_id=f"first(location_id) OVER {windows['through']}",
+        last_updated=f"last(last_updated) OVER {windows['whole']}",
+    )
+    return so_far.groupBy(*partition, "sku", "location_id", "last_updated").agg(
         *named(
-            sku=f"min_by(sku, {position})",
-            location_id=f"min_by(location_id, {position})",
             **per_counter("{counter}_net", "sum({counter}_net)"),
             **per_counter("{counter}_floor", "sum({counter}_net) - min({counter}_so_far - {counter}_floor)"),
-            last_updated=f"max_by(last_updated, {position})",
             **{tally: f"sum({tally})" for tally in tallies},
         )
     )
+
+
+def _delta(counter: str) -> str:
+    """What an event asks of ``counter``."""
+    cases = [
+        f"WHEN '{event_type}' THEN {factor} * {'quantity_delta' if effect.signed else 'abs(quantity_delta)'}"
+        for event_type, effect in EFFECTS.items()
+        if (factor := getattr(effect, counter))
+    ]
+    return f"CASE event_type {' '.join(cases)} ELSE 0 END"

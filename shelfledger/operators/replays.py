@@ -6,9 +6,10 @@ from shelfledger.domain import COUNTERS, LEVEL
 from shelfledger.functions.columns import named
 from shelfledger.operators import running
 from shelfledger.operators.dedup import first_copies
+from shelfledger.operators.event_log import EventLog
 from shelfledger.operators.fold import INPUT_COLUMNS, per_counter, stock_levels, with_deltas
 from shelfledger.operators.running import OrderedGroups
-from shelfledger.operators.validation import rekeyed
+from shelfledger.operators.validation import rekeyed, with_defaults
 
 
 def levels_by_composed_key(logged: DataFrame) -> DataFrame:
@@ -16,11 +17,10 @@ def levels_by_composed_key(logged: DataFrame) -> DataFrame:
     return stock_levels(rekeyed(logged), rekeyed_events="IF(sent_key <=> record_key, 0L, 1L)")
 
 
-def levels_without_repeats(events: DataFrame) -> DataFrame:
+def levels_without_repeats(log: EventLog) -> DataFrame:
     """Levels with each event id applied once, and by how much the default levels exceed them."""
-    groups = OrderedGroups(events)
-    once = stock_levels(first_copies(events, INPUT_COLUMNS), groups)
-    default = stock_levels(events, groups).selectExpr("record_key", "struct(version, on_hand, reserved) AS with_repeats")
+    once = stock_levels(first_copies(log.events, INPUT_COLUMNS), log.groups)
+    default = log.levels().selectExpr("record_key", "struct(version, on_hand, reserved) AS with_repeats")
     return once.join(default, "record_key").select(
         *LEVEL,
         *named(
@@ -31,12 +31,13 @@ def levels_without_repeats(events: DataFrame) -> DataFrame:
     )
 
 
-def levels_in_event_time_order(events: DataFrame) -> DataFrame:
+def levels_in_event_time_order(log: EventLog) -> DataFrame:
     """Counters with events applied by their own clock, and by how much the default counters exceed them."""
-    rows = with_deltas(events)
-    for name, order in {"arrival": ["seq"], "clock": ["unix_micros(event_ts)", "seq"]}.items():
+    rows = with_deltas(log.events)
+    by_clock = OrderedGroups(with_defaults(log.logged), order=["unix_micros(event_ts)", "seq"])
+    for name, groups in {"arrival": log.groups, "clock": by_clock}.items():
         sums = {f"{name}_{counter}": running.total(f"d_{counter}") for counter in COUNTERS}
-        rows = OrderedGroups(events, order=order).running(rows, **sums, **{f"{name}_rank": running.total("1L")})
+        rows = groups.running(rows, **sums, **{f"{name}_rank": running.total("1L")})
     # A final counter is the sum of its deltas, which no order changes, less the lowest point of the running sum.
     return rows.groupBy("record_key").agg(
         *named(

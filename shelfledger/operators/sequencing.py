@@ -25,13 +25,13 @@ def record_times(logged: DataFrame) -> tuple[DataFrame, DataFrame]:
         ),
     )
     usable = timed.where("record_ms >= 0")
-    stamped = OrderedGroups(usable).running(usable, key_time_ms=running.maximum("record_ms"))
+    stamped = OrderedGroups(logged).running(usable, key_time_ms=running.maximum("record_ms"))
     return stamped, timed.where("record_ms < 0")
 
 
-def late_events(events: DataFrame) -> DataFrame:
+def late_events(events: DataFrame, groups: OrderedGroups) -> DataFrame:
     """The events whose own time is before that of the event applied to their key just before them."""
-    paired = OrderedGroups(events).running(events, earlier=running.previous("struct(seq, event_ts)"))
+    paired = groups.running(events, earlier=running.previous("struct(seq, event_ts)"))
     return paired.where("event_ts < earlier.event_ts").select(
         "seq",
         "record_key",

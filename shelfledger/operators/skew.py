@@ -24,6 +24,8 @@ MAX_HOT_GROUPS = 16_384
 MAX_SLICES = 16_384
 
 SAMPLE_ROWS_PER_SLICE = 32
+# About what one event takes up in Parquet.
+_STORED_ROW_BYTES = 64
 
 
 @dataclass(frozen=True)
@@ -37,6 +39,8 @@ class HotGroups:
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> "HotGroups":
         """Find the hot groups of ``rows``. Runs one job that shuffles only the sample."""
         slice_rows = configured_slice_rows(rows)
+        if fits_one_task(rows, slice_rows):
+            return cls(tuple(keys), {})
         return cls.in_sample(size_sample(rows.selectExpr(*keys), slice_rows), keys, slice_rows)
 
     @classmethod
@@ -61,6 +65,16 @@ def configured_slice_rows(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
 
 
+def fits_one_task(rows: DataFrame, slice_rows: int) -> bool:
+    """Whether all the files and caches behind ``rows`` are no larger than a slice, so that no group can be.
+
+    Most micro-batches are, which saves them the job that looks for hot groups.
+    """
+    sources = rows._jdf.queryExecution().withCachedData().collectLeaves()
+    stored_bytes = sum(int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))
+    return stored_bytes <= slice_rows * _STORED_ROW_BYTES
+
+
 def size_sample(rows: DataFrame, slice_rows: int) -> DataFrame:
     """Just enough of ``rows`` to tell the size of a slice."""
     return rows.sample(min(1.0, SAMPLE_ROWS_PER_SLICE / slice_rows), seed=0)

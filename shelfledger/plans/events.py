@@ -8,6 +8,7 @@ from shelfledger.domain import COUNTERS, EVENT_BODY, LOGGED_EVENT
 from shelfledger.functions.times import DAY
 from shelfledger.jobs import corrections, intake, levels, upkeep
 from shelfledger.operators import codec, dedup, fold, sequencing, validation
+from shelfledger.plans.inputs import event_log
 from shelfledger.session import scratch_path
 from shelfledger.sources.tables import EVENT_MESSAGES, INVENTORY_EVENTS
 
@@ -27,7 +28,7 @@ def decoded_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def valid_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events that pass validation, with defaults filled in: the input of every stock figure."""
-    return validation.valid(INVENTORY_EVENTS.load(spark, data_dir)).selectExpr(*LOGGED_EVENT)
+    return event_log(spark, data_dir).events.selectExpr(*LOGGED_EVENT)
 
 
 def keyed_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +69,8 @@ def record_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events that moved their key's last-updated time backwards."""
-    return sequencing.late_events(valid_events(spark, data_dir))
+    log = event_log(spark, data_dir)
+    return sequencing.late_events(log.events, log.groups)
 
 
 def correlation_trace(spark: SparkSession, data_dir: str) -> DataFrame:

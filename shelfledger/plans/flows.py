@@ -3,43 +3,41 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfledger.operators import adjustments, network, reservations, transfers
-from shelfledger.operators.validation import log_end
-from shelfledger.plans.events import valid_events
-from shelfledger.plans.stock import current_levels
-from shelfledger.sources.tables import INVENTORY_EVENTS
+from shelfledger.plans.inputs import event_log
 
 
 def transfer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """What was dispatched against what arrived, for every transfer and SKU."""
-    return transfers.reconcile(transfers.distinct_legs(valid_events(spark, data_dir)))
+    return transfers.reconcile(transfers.distinct_legs(event_log(spark, data_dir).events))
 
 
 def goods_in_transit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The units that were dispatched and had not arrived, per SKU and day."""
-    legs = transfers.distinct_legs(valid_events(spark, data_dir))
-    return transfers.on_the_road(legs, log_end(INVENTORY_EVENTS.load(spark, data_dir)))
+    log = event_log(spark, data_dir)
+    return transfers.on_the_road(transfers.distinct_legs(log.events), log.now)
 
 
 def transfer_pools(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of locations that share a SKU's stock through transfers."""
-    return network.pools(valid_events(spark, data_dir), current_levels(spark, data_dir))
+    log = event_log(spark, data_dir)
+    return network.pools(log.events, log.levels())
 
 
 def supply_hops(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many transfers lie between each location and one where suppliers deliver the SKU."""
-    return network.hops_from_supply(valid_events(spark, data_dir))
+    return network.hops_from_supply(event_log(spark, data_dir).events)
 
 
 def recall_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where goods from each SKU's first delivery could have gone, and what was sold there since."""
-    return network.recall_exposure(valid_events(spark, data_dir))
+    return network.recall_exposure(event_log(spark, data_dir).events)
 
 
 def reservation_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each reservation was shipped, released or is still held."""
-    return reservations.outcomes(valid_events(spark, data_dir))
+    return reservations.outcomes(event_log(spark, data_dir).events)
 
 
 def adjustments_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units written off and found by hand, per location and stated reason."""
-    return adjustments.shrinkage_by_reason(valid_events(spark, data_dir))
+    return adjustments.shrinkage_by_reason(event_log(spark, data_dir).events)

@@ -4,15 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfledger.jobs import activity
 from shelfledger.operators import dedup, monitoring, sketches
-from shelfledger.operators.validation import log_end
-from shelfledger.plans.events import valid_events
+from shelfledger.plans.inputs import event_log
 from shelfledger.session import scratch_path
 from shelfledger.sources.tables import INVENTORY_EVENTS, LOCATIONS
 
 
 def events_processed_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many events of each of the nine types were applied, with their units and keys."""
-    return monitoring.processed_by_type(valid_events(spark, data_dir))
+    return monitoring.processed_by_type(event_log(spark, data_dir).events)
 
 
 def dlq_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,7 +21,7 @@ def dlq_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def key_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events that are booked under a key other than their own SKU and location."""
-    return monitoring.key_mismatches(valid_events(spark, data_dir))
+    return monitoring.key_mismatches(event_log(spark, data_dir).events)
 
 
 def partition_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +31,7 @@ def partition_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_event_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event ids that came more than once: harmless re-sends, or reused for other content."""
-    return dedup.repeated_ids(valid_events(spark, data_dir))
+    return dedup.repeated_ids(event_log(spark, data_dir).events)
 
 
 def source_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +41,8 @@ def source_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_silences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods of over twelve hours in which a sender reported nothing for a location."""
-    return monitoring.silences(valid_events(spark, data_dir), log_end(INVENTORY_EVENTS.load(spark, data_dir)))
+    log = event_log(spark, data_dir)
+    return monitoring.silences(log.events, log.now)
 
 
 def approx_distinct_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,4 +57,4 @@ def approx_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that carry a thousandth of the traffic or more, with their estimated counts."""
-    return sketches.hot_keys(valid_events(spark, data_dir))
+    return sketches.hot_keys(event_log(spark, data_dir).events)

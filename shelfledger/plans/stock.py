@@ -5,8 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfledger.jobs import incremental, levels
 from shelfledger.operators import availability, efficiency, fold, replays
 from shelfledger.operators.running import OrderedGroups
-from shelfledger.operators.validation import log_end
-from shelfledger.plans.events import valid_events
+from shelfledger.plans.inputs import event_log
 from shelfledger.session import scratch_path
 from shelfledger.sources.replay import range_cuts
 from shelfledger.sources.tables import INVENTORY_EVENTS, LOCATIONS, STOCK_LOOKUPS, STOCK_SNAPSHOT
@@ -14,7 +13,7 @@ from shelfledger.sources.tables import INVENTORY_EVENTS, LOCATIONS, STOCK_LOOKUP
 
 def current_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every key's level after the whole log, without storing anything."""
-    return fold.stock_levels(valid_events(spark, data_dir))
+    return event_log(spark, data_dir).levels()
 
 
 def stock_levels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,8 +25,8 @@ def stock_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stock_levels_chunked(spark: SparkSession, data_dir: str, slice_rows: int = 2_000) -> DataFrame:
     """The same levels with busy keys cut much finer than the session would cut them."""
-    events = valid_events(spark, data_dir)
-    return fold.stock_levels(events, OrderedGroups(events, slice_rows=slice_rows))
+    log = event_log(spark, data_dir)
+    return fold.stock_levels(log.events, OrderedGroups(log.logged, slice_rows=slice_rows))
 
 
 def resume_from_state(spark: SparkSession, data_dir: str, runs: int = 3) -> DataFrame:
@@ -65,12 +64,12 @@ def rekeyed_stock_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def idempotent_stock_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Levels with every event id applied once, and how far repeats have bent the default levels."""
-    return replays.levels_without_repeats(valid_events(spark, data_dir))
+    return replays.levels_without_repeats(event_log(spark, data_dir))
 
 
 def event_time_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counters with events applied in the order of their own clocks, and how far the default is from them."""
-    return replays.levels_in_event_time_order(valid_events(spark, data_dir))
+    return replays.levels_in_event_time_order(event_log(spark, data_dir))
 
 
 def stock_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,5 +89,5 @@ def stock_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def days_of_cover(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many days each key's stock will last at the outflow of the last four weeks."""
-    now = log_end(INVENTORY_EVENTS.load(spark, data_dir))
-    return efficiency.days_of_cover(current_levels(spark, data_dir), valid_events(spark, data_dir), now)
+    log = event_log(spark, data_dir)
+    return efficiency.days_of_cover(log.levels(), log.events, log.now)

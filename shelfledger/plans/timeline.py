@@ -1,39 +1,38 @@
 """Queries on stock over time."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from shelfledger.jobs import corrections, levels
-from shelfledger.operators import as_of, efficiency, fold, history
-from shelfledger.operators.running import OrderedGroups
-from shelfledger.operators.validation import log_end
-from shelfledger.plans.events import valid_events
+from shelfledger.operators import as_of, efficiency, history
+from shelfledger.plans.inputs import event_log
 from shelfledger.session import scratch_path
 from shelfledger.sources.tables import INVENTORY_EVENTS, STOCK_COUNTS, STOCK_LOOKUPS
 
 
 def stock_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each key's level right after every one of its events."""
-    return history.changelog(_ledger(spark, data_dir))
+    return history.changelog(event_log(spark, data_dir).ledger())
 
 
 def stock_changelog_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The changelog thinned to at most one level per key in ten minutes."""
-    return history.thinned_changelog(_ledger(spark, data_dir))
+    return history.thinned_changelog(event_log(spark, data_dir).ledger())
 
 
 def clamped_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events that asked for more than their key held, with the units that were missing."""
-    return history.shortfalls(_ledger(spark, data_dir))
+    return history.shortfalls(event_log(spark, data_dir).ledger())
 
 
 def weekly_roll_forward(spark: SparkSession, data_dir: str) -> DataFrame:
     """A weekly statement per key that leads from the opening stock to the closing stock."""
-    return history.weekly_statement(_ledger(spark, data_dir))
+    return history.weekly_statement(event_log(spark, data_dir).ledger())
 
 
 def daily_fold_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per key and day, the two figures per counter that carry any opening level through that day."""
-    return history.daily_summaries(valid_events(spark, data_dir))
+    log = event_log(spark, data_dir)
+    return history.daily_summaries(log.events, log.groups)
 
 
 def daily_closing_stock(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,27 +42,31 @@ def daily_closing_stock(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stock_level_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row for each stretch of time in which a key's counters stayed the same."""
-    return history.validity_intervals(*_ledger_and_groups(spark, data_dir))
+    log = event_log(spark, data_dir)
+    return history.validity_intervals(log.ledger(), log.groups)
 
 
 def stockout_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """When and for how long each key was out of stock, and how much demand went unmet."""
-    return history.stockouts(*_ledger_and_groups(spark, data_dir), _now(spark, data_dir))
+    log = event_log(spark, data_dir)
+    return history.stockouts(log.ledger(), log.groups, log.now)
 
 
 def stock_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each key's time-weighted average stock, in-stock share and turnover."""
-    return efficiency.turnover(_ledger(spark, data_dir), _now(spark, data_dir))
+    log = event_log(spark, data_dir)
+    return efficiency.turnover(log.ledger(), log.now)
 
 
 def stock_age(spark: SparkSession, data_dir: str) -> DataFrame:
     """The arrivals that make up the stock on hand if the oldest units leave first."""
-    return efficiency.remaining_layers(*_ledger_and_groups(spark, data_dir), _now(spark, data_dir))
+    log = event_log(spark, data_dir)
+    return efficiency.remaining_layers(log.ledger(), log.groups, log.now)
 
 
 def stock_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The level that each stock request would have seen when it was made."""
-    return as_of.answer_as_of(STOCK_LOOKUPS.load(spark, data_dir), valid_events(spark, data_dir))
+    return as_of.answer_as_of(STOCK_LOOKUPS.load(spark, data_dir), event_log(spark, data_dir))
 
 
 def cycle_count_adjustments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,17 +78,3 @@ def cycle_count_adjustments(spark: SparkSession, data_dir: str) -> DataFrame:
         scratch_path(spark, "adjustments"),
         scratch_path(spark, "quarantine"),
     )
-
-
-def _ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fold.ledger(valid_events(spark, data_dir))
-
-
-def _ledger_and_groups(spark: SparkSession, data_dir: str) -> tuple[DataFrame, OrderedGroups]:
-    events = valid_events(spark, data_dir)
-    groups = OrderedGroups(events)
-    return fold.ledger(events, groups), groups
-
-
-def _now(spark: SparkSession, data_dir: str) -> Column:
-    return log_end(INVENTORY_EVENTS.load(spark, data_dir))

@@ -1,57 +1,42 @@
-"""What the sales channels want to hear as stock changes: stockout alerts and sellable totals per SKU."""
+"""What the sales channels want to hear as stock changes: stockout alerts and sellable totals per SKU.
+
+Both need a key's level from before the batch, which a streaming aggregation does not give. So they
+keep their state in a table: each batch looks its keys up there and writes back those that it changed.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfledger.domain import Schema
-from shelfledger.operators import availability, fold, history
+from shelfledger.domain import LEVEL
+from shelfledger.operators import alerts, availability, fold
 from shelfledger.operators.validation import valid
+from shelfledger.session import cached, together
 from shelfledger.sources.stores import BatchLog, KeyedTable
 from shelfledger.sources.tables import INVENTORY_EVENTS
-from shelfledger.streaming.keepers import ProcessorKeeper
 from shelfledger.streaming.runner import Stage, StreamJob
 
-ALERT: Schema = {
-    "seq": "bigint",
-    "record_key": "string",
-    "alert": "string",
-    "on_hand": "bigint",
-    "version": "bigint",
-    "event_ts": "timestamp",
-}
-_MOVE: Schema = {"seq": "bigint", "record_key": "string", "d_on_hand": "bigint", "event_ts": "timestamp"}
-
 
 class StockoutAlerts(StreamJob):
-    """Append an alert whenever a key runs out of stock, and whenever it is back.
-
-    The keeper supplies the level with which each key opened the batch. From there the batch's own
-    events are searched for crossings with the same sliced windows as in a batch job.
-    """
+    """Append an alert whenever a key runs out of stock, and whenever it is back."""
 
     def __init__(self, spark: SparkSession, events_path: str, alerts_path: str, state_path: str) -> None:
-        self._alerts = BatchLog(spark, alerts_path, ALERT)
-        self._moves = BatchLog(spark, f"{state_path}/moves", _MOVE)
-        self._keeper = ProcessorKeeper(spark, state_path, self._alert)
-        intake = Stage(_valid_events(spark, events_path), self._take, f"{state_path}/intake")
-        super().__init__(intake, *self._keeper.stages)
+        self._alerts = BatchLog(spark, alerts_path, alerts.ALERT)
+        self._shelves = KeyedTable(spark, f"{state_path}/shelves", alerts.SHELF, ["record_key"])
+        events = fold.with_deltas(valid(INVENTORY_EVENTS.stream(spark, events_path)))
+        moves = events.select("seq", "record_key", "d_on_hand", "event_ts")
+        super().__init__(Stage(moves, self._take, f"{state_path}/intake"))
 
     def result(self) -> DataFrame:
         """All alerts."""
         return self._alerts.read()
 
-    def _take(self, events: DataFrame, batch_id: int) -> None:
-        # The moves have to be there by the time that the keeper reports on their batch.
-        self._moves.append(batch_id, fold.with_deltas(events))
-        self._keeper.submit(batch_id, events)
-
-    def _alert(self, changes: DataFrame, batch_id: int) -> None:
-        first_run, last_run = changes.selectExpr("min(first_run)", "max(last_run)").first()
-        if first_run is not None:
-            moves = self._moves.read_batches(range(first_run, last_run + 1)).drop("batch")
-            opening = changes.where("before IS NOT NULL").selectExpr(
-                "record_key", "before.on_hand", "before.version", "before.additions > 0 AS had_stock"
+    def _take(self, moves: DataFrame, batch_id: int) -> None:
+        opening = self._shelves.read(before=batch_id, keys_of=moves)
+        with cached(alerts.watch_shelves(moves, opening)) as noted:
+            together(
+                self.spark,
+                lambda: self._alerts.append(batch_id, noted.where("alert IS NOT NULL")),
+                lambda: self._shelves.merge(batch_id, noted.where("is_last")),
             )
-            self._alerts.append(batch_id, history.crossings(moves, opening))
 
 
 class SkuAvailability(StreamJob):
@@ -59,22 +44,17 @@ class SkuAvailability(StreamJob):
 
     def __init__(self, spark: SparkSession, events_path: str, totals_path: str, state_path: str) -> None:
         self._totals = KeyedTable(spark, totals_path, availability.SKU_TOTALS, ["sku"])
-        self._keeper = ProcessorKeeper(spark, state_path, self._update)
-        intake = Stage(_valid_events(spark, events_path), self._take, f"{state_path}/intake")
-        super().__init__(intake, *self._keeper.stages)
+        self._levels = KeyedTable(spark, f"{state_path}/levels", LEVEL, ["record_key"])
+        events = valid(INVENTORY_EVENTS.stream(spark, events_path)).selectExpr(*fold.INPUT_COLUMNS)
+        super().__init__(Stage(events, self._take, f"{state_path}/intake"))
 
     def result(self) -> DataFrame:
         """The totals of every SKU."""
         return self._totals.read()
 
     def _take(self, events: DataFrame, batch_id: int) -> None:
-        self._keeper.submit(batch_id, events)
-
-    def _update(self, changes: DataFrame, batch_id: int) -> None:
-        replaced = fold.with_derived_figures(changes.where("before IS NOT NULL").select("before.*"))
-        stored = self._totals.read(before=batch_id, keys_of=changes)
-        self._totals.merge(batch_id, availability.revised_sku_totals(stored, replaced, changes))
-
-
-def _valid_events(spark: SparkSession, events_path: str) -> DataFrame:
-    return valid(INVENTORY_EVENTS.stream(spark, events_path)).selectExpr(*fold.INPUT_COLUMNS)
+        with cached(self._levels.read(before=batch_id, keys_of=events)) as opening:
+            self._levels.merge(batch_id, fold.advance_levels(opening, events))
+            closing = self._levels.changed_by(batch_id)
+            stored = self._totals.read(before=batch_id, keys_of=closing)
+            self._totals.merge(batch_id, availability.revised_sku_totals(stored, opening, closing))

@@ -20,7 +20,7 @@ STATE_NAME = "level"
 
 
 class LevelProcessor(StatefulProcessor):
-    """Applies a key's runs to its state, and emits the state before and after them."""
+    """Applies a key's runs to its level, which has the given ``schema``, and emits the result."""
 
     def __init__(self, schema: StructType, counters: Sequence[str]) -> None:
         self._schema = schema
@@ -31,16 +31,14 @@ class LevelProcessor(StatefulProcessor):
 
     def handleInputRows(self, key: tuple[str], rows: Iterator[Row], timerValues: TimerValues) -> Iterator[Row]:
         runs = sorted(rows, key=attrgetter("run"))
-        stored = self._state.get()
-        before = dict(zip(self._schema.names, stored, strict=True)) if stored else None
-        after = dict(before or self._empty(runs[0]), last_micros=runs[-1].last_micros)
+        if stored := self._state.get():
+            level = dict(zip(self._schema.names, stored, strict=True))
+        else:
+            level = dict.fromkeys(self._schema.names, 0) | {"sku": runs[0].sku, "location_id": runs[0].location_id}
         for run in runs:
             for counter in self._counters:
-                after[counter] = max(run[f"{counter}_floor"], after[counter] + run[f"{counter}_net"])
-            after["version"] += run.events
-            after["additions"] += run.additions
-        self._state.update(tuple(after.values()))
-        yield Row(record_key=key[0], first_run=runs[0].run, last_run=runs[-1].run, before=before, after=after)
-
-    def _empty(self, first_run: Row) -> dict[str, int | str]:
-        return dict.fromkeys(self._schema.names, 0) | {"sku": first_run.sku, "location_id": first_run.location_id}
+                level[counter] = max(run[f"{counter}_floor"], level[counter] + run[f"{counter}_net"])
+            level["last_micros"] = run.last_micros
+            level["version"] += run.events
+        self._state.update(tuple(level.values()))
+        yield Row(record_key=key[0], **level)

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import listener
 
 from shelfledger.functions.columns import derive, named
-from shelfledger.operators.validation import log_end
 from shelfledger.sources.folders import Folder
 from shelfledger.streaming.runner import StreamJob
 from shelfledger.streaming.service import INTAKE_METRICS
@@ -81,8 +80,8 @@ def report(spark: SparkSession, progress_path: str, log: DataFrame, max_reject_s
     """
     intake = f"observedMetrics.{INTAKE_METRICS}"
     read_so_far = f"sum({intake}.received) OVER (PARTITION BY name ORDER BY batchId)"
-    records = spark.read.schema(_RECORD).json(progress_path)
-    records = records.withColumns({"log_size": log.selectExpr("count(*)").scalar(), "log_end": log_end(log)})
+    extent = log.selectExpr("struct(count(*) AS messages, max(unix_micros(ingest_ts)) AS newest_micros)").scalar()
+    records = spark.read.schema(_RECORD).json(progress_path).withColumn("log", extent)
     batches = records.select(
         *named(
             stage="substring_index(name, '/', -1)",
@@ -92,8 +91,8 @@ def report(spark: SparkSession, progress_path: str, log: DataFrame, max_reject_s
             rows_read="numInputRows",
             rows_per_second="try_divide(1000 * numInputRows, batchDuration)",
             rejected=f"{intake}.rejected",
-            lag_messages=f"log_size - {read_so_far}",
-            lag_micros=f"unix_micros(log_end) - {intake}.newest_micros",
+            lag_messages=f"log.messages - {read_so_far}",
+            lag_micros=f"log.newest_micros - {intake}.newest_micros",
             state_rows="aggregate(stateOperators.numRowsTotal, 0L, (total, rows) -> total + rows)",
             state_bytes="aggregate(stateOperators.memoryUsedBytes, 0L, (total, bytes) -> total + bytes)",
             error="error",
