@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfledger.functions.columns import derive, named, sum_where
-from shelfledger.functions.times import utc_date, utc_midnight
+from shelfledger.functions.times import utc_date
 from shelfledger.models.holdout import held_out_start
 from shelfledger.models.registry import save_model
 from shelfledger.operators.sales import demand
@@ -41,14 +41,14 @@ class Settings(NamedTuple):
         return f"greatest(weekly_level_{self.half_life} * share - {self.discount}D, 0)"
 
 
-def forecast_demand(spark: SparkSession, events_path: str, model_path: str) -> DataFrame:
+def forecast_demand(spark: SparkSession, events_path: str, model_path: str, max_sale_units: int = 10_000) -> DataFrame:
     """Per SKU and day of the log's last week: the demand, that of a week earlier, and the forecast.
 
     The saved model has one row per SKU, and its report both held-out errors.
     """
     logged = INVENTORY_EVENTS.read(spark, events_path)
     cutoff = held_out_start(logged)
-    daily = checkpointed(daily_demand(valid(logged), cutoff))
+    daily = checkpointed(daily_demand(valid(logged), max_sale_units))
     settings = _best_settings(_by_day(fit(daily, cutoff - timedelta(days=7))))
 
     fitted = checkpointed(fit(daily, cutoff))
@@ -66,18 +66,14 @@ def forecast_demand(spark: SparkSession, events_path: str, model_path: str) -> D
     return forecasts
 
 
-def daily_demand(events: DataFrame, cutoff: date) -> DataFrame:
+def daily_demand(events: DataFrame, max_sale_units: int) -> DataFrame:
     """Per SKU and day of arrival, the ``units`` sold and the ``usual_units`` that the model learns from.
 
-    In these a sale counts at most about eight times as much as a large one before ``cutoff``, so
-    that a barcode scanned as a quantity does not become next week's forecast.
+    In these a sale of more than ``max_sale_units`` is taken for one item whose barcode was scanned
+    as the quantity, so that it does not become next week's forecast.
     """
-    sold = demand(events)
-    # Quantities have at most 64 magnitudes, which keeps their exact percentile cheap.
-    large = "percentile_disc(0.99) WITHIN GROUP (ORDER BY ceil(log2(units + 1D)))"
-    limit = sold.where(f"ingest_ts < {utc_midnight(cutoff)}").selectExpr(f"8 * pow(2, {large})").scalar()
-    days = derive(sold, demand_day=utc_date("ingest_ts")).withColumn("usual_limit", limit).groupBy("sku", "demand_day")
-    return days.agg(*named(units="sum(units)", usual_units="sum(least(units, usual_limit))"))
+    days = derive(demand(events), demand_day=utc_date("ingest_ts")).groupBy("sku", "demand_day")
+    return days.agg(*named(units="sum(units)", usual_units=f"sum(IF(units > {max_sale_units}, 1, units))"))
 
 
 def fit(daily: DataFrame, first_day: date) -> DataFrame:

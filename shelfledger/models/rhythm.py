@@ -24,7 +24,7 @@ def cluster_demand(
 ) -> DataFrame:
     """Give each SKU with at least ``min_units`` of demand a ``cluster``, and write the clusters' centres."""
     profiles = checkpointed(weekday_profiles(valid(INVENTORY_EVENTS.read(spark, events_path)), min_units))
-    clustered = derive(profiles, cluster="0") if profiles.isEmpty() else _assign(profiles, clusters)
+    clustered = _assign(profiles, clusters)
     centre = f"array({', '.join(f'avg(weekday_shares[{weekday}])' for weekday in _WEEKDAYS)})"
     centres = clustered.groupBy("cluster").agg(*named(skus="count(*)", units="sum(units)", weekday_shares=centre))
     SnapshotTable(spark, centres_path).replace(centres)
@@ -40,7 +40,11 @@ def weekday_profiles(events: DataFrame, min_units: int) -> DataFrame:
 
 
 def _assign(profiles: DataFrame, clusters: int) -> DataFrame:
+    # Spark's k-means fails unless it finds k distinct starting points; each of its first steps adds some.
+    k = min(clusters, profiles.select("weekday_shares").distinct().count())
+    if k < 2:
+        return derive(profiles, cluster="0")
     vectors = profiles.withColumn("features", array_to_vector("weekday_shares"))
-    attempts = [KMeans(k=clusters, seed=seed, tol=1e-3, predictionCol="cluster") for seed in _SEEDS]
+    attempts = [KMeans(k=k, initSteps=k, seed=seed, tol=1e-3, predictionCol="cluster") for seed in _SEEDS]
     models = together(profiles.sparkSession, *(partial(attempt.fit, vectors) for attempt in attempts))
     return min(models, key=lambda model: model.summary.trainingCost).transform(vectors).drop("features")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from shelfledger.functions.columns import derive, named, struct_of
-from shelfledger.operators.skew import MAX_SLICES, HotGroups, configured_slice_rows, fits_one_task, size_sample
+from shelfledger.operators.skew import MAX_SLICES, HotGroups, configured_slice_rows, fits_one_task, group_hash, size_sample
 from shelfledger.session import cached, checkpointed
 
 SLICE = "_slice"
@@ -159,7 +159,7 @@ class OrderedGroups:
             with cached(size_sample(rows.selectExpr(*keys, f"{self._position} AS position"), slice_rows)) as sample:
                 self._hot = HotGroups.in_sample(sample, keys, slice_rows)
                 if self._hot:
-                    self._cuts, self._cut_count = self._place_cuts(sample)
+                    self._slice_number = self._place_cuts(sample)
 
     @property
     def is_sliced(self) -> bool:
@@ -173,15 +173,7 @@ class OrderedGroups:
 
     def sliced(self, rows: DataFrame) -> DataFrame:
         """``rows`` with all the columns of ``partition``. Slice numbers rise with the order."""
-        if not self.is_sliced:
-            return rows
-        # A binary search for the row's rank among the cuts, with one projection per step.
-        ranked = rows.withColumns({"_is_hot": F.expr(self._hot.membership), SLICE: F.lit(0)})
-        for bit in reversed(range(self._cut_count.bit_length())):
-            further = F.col(SLICE) + (1 << bit)
-            is_beyond = F.col("_is_hot") & (F.try_element_at(self._cuts, further) <= F.expr(self._position))
-            ranked = ranked.withColumn(SLICE, F.when(is_beyond, further).otherwise(F.col(SLICE)))
-        return ranked.drop("_is_hot")
+        return rows.withColumn(SLICE, self._slice_number) if self.is_sliced else rows
 
     def running(self, rows: DataFrame, /, **measures: Measure) -> DataFrame:
         """``rows`` with one new column per measure."""
@@ -213,16 +205,31 @@ class OrderedGroups:
         joined = local.join(checkpointed(carries), list(self.partition), "left")
         return result(derive(joined, **step("combine", {})), "combine")
 
-    def _place_cuts(self, sample: DataFrame) -> tuple[Column, int]:
-        """Evenly spaced positions of the hot groups' rows as a constant array, and how many they are."""
+    def _place_cuts(self, sample: DataFrame) -> Column:
+        """A row's slice number: 0 in ordinary groups, else its rank among the cuts.
+
+        The cuts are evenly spaced over all hot rows, group after group, so each group gets its due number.
+        """
+        place = F.expr(f"struct({group_hash(self.keys)} AS owner, {self._position} AS position)")
         wanted = sum(self._hot.slices_by_hash.values())
         slices = min(wanted, MAX_SLICES)
-        positions = sample.where(self._hot.membership).select("position.*").sample(slices / wanted, seed=1)
-        candidates = sorted(positions.collect())
+        places = sample.where(self._hot.membership).selectExpr(f"{group_hash(self.keys)} AS owner", "position")
+        candidates = sorted(places.sample(slices / wanted, seed=1).collect())
         spacing = max(1, len(candidates) // slices)
-        cuts = [position.asDict() for position in candidates[spacing::spacing]]
-        return F.from_json(F.lit(json.dumps(cuts)), ArrayType(positions.schema)), len(cuts)
+        cuts = [candidate.asDict(recursive=True) for candidate in candidates[spacing::spacing]]
+        cut_array = F.from_json(F.lit(json.dumps(cuts)), ArrayType(places.schema))
+        return F.when(F.expr(self._hot.membership), _rank(place, cut_array, len(cuts))).otherwise(0)
 
 
 def _helper(name: str, template: str) -> str:
     return f"_{name}_{template}"
+
+
+def _rank(value: Column, ascending: Column, length: int) -> Column:
+    """How many elements of a sorted array are at most ``value``, by binary search."""
+    strides = F.lit([1 << bit for bit in reversed(range(max(1, length.bit_length())))])
+    return F.aggregate(
+        strides,
+        F.lit(0),
+        lambda rank, stride: F.when(F.get(ascending, rank + stride - 1) <= value, rank + stride).otherwise(rank),
+    )

@@ -68,7 +68,10 @@ def hot_keys(events: DataFrame, share: float = 0.001) -> DataFrame:
     partial = spread.groupBy("merge_group").agg(
         *named(events="count(*)", sketch=f"approx_top_k_accumulate(record_key, {counters})")
     )
-    merged = partial.agg(*named(total_events="sum(events)", sketch=f"approx_top_k_combine(sketch, {counters})"))
+    # Grouping by a constant gives no row for no events, where combining no sketches would fail.
+    merged = partial.groupBy(*named(everything="true")).agg(
+        *named(total_events="sum(events)", sketch=f"approx_top_k_combine(sketch, {counters})")
+    )
     top = merged.selectExpr(
         f"inline(approx_top_k_estimate(sketch, {candidates})) AS (record_key, estimated_events)", "total_events"
     )

@@ -47,7 +47,7 @@ class HotGroups:
     def in_sample(cls, sample: DataFrame, keys: Sequence[str], slice_rows: int) -> "HotGroups":
         """Find the hot groups in the result of ``size_sample``."""
         per_slice = min(SAMPLE_ROWS_PER_SLICE, slice_rows)
-        sizes = sample.groupBy(F.expr(_key_hash(keys))).count().where(f"count > {per_slice}")
+        sizes = sample.groupBy(F.expr(group_hash(keys))).count().where(f"count > {per_slice}")
         largest = sizes.orderBy(F.desc("count")).take(MAX_HOT_GROUPS)
         return cls(tuple(keys), {key_hash: ceil(size / per_slice) for key_hash, size in largest})
 
@@ -57,7 +57,7 @@ class HotGroups:
     @property
     def membership(self) -> str:
         """True for the rows of hot groups. A hash collision merely divides a group that did not need it."""
-        return f"{_key_hash(self.keys)} IN ({', '.join(f'{key_hash}L' for key_hash in self.slices_by_hash)})"
+        return f"{group_hash(self.keys)} IN ({', '.join(f'{key_hash}L' for key_hash in self.slices_by_hash)})"
 
 
 def configured_slice_rows(rows: DataFrame) -> int:
@@ -112,5 +112,6 @@ def look_up(
     return rows.join(facts, [*keys, "_salt"], "left").drop("_salt")
 
 
-def _key_hash(keys: Sequence[str]) -> str:
+def group_hash(keys: Sequence[str]) -> str:
+    """A stand-in for a group's key that has a fixed size, however long the key is."""
     return f"xxhash64({', '.join(keys)})"

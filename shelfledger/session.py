@@ -16,6 +16,8 @@ SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike the INT96 default, these timestamps carry statistics that time filters can use.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A streaming job repeats more generated classes in each batch than the default of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

@@ -17,6 +17,14 @@ STATE_SETTINGS = {
     # A commit then uploads what the batch changed instead of a snapshot of the store.
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# Without Hadoop's native library, the default ways to write checkpoint files on a local disk start
+# several shell commands per file.
+LOCAL_DISK_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
 
 _ANY_PARTITIONS = 2**31 - 1
 
@@ -58,7 +66,7 @@ class Stage:
         spark = self.rows.sparkSession
         settings = dict(STATE_SETTINGS)
         if is_local(spark):
-            settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+            settings |= LOCAL_DISK_SETTINGS | {"spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}
         writer = self.rows.writeStream.outputMode("update").foreachBatch(self._handle).trigger(**trigger)
         with default_settings(spark, settings):
             return writer.start(queryName=self.checkpoint_path, checkpointLocation=self.checkpoint_path)
