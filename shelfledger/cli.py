@@ -18,6 +18,7 @@ from shelfledger.streaming import progress
 from shelfledger.streaming.channels import SkuAvailability, StockoutAlerts
 from shelfledger.streaming.dashboards import HourlyMetrics, SalesWindows
 from shelfledger.streaming.intake import FeedsToLevels, IdempotentIntake
+from shelfledger.streaming.keepers import saved_levels
 from shelfledger.streaming.matching import TransferMatching
 from shelfledger.streaming.runner import StreamJob
 from shelfledger.streaming.service import DeadLetterRouter, EventStockService, StockService
@@ -34,6 +35,12 @@ def run_query(spark: SparkSession, name: str, data_dir: str, output_path: str) -
     return spark.read.parquet(output_path)
 
 
+def export_state(spark: SparkSession, state_path: str, output_path: str) -> DataFrame:
+    """Write the levels in a stock service's saved state to a new Parquet folder."""
+    saved_levels(spark, state_path).write.parquet(output_path)
+    return spark.read.parquet(output_path)
+
+
 BATCH_JOBS: dict[str, Callable[..., DataFrame | None]] = {
     "query": run_query,
     "rebuild-levels": levels.rebuild_levels,
@@ -51,6 +58,8 @@ BATCH_JOBS: dict[str, Callable[..., DataFrame | None]] = {
     "sweep-logs": upkeep.sweep_logs,
     "sketch-activity": activity.sketch_activity,
     "estimate-activity": activity.estimate_activity,
+    "report-progress": progress.report,
+    "export-state": export_state,
     "forecast-demand": forecast.forecast_demand,
     "predict-stockouts": stockout.predict_stockouts,
     "predict-releases": release.predict_releases,

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfledger.domain import LEVEL, REJECTED_EVENT
-from shelfledger.operators.fold import advance_levels, with_derived_figures
-from shelfledger.operators.validation import rejected, valid
+from shelfledger.operators.event_log import EventLog
+from shelfledger.operators.fold import advance_levels, summarise, with_derived_figures
+from shelfledger.session import cached
 from shelfledger.sources.stores import BatchLog, KeyedTable
 from shelfledger.sources.tables import INVENTORY_EVENTS, STOCK_SNAPSHOT
 
@@ -31,7 +32,8 @@ def apply_new_events(
 
     if rejects.has(levels.next_id()):
         _apply_through(rejects.notes(levels.next_id())["through_seq"], logged, levels, rejects)
-    (last_seq,) = (logged if through_seq is None else logged.where(logged.seq <= through_seq)).selectExpr("max(seq)").first()
+    wanted = logged if through_seq is None else logged.where(logged.seq <= through_seq)
+    (last_seq,) = wanted.selectExpr("max(seq)").first()
     if last_seq is not None:
         _apply_through(last_seq, logged, levels, rejects)
     return levels.read()
@@ -46,7 +48,8 @@ def _apply_through(through_seq: int, logged: DataFrame, levels: KeyedTable, reje
             return
         pending = pending.where(logged.seq > applied_seq)
 
+    log = EventLog(pending)
     progress = {"through_seq": through_seq}
-    rejects.append(run, rejected(pending), progress)
-    events = valid(pending)
-    levels.merge(run, advance_levels(levels.read(keys_of=events), events), notes=progress)
+    rejects.append(run, log.rejects, progress)
+    with cached(summarise(log.events, log.groups)) as changes:
+        levels.merge(run, advance_levels(levels.read(keys_of=changes), changes), notes=progress)

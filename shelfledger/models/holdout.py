@@ -43,12 +43,13 @@ def score_risk(
     # Rounding hides the last digits, which depend on the order in which tasks added up the gradients.
     risk = F.round(vector_to_array("probability")[1], 6)
     scored = model.transform(held_out).select(*held_out.columns, risk.alias("risk"))
-    save_model(spark, model_path, model.save, _quality(scored.selectExpr("risk", f"CAST({outcome} AS DOUBLE) AS label")))
+    save_model(spark, model_path, model.save, _quality(scored, outcome))
     return scored
 
 
-def _quality(scored: DataFrame) -> dict[str, float | None]:
-    rows, observed, predicted = scored.selectExpr("count(*)", "avg(label)", "avg(risk)").first()
+def _quality(scored: DataFrame, outcome: str) -> dict[str, float | None]:
+    labelled = scored.selectExpr("risk", f"CAST({outcome} AS DOUBLE) AS label")
+    rows, observed, predicted = labelled.selectExpr("count(*)", "avg(label)", "avg(risk)").first()
     has_both_outcomes = rows > 0 and 0 < observed < 1
-    area = BinaryClassificationEvaluator(rawPredictionCol="risk").evaluate(scored) if has_both_outcomes else None
+    area = BinaryClassificationEvaluator(rawPredictionCol="risk").evaluate(labelled) if has_both_outcomes else None
     return {"held_out_rows": rows, "observed_rate": observed, "predicted_rate": predicted, "area_under_roc": area}

@@ -21,7 +21,7 @@ FEATURES = {
     "sku_odds": "ln(sku_rate / (1 - sku_rate))",
     "size": "ln(least(greatest(units, 1), 20))",
     "is_guest": "user_id IS NULL",
-    **{f"daily_{wave}_{cycles}": f"{wave}({cycles} * {_TIME_OF_DAY})" for cycles in (1, 2, 3) for wave in ("sin", "cos")},
+    **{f"{wave}_{cycles}": f"{wave}({cycles} * {_TIME_OF_DAY})" for cycles in (1, 2, 3) for wave in ("sin", "cos")},
 }
 
 

@@ -35,7 +35,10 @@ LEVEL_PROPERTIES = {
     "total_quantity": "totalQuantity",
 }
 
-_STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'bad')"
+_STRICT_JSON = """
+    map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'bad')"""
+# The end of a property's name, and a number with a fraction or an exponent as its value. It cannot
+# match inside a string, where every quote follows a backslash.
 _FRACTIONAL_PROPERTY = r'"(?<=\w")\s*+:\s*+(-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:[eE][+-]?\d++)?)'
 
 

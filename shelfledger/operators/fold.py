@@ -59,11 +59,11 @@ def stock_levels(events: DataFrame, groups: OrderedGroups | None = None, **talli
     return with_derived_figures(levels).selectExpr(*LEVEL, *tallies)
 
 
-def advance_levels(opening: DataFrame, events: DataFrame, groups: OrderedGroups | None = None) -> DataFrame:
-    """The new level of each key that has ``events``, continuing from its ``opening`` level if it has one."""
+def advance_levels(opening: DataFrame, runs: DataFrame) -> DataFrame:
+    """The new level of each key in ``runs``, a result of ``summarise``, from its ``opening`` level if it has one."""
     stored = opening.selectExpr("record_key", f"{struct_of(LEVEL_BODY)} AS stored")
     levels = derive(
-        summarise(events, groups).join(stored, "record_key", "left"),
+        runs.join(stored, "record_key", "left"),
         sku="IF(stored IS NULL, sku, stored.sku)",
         location_id="IF(stored IS NULL, location_id, stored.location_id)",
         **per_counter("{counter}", "greatest({counter}_floor, coalesce(stored.{counter}, 0) + {counter}_net)"),

@@ -11,6 +11,7 @@ from shelfledger.functions.text import one_of, stock_key
 from shelfledger.functions.times import HOUR, micros_between, period_number, period_start, utc_date
 from shelfledger.operators.skew import look_up
 from shelfledger.operators.validation import IS_VALID, REJECT_REASON
+from shelfledger.session import checkpointed
 
 # The types whose quantity is meant to be positive, and those where it is meant to be negative.
 INBOUND_TYPES = ("RECEIPT", "RETURN", "TRANSFER_IN")
@@ -54,12 +55,12 @@ def hourly_throughput(logged: DataFrame, late_micros: int = HOUR) -> DataFrame:
 
 def key_mismatches(events: DataFrame) -> DataFrame:
     """The events whose key is not their own SKU and location, with the item that they were booked on."""
-    keys = events.groupBy("record_key").agg(
-        *named(level_sku="min_by(sku, seq)", level_location_id="min_by(location_id, seq)")
-    )
-    strays = events.selectExpr("seq", "event_id", "record_key", f"{stock_key()} AS expected_key")
-    strays = strays.where("record_key != expected_key")
-    existing = events.selectExpr("record_key AS expected_key").distinct().selectExpr("*", "true AS in_use")
+    first_items = named(level_sku="min_by(sku, seq)", level_location_id="min_by(location_id, seq)")
+    expected = events.selectExpr("seq", "event_id", "record_key", f"{stock_key()} AS expected_key")
+    # Both are far smaller than the log and are used more than once.
+    keys = checkpointed(events.groupBy("record_key").agg(*first_items))
+    strays = checkpointed(expected.where("record_key != expected_key"))
+    existing = keys.selectExpr("record_key AS expected_key", "true AS in_use")
     described = look_up(strays, existing, ["expected_key"], row_id="seq")
     described = look_up(described, keys, ["record_key"], row_id="seq", sized_like=strays)
     return described.selectExpr(

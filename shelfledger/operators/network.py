@@ -51,9 +51,8 @@ def recall_exposure(events: DataFrame) -> DataFrame:
     timely = _links(movements).where("arrived_ts >= sent_ts")
     links = checkpointed(timely.select("sku", "origin", "destination", "sent_ts", "arrived_ts"))
     receipts = movements.where("event_type = 'RECEIPT'")
-    seeds = receipts.groupBy("sku").agg(
-        *named(location_id="min_by(location_id, seq)", label="struct(min_by(event_ts, seq) AS since, false AS passed_on)")
-    )
+    delivered = "struct(min_by(event_ts, seq) AS since, false AS passed_on)"
+    seeds = receipts.groupBy("sku").agg(*named(location_id="min_by(location_id, seq)", label=delivered))
     offer = "IF(label.since <= sent_ts, struct(arrived_ts AS since, true AS passed_on), NULL)"
     exposed = lowest_labels(seeds, links, offer).selectExpr(
         *NODE, "label.since AS exposed_ts", "NOT label.passed_on AS is_origin"

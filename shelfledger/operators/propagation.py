@@ -3,10 +3,13 @@
 from pyspark.sql import DataFrame
 
 from shelfledger.functions.columns import derive, named
+from shelfledger.operators.skew import SALT, HotGroups
 from shelfledger.session import checkpointed
 
 NODE = ["sku", "location_id"]
 
+_ORIGIN = ["sku", "origin"]
+
 
 def lowest_labels(seeds: DataFrame, links: DataFrame, offer: str) -> DataFrame:
     """The final ``label`` of every node that a label reaches, over chains of any length.
@@ -19,17 +22,18 @@ def lowest_labels(seeds: DataFrame, links: DataFrame, offer: str) -> DataFrame:
     Each step sends offers only from the nodes that improved in the step before. Steps are
     checkpointed, so the plan does not grow and a lost executor costs at most one of them.
     """
+    busy_origins = HotGroups.of(links, _ORIGIN)
+    spread_links = busy_origins.deal_out(links, row_id=", ".join(links.columns))
     labels = checkpointed(derive(seeds.select(*NODE, "label"), improved="true"))
     while not (frontier := labels.where("improved")).isEmpty():
-        offers = frontier.withColumnRenamed("location_id", "origin").join(links, ["sku", "origin"])
-        offers = offers.selectExpr("sku", "destination AS location_id", f"{offer} AS offered").where("offered IS NOT NULL")
-        candidates = labels.selectExpr(*NODE, "label AS held").unionByName(offers, allowMissingColumns=True)
-        labels = checkpointed(
-            candidates.groupBy(*NODE).agg(
-                *named(
-                    label="least(min(held), min(offered))",
-                    improved="least(min(held), min(offered)) IS DISTINCT FROM min(held)",
-                )
-            )
-        )
+        senders = busy_origins.repeat(frontier.withColumnRenamed("location_id", "origin"))
+        offers = spread_links.join(senders, [*_ORIGIN, SALT])
+        offers = offers.selectExpr("sku", "destination AS location_id", f"{offer} AS offered")
+        labels = checkpointed(_take_lowest(labels, offers.where("offered IS NOT NULL")))
     return labels.drop("improved")
+
+
+def _take_lowest(labels: DataFrame, offers: DataFrame) -> DataFrame:
+    candidates = labels.selectExpr(*NODE, "label AS held").unionByName(offers, allowMissingColumns=True)
+    lowest = "least(min(held), min(offered))"
+    return candidates.groupBy(*NODE).agg(*named(label=lowest, improved=f"{lowest} IS DISTINCT FROM min(held)"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from shelfledger.functions.columns import derive, named, struct_of
-from shelfledger.operators.skew import MAX_SLICES, HotGroups, configured_slice_rows, fits_one_task, group_hash, size_sample
+from shelfledger.operators import skew
 from shelfledger.session import cached, checkpointed
 
 SLICE = "_slice"
@@ -150,14 +150,15 @@ class OrderedGroups:
         order: Sequence[str] = ("seq",),
         slice_rows: int | None = None,
     ) -> None:
-        slice_rows = slice_rows or configured_slice_rows(rows)
+        slice_rows = slice_rows or skew.configured_slice_rows(rows)
         self.keys = tuple(keys)
         self.order = tuple(order)
         self._position = struct_of(f"{part} AS part{index}" for index, part in enumerate(order))
-        self._hot = HotGroups(self.keys, {})
-        if not fits_one_task(rows, slice_rows):
-            with cached(size_sample(rows.selectExpr(*keys, f"{self._position} AS position"), slice_rows)) as sample:
-                self._hot = HotGroups.in_sample(sample, keys, slice_rows)
+        self._hot = skew.HotGroups(self.keys, {})
+        if not skew.fits_one_task(rows, slice_rows):
+            positions = rows.selectExpr(*keys, f"{self._position} AS position")
+            with cached(skew.size_sample(positions, slice_rows)) as sample:
+                self._hot = skew.HotGroups.in_sample(sample, keys, slice_rows)
                 if self._hot:
                     self._slice_number = self._place_cuts(sample)
 
@@ -210,10 +211,10 @@ class OrderedGroups:
 
         The cuts are evenly spaced over all hot rows, group after group, so each group gets its due number.
         """
-        place = F.expr(f"struct({group_hash(self.keys)} AS owner, {self._position} AS position)")
+        place = F.expr(f"struct({skew.group_hash(self.keys)} AS owner, {self._position} AS position)")
         wanted = sum(self._hot.slices_by_hash.values())
-        slices = min(wanted, MAX_SLICES)
-        places = sample.where(self._hot.membership).selectExpr(f"{group_hash(self.keys)} AS owner", "position")
+        slices = min(wanted, skew.MAX_SLICES)
+        places = sample.where(self._hot.membership).selectExpr(f"{skew.group_hash(self.keys)} AS owner", "position")
         candidates = sorted(places.sample(slices / wanted, seed=1).collect())
         spacing = max(1, len(candidates) // slices)
         cuts = [candidate.asDict(recursive=True) for candidate in candidates[spacing::spacing]]

@@ -4,7 +4,8 @@ Sizes are estimated from a sample, the way Spark places the bounds of a range pa
 estimate only decides how the work is divided. Every row is processed, whatever it says.
 """
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from math import ceil
 
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 
 from shelfledger.functions.columns import derive
 
+SALT = "_salt"
+
 SLICE_ROWS_SETTING = "spark.shelfledger.sliceRows"
 """Session setting: a group with more rows than this is hot, and is divided into slices of about this size."""
 
@@ -57,7 +60,27 @@ class HotGroups:
     @property
     def membership(self) -> str:
         """True for the rows of hot groups. A hash collision merely divides a group that did not need it."""
-        return f"{group_hash(self.keys)} IN ({', '.join(f'{key_hash}L' for key_hash in self.slices_by_hash)})"
+        return self._is_among(self.slices_by_hash)
+
+    def deal_out(self, rows: DataFrame, row_id: str, salt: str = SALT) -> DataFrame:
+        """Add a ``salt`` to join on, which spreads a hot group's rows by ``row_id`` and is 0 for all others."""
+        return derive(rows, **{salt: f"pmod(hash({row_id}), {self._salts})" if self else "0"})
+
+    def repeat(self, partners: DataFrame, salt: str = SALT) -> DataFrame:
+        """The other side of that join: each row once for every ``salt`` of its group."""
+        return derive(partners, **{salt: f"explode(sequence(0, {self._salts} - 1))" if self else "0"})
+
+    @property
+    def _salts(self) -> str:
+        """How many salts a row's group has: its number of slices, rounded up to a power of two."""
+        hashes_by_salts = defaultdict(list)
+        for key_hash, slices in self.slices_by_hash.items():
+            hashes_by_salts[min(1 << (slices - 1).bit_length(), MAX_SLICES)].append(key_hash)
+        cases = (f"WHEN {self._is_among(hashes)} THEN {salts}" for salts, hashes in hashes_by_salts.items())
+        return f"CASE {' '.join(cases)} ELSE 1 END"
+
+    def _is_among(self, hashes: Iterable[int]) -> str:
+        return f"{group_hash(self.keys)} IN ({', '.join(f'{key_hash}L' for key_hash in hashes)})"
 
 
 def configured_slice_rows(rows: DataFrame) -> int:
@@ -80,36 +103,15 @@ def size_sample(rows: DataFrame, slice_rows: int) -> DataFrame:
     return rows.sample(min(1.0, SAMPLE_ROWS_PER_SLICE / slice_rows), seed=0)
 
 
-def salted(
-    rows: DataFrame,
-    partners: DataFrame,
-    keys: Sequence[str],
-    row_id: str,
-    salt: str,
-    sized_like: DataFrame | None = None,
-) -> tuple[DataFrame, DataFrame]:
-    """Prepare both sides for a join on ``keys`` and the new column ``salt``.
+def look_up(
+    rows: DataFrame, facts: DataFrame, keys: Sequence[str], row_id: str, sized_like: DataFrame | None = None
+) -> DataFrame:
+    """Left-join ``facts``, which has one row per key, onto ``rows``, where one key may dominate.
 
-    The rows of a hot group are dealt out over several salts by ``row_id``, and that group's
-    partners are repeated once per salt. All other rows get the salt 0 and are not repeated.
     Where ``rows`` is costly to compute, ``sized_like`` names a cheaper table with the same groups.
     """
     hot = HotGroups.of(rows if sized_like is None else sized_like, keys)
-    if not hot:
-        return derive(rows, **{salt: "0"}), derive(partners, **{salt: "0"})
-    salts = f"IF({hot.membership}, {min(MAX_SLICES, max(hot.slices_by_hash.values()))}, 1)"
-    return (
-        derive(rows, **{salt: f"pmod(hash({row_id}), {salts})"}),
-        derive(partners, **{salt: f"explode(sequence(0, {salts} - 1))"}),
-    )
-
-
-def look_up(
-    rows: DataFrame, facts: DataFrame, keys: Sequence[str], row_id: str, sized_like: DataFrame | None = None
-) -> DataFrame:
-    """Left-join ``facts``, which has one row per key, onto ``rows``, where one key may dominate."""
-    rows, facts = salted(rows, facts, keys, row_id, "_salt", sized_like)
-    return rows.join(facts, [*keys, "_salt"], "left").drop("_salt")
+    return hot.deal_out(rows, row_id).join(hot.repeat(facts), [*keys, SALT], "left").drop(SALT)
 
 
 def group_hash(keys: Sequence[str]) -> str:

@@ -9,7 +9,7 @@ from shelfledger.functions.columns import derive, named, sum_where
 from shelfledger.functions.times import floor_div, utc_date
 from shelfledger.operators.dedup import first_copies
 from shelfledger.operators.history import carried_forward
-from shelfledger.operators.skew import salted
+from shelfledger.operators.skew import HotGroups
 from shelfledger.operators.validation import correlated
 
 TRANSFER_KEY = ["correlation_id", "sku"]
@@ -88,7 +88,8 @@ def pair_legs(
     ins = derive(arrivals, period=floor_div("in_micros", span))
 
     keys = [*TRANSFER_KEY, *also_on, "period"]
-    dealt_outs, copied_ins = salted(outs, ins, keys, "out_seq", "out_salt")
-    dealt_ins, copied_outs = salted(copied_ins, dealt_outs, keys, "in_seq", "in_salt", sized_like=ins)
-    pairs = copied_outs.join(dealt_ins, [*keys, "out_salt", "in_salt"]).drop("period", "out_salt", "in_salt")
+    busy_outs, busy_ins = HotGroups.of(outs, keys), HotGroups.of(ins, keys)
+    outs = busy_ins.repeat(busy_outs.deal_out(outs, "out_seq", "out_salt"), "in_salt")
+    ins = busy_outs.repeat(busy_ins.deal_out(ins, "in_seq", "in_salt"), "out_salt")
+    pairs = outs.join(ins, [*keys, "out_salt", "in_salt"]).drop("period", "out_salt", "in_salt")
     return pairs.where(f"in_micros - out_micros BETWEEN {-early_micros} AND {late_micros}")

@@ -5,6 +5,7 @@ SELECT sku,
        sum(if(channel IN ('warehouse', 'store', 'online'), 0, available_to_sell))::BIGINT AS other_units,
        sum(reserved)::BIGINT AS reserved, sum(total_quantity)::BIGINT AS total_quantity,
        count(*) FILTER (available_to_sell = 0) AS empty_keys,
-       first(location_id ORDER BY available_to_sell DESC, location_id) FILTER (available_to_sell > 0) AS best_location_id
+       first(location_id ORDER BY available_to_sell DESC, location_id) FILTER (available_to_sell > 0)
+           AS best_location_id
 FROM stock_levels LEFT JOIN locations USING (location_id)
 GROUP BY sku

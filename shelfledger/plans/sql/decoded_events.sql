@@ -4,7 +4,8 @@ WITH converted AS (
     SELECT seq, body ->> 'eventId' AS event_id,
            if((body ->> 'eventType') IN (SELECT * FROM event_types), body ->> 'eventType', NULL) AS event_type,
            body ->> 'sku' AS sku, body ->> 'locationId' AS location_id, coalesce(q.number, 0) AS quantity_delta,
-           body ->> 'sourceSystem' AS source_system, coalesce(t.any_ts, make_timestamp(epoch_us(ingest_ts))) AS event_ts,
+           body ->> 'sourceSystem' AS source_system,
+           coalesce(t.any_ts, make_timestamp(epoch_us(ingest_ts))) AS event_ts,
            body ->> 'correlationId' AS correlation_id, body ->> 'userId' AS user_id, body ->> 'reason' AS reason
     FROM event_properties
     LEFT JOIN converted q ON q.text = quantity_text

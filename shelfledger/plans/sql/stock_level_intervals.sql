@@ -1,7 +1,5 @@
-WITH visible AS (
-    SELECT * FROM stock_history QUALIFY row_number() OVER (PARTITION BY record_key, posted_ts ORDER BY seq DESC) = 1
-), openings AS (
-    SELECT * FROM visible
+WITH openings AS (
+    SELECT * FROM visible_history
     QUALIFY [on_hand, reserved, in_transit]
             IS DISTINCT FROM lag([on_hand, reserved, in_transit]) OVER (PARTITION BY record_key ORDER BY seq)
 )

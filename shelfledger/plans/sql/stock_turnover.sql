@@ -1,5 +1,6 @@
 WITH held AS (
-    SELECT *, epoch_us(coalesce(lead(posted_ts) OVER (PARTITION BY record_key ORDER BY seq), (SELECT now_ts FROM log_end)))
+    SELECT *, epoch_us(coalesce(lead(posted_ts) OVER (PARTITION BY record_key ORDER BY seq),
+                                (SELECT now_ts FROM log_end)))
               - epoch_us(posted_ts) AS micros
     FROM ledger
 )

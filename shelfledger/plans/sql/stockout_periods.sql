@@ -1,5 +1,6 @@
 WITH numbered AS (
-    SELECT *, count(*) FILTER (on_hand = 0 AND on_hand_before > 0) OVER (PARTITION BY record_key ORDER BY seq) AS stockout
+    SELECT *,
+           count(*) FILTER (on_hand = 0 AND on_hand_before > 0) OVER (PARTITION BY record_key ORDER BY seq) AS stockout
     FROM ledger
 )
 SELECT record_key, min(seq) AS start_seq, min(posted_ts) AS start_ts, min(posted_ts) FILTER (on_hand > 0) AS end_ts,

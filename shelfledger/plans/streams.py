@@ -33,20 +33,21 @@ def stream_stock_service(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_service_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the service's outputs hold per key after it was stopped between batches and inside one."""
-    replay = Replay(spark, data_dir, [EVENT_MESSAGES])
-    service = StockService(spark, replay.inbox(EVENT_MESSAGES), *_folders(spark, "levels", "dead-letters", "state"))
-    drill.run_with_stops(service, replay.deliveries())
+    outputs = _folders(spark, "levels", "dead-letters", "state")
+    with Replay(spark, data_dir, [EVENT_MESSAGES]) as replay:
+        service = StockService(spark, replay.inbox(EVENT_MESSAGES), *outputs)
+        drill.run_with_stops(service, replay.deliveries())
     return drill.account_by_key(service)
 
 
 def stream_progress_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows read, throughput, lag, state size and alerts for every batch of the stock service."""
-    replay = Replay(spark, data_dir, [EVENT_MESSAGES])
-    service = StockService(spark, replay.inbox(EVENT_MESSAGES), *_folders(spark, "levels", "dead-letters", "state"))
-    progress_path = scratch_path(spark, "progress")
-    with progress.recording(service, progress_path):
-        service.run_through(replay.deliveries())
-    return progress.report(spark, progress_path, EVENT_MESSAGES.load(spark, data_dir))
+    *outputs, progress_path = _folders(spark, "levels", "dead-letters", "state", "progress")
+    with Replay(spark, data_dir, [EVENT_MESSAGES]) as replay:
+        service = StockService(spark, replay.inbox(EVENT_MESSAGES), *outputs)
+        with progress.recording(service, progress_path):
+            service.run_through(replay.deliveries())
+    return progress.report(spark, progress_path, EVENT_MESSAGES.path(data_dir))
 
 
 def stream_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,12 +66,12 @@ def stream_dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_feeds_to_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each key's last published level after the three raw feeds have streamed in side by side."""
-    replay = Replay(spark, data_dir, FEEDS, position="unix_micros(received_ts)")
     outputs = _folders(spark, "canonical", "quarantine", "levels", "state")
-    job = FeedsToLevels(spark, *map(replay.inbox, FEEDS), LOCATIONS.path(data_dir), *outputs)
-    # A running query could start a batch between the deliveries of two feeds.
-    for _ in replay.deliveries():
-        job.run_available()
+    with Replay(spark, data_dir, FEEDS, position="unix_micros(received_ts)") as replay:
+        job = FeedsToLevels(spark, *map(replay.inbox, FEEDS), LOCATIONS.path(data_dir), *outputs)
+        # A running query could start a batch between the deliveries of two feeds.
+        for _ in replay.deliveries():
+            job.run_available()
     return job.result()
 
 
@@ -89,7 +90,7 @@ def stream_stock_levels_native(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_state_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every key's level, read from nothing but the saved state of the job that streamed the log."""
     *outputs, state_path = _folders(spark, "levels", "rejects", "state")
-    _replayed(spark, data_dir, INVENTORY_EVENTS, EventStockService, *outputs, state_path, keeper="processor")
+    _replayed(spark, data_dir, INVENTORY_EVENTS, EventStockService, *outputs, state_path)
     return saved_levels(spark, state_path)
 
 
@@ -147,7 +148,7 @@ def _replayed(
     spark: SparkSession, data_dir: str, table: Table, job_type: Callable[..., Job], *outputs: str, **options: str
 ) -> Job:
     """A new job that has read the whole table."""
-    replay = Replay(spark, data_dir, [table])
-    job = job_type(spark, replay.inbox(table), *outputs, **options)
-    job.run_through(replay.deliveries())
+    with Replay(spark, data_dir, [table]) as replay:
+        job = job_type(spark, replay.inbox(table), *outputs, **options)
+        job.run_through(replay.deliveries())
     return job

@@ -1,5 +1,7 @@
 """Session set-up, the shared scratch folder, and running independent Spark actions side by side."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
@@ -38,14 +40,14 @@ def is_local(spark: SparkSession) -> bool:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach: ``spark.checkpoint.dir``.
 
-    A local session without the setting gets a temporary folder. A cluster must name one.
+    A local session without the setting gets a temporary folder until the process ends. A cluster must name one.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
         if not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-        folder = tempfile.mkdtemp(prefix="shelfledger-")
+        folder = _temporary_folder()
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -93,3 +95,9 @@ def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(len(actions)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]
+
+
+def _temporary_folder() -> str:
+    made = tempfile.mkdtemp(prefix="shelfledger-")
+    atexit.register(shutil.rmtree, made, ignore_errors=True)
+    return made

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Sequence
 from functools import partial, reduce
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +11,8 @@ from shelfledger.session import scratch_path, together
 from shelfledger.sources.folders import Folder
 from shelfledger.sources.tables import Table
 
+_COPIES = "copies"
+
 
 def range_cuts(rows: DataFrame, position: str, parts: int) -> list[int]:
     """The upper ends of all but the last of ``parts`` equally wide ranges of the integer ``position``."""
@@ -20,8 +23,8 @@ def range_cuts(rows: DataFrame, position: str, parts: int) -> list[int]:
 class Replay:
     """Copies of logs, divided into consecutive ranges of ``position`` that are delivered one by one.
 
-    A delivery has as many files as the log has input partitions, and appears in one rename. A
-    stream on the ``inbox`` thus gets whole ranges in order and reads each with many tasks.
+    A delivery consists of many files and appears in one rename. A stream on the ``inbox`` thus gets
+    whole ranges in order and reads each with many tasks. Leaving a ``with`` block removes the copies.
     """
 
     def __init__(
@@ -34,22 +37,29 @@ class Replay:
         cuts = range_cuts(reduce(DataFrame.union, (log.select("_position") for log in logs)), "_position", deliveries)
         delivery = " + ".join(["0", *(f"IF(_position > {cut}L, 1, 0)" for cut in cuts)])
 
-        def divide(table: Table, log: DataFrame) -> None:
+        def divide(draft: str, table: Table, log: DataFrame) -> None:
             writer = derive(log, delivery=delivery).drop("_position").write.partitionBy("delivery")
-            writer.parquet(self._folder.child(f"waiting/{table.name}"))
-            self._folder.create(f"inbox/{table.name}")
+            writer.parquet(self._folder.child(f"{draft}/waiting/{table.name}"))
+            self._folder.create(f"{draft}/inbox/{table.name}")
+
+        with self._folder.publishing(_COPIES) as draft:
+            together(spark, *(partial(divide, draft, table, log) for table, log in zip(tables, logs, strict=True)))
+
+    def __enter__(self) -> Self:
+        return self
 
-        together(spark, *(partial(divide, table, log) for table, log in zip(tables, logs, strict=True)))
+    def __exit__(self, *failure: object) -> None:
+        self._folder.discard_own(_COPIES)
 
     def inbox(self, table: Table) -> str:
         """The folder in which the table's deliveries appear."""
-        return self._folder.child(f"inbox/{table.name}")
+        return self._folder.child(f"{_COPIES}/inbox/{table.name}")
 
     def deliveries(self) -> Iterator[int]:
         """Each step delivers the next range of every table."""
         for number in range(self._deliveries):
             for table in self._tables:
                 part = f"{table.name}/delivery={number}"
-                if self._folder.has(f"waiting/{part}"):
-                    self._folder.move(f"waiting/{part}", f"inbox/{part}")
+                if self._folder.has(f"{_COPIES}/waiting/{part}"):
+                    self._folder.move(f"{_COPIES}/waiting/{part}", f"{_COPIES}/inbox/{part}")
             yield number

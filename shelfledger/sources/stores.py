@@ -16,6 +16,8 @@ from shelfledger.sources.folders import Folder
 
 Notes = Mapping[str, Any]
 
+OPENING_BATCH = -1
+
 _NOTES_FILE = "_notes.json"
 
 
@@ -125,8 +127,6 @@ class KeyedTable:
     changes since, and every ``compact_every`` batches these are folded into a new snapshot.
     """
 
-    _OPENING = -1
-
     def __init__(
         self, spark: SparkSession, path: str, schema: Schema, keys: Sequence[str], compact_every: int = 16
     ) -> None:
@@ -144,7 +144,7 @@ class KeyedTable:
     def open_with(self, rows: DataFrame) -> None:
         """Give a new table its opening rows. An existing table stays as it is."""
         if not self.exists():
-            self._snapshots.append(self._OPENING, rows)
+            self._snapshots.append(OPENING_BATCH, rows)
 
     def next_id(self) -> int:
         """The number of the batch that comes next."""
@@ -187,7 +187,7 @@ class KeyedTable:
         """The latest snapshot before a batch, if any, and the change batches between the two."""
         limit = float("inf") if before is None else before
         snapshot_ids = [number for number in self._snapshots.ids() if number < limit][-1:]
-        covered = max(snapshot_ids, default=self._OPENING)
+        covered = max(snapshot_ids, default=OPENING_BATCH)
         return snapshot_ids, [number for number in self._changes.ids() if covered < number < limit]
 
     def _compact(self, batch_id: int) -> None:

@@ -54,7 +54,7 @@ class SkuAvailability(StreamJob):
 
     def _take(self, events: DataFrame, batch_id: int) -> None:
         with cached(self._levels.read(before=batch_id, keys_of=events)) as opening:
-            self._levels.merge(batch_id, fold.advance_levels(opening, events))
+            self._levels.merge(batch_id, fold.advance_levels(opening, fold.summarise(events)))
             closing = self._levels.changed_by(batch_id)
             stored = self._totals.read(before=batch_id, keys_of=closing)
             self._totals.merge(batch_id, availability.revised_sku_totals(stored, opening, closing))

@@ -38,7 +38,6 @@ class LevelProcessor(StatefulProcessor):
         for run in runs:
             for counter in self._counters:
                 level[counter] = max(run[f"{counter}_floor"], level[counter] + run[f"{counter}_net"])
-            level["last_micros"] = run.last_micros
-            level["version"] += run.events
+            level.update(last_micros=run.last_micros, version=level["version"] + run.events, run=run.run)
         self._state.update(tuple(level.values()))
         yield Row(record_key=key[0], **level)

@@ -71,7 +71,8 @@ class TransferMatching(StreamJob):
             found = pairs.where("out_is_new OR in_is_new")
             overdue = dispatches.where("falls_due").join(pairs.select("out_seq").distinct(), "out_seq", "left_anti")
             withdrawn = found.where("was_due").select("out_seq").distinct()
-            changes = found.unionByName(overdue, allowMissingColumns=True).unionByName(withdrawn, allowMissingColumns=True)
+            added = found.unionByName(overdue, allowMissingColumns=True)
+            changes = added.unionByName(withdrawn, allowMissingColumns=True)
             self._matches.merge(batch_id, changes, delete_where="sent IS NULL")
 
     def _dispatches(self, legs: DataFrame, tick: Tick) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import listener
 
 from shelfledger.functions.columns import derive, named
 from shelfledger.sources.folders import Folder
+from shelfledger.sources.tables import EVENT_MESSAGES
 from shelfledger.streaming.runner import StreamJob
 from shelfledger.streaming.service import INTAKE_METRICS
 
@@ -72,14 +73,15 @@ def recording(job: StreamJob, progress_path: str) -> Iterator[None]:
         job.spark.streams.removeListener(recorder)
 
 
-def report(spark: SparkSession, progress_path: str, log: DataFrame, max_reject_share: float = 0.05) -> DataFrame:
+def report(spark: SparkSession, progress_path: str, messages_path: str, max_reject_share: float = 0.05) -> DataFrame:
     """One row per recorded batch or failure of the stock service: volume, speed, lag, state size and an ``alert``.
 
-    The lag of an intake batch is what remained after it of the message ``log``, in messages and in
-    time. The alert is 'failed' for a failure and 'rejects' for a batch with too many of these.
+    The lag of an intake batch is what remained after it of the log at ``messages_path``, in messages
+    and in time. The alert is 'failed' for a failure and 'rejects' for a batch with too many of these.
     """
     intake = f"observedMetrics.{INTAKE_METRICS}"
     read_so_far = f"sum({intake}.received) OVER (PARTITION BY name ORDER BY batchId)"
+    log = EVENT_MESSAGES.read(spark, messages_path)
     extent = log.selectExpr("struct(count(*) AS messages, max(unix_micros(ingest_ts)) AS newest_micros)").scalar()
     records = spark.read.schema(_RECORD).json(progress_path).withColumn("log", extent)
     batches = records.select(
@@ -98,5 +100,7 @@ def report(spark: SparkSession, progress_path: str, log: DataFrame, max_reject_s
             error="error",
         )
     )
-    alert = f"CASE WHEN error IS NOT NULL THEN 'failed' WHEN rejected > {max_reject_share}D * rows_read THEN 'rejects' END"
+    alert = f"""
+        CASE WHEN error IS NOT NULL THEN 'failed'
+             WHEN rejected > {max_reject_share}D * rows_read THEN 'rejects' END"""
     return derive(batches, alert=alert)

@@ -10,6 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfledger.session import cached, default_settings, is_local
 
+Write = Callable[[DataFrame, int], None]
+
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -37,7 +39,7 @@ class Stage:
     """
 
     rows: DataFrame
-    write: Callable[[DataFrame, int], None]
+    write: Write
     checkpoint_path: str
 
     @classmethod

@@ -26,14 +26,16 @@ class ReservationTimeouts(StreamJob):
         self._hold = hold_hours * HOUR
         self.releases = KeyedTable(spark, releases_path, KEYED_EVENT, RESERVATION_KEY)
         logged = reservations.with_movement(INVENTORY_EVENTS.stream(spark, events_path))
-        arrivals = logged.selectExpr(*reservations.MOVEMENT, f"{IS_VALID} AND {correlated(RESERVATION_TYPES)} AS is_move")
+        is_move = f"{IS_VALID} AND {correlated(RESERVATION_TYPES)}"
+        arrivals = logged.selectExpr(*reservations.MOVEMENT, f"{is_move} AS is_move")
         balances = reservations.balances(arrivals.where("is_move"))
         self._journal = Journal(spark, f"{state_path}/journal", reservations.MOVEMENT | dict(balances.dtypes))
         super().__init__(Stage.with_totals(arrivals, balances, self._take, f"{state_path}/reservations"))
 
     def result(self) -> DataFrame:
         """Every timeout with its deadline and the units that it frees."""
-        return self.releases.read().selectExpr(*RESERVATION_KEY, "event_ts AS deadline", "quantity_delta AS release_units")
+        releases = self.releases.read()
+        return releases.selectExpr(*RESERVATION_KEY, "event_ts AS deadline", "quantity_delta AS release_units")
 
     def _take(self, arrivals: DataFrame, balances: DataFrame, batch_id: int) -> None:
         entries = arrivals.where("is_move").unionByName(balances, allowMissingColumns=True)

@@ -81,6 +81,7 @@ def write_tables(folder: Path, seed: int, size: int = 1500) -> None:
 
 def _event(dice: Dice, number: int, progress: float) -> Record:
     sku, place, arrival = dice.sku(), dice.place(), dice.arrival(progress)
+    order = f"c{number // 40 + dice.randint(0, 3)}"
     odd_times = [None, datetime(1969, 12, 31, 23, 59, 59, 999_999), datetime(1500, 1, 1), datetime(2400, 1, 1)]
     return {
         "seq": number * 1000 + dice.randrange(1000) - 5000,
@@ -93,7 +94,7 @@ def _event(dice: Dice, number: int, progress: float) -> Record:
         "quantity_delta": dice.quantity(),
         "source_system": dice.choice(["WMS", "POS", "ECOMMERCE", "pos", None]),
         "event_ts": dice.spoiled(arrival - timedelta(hours=dice.choice([-2, -1, 0, 0, 1, 2, 48, 49])), odd_times),
-        "correlation_id": dice.spoiled(f"c{number // 40 + dice.randint(0, 3)}", [dice.choice(BLANKS), "hot", "hot"], 0.3),
+        "correlation_id": dice.spoiled(order, [dice.choice(BLANKS), "hot", "hot"], 0.3),
         "user_id": dice.choice(["u1", "u2", "U1", "", None]),
         "reason": dice.choice([None, " ", "Damaged", " damaged ", "BESCHÄDIGT", "\tdamaged", 'a "b": 1.5\\']),
         "ingest_ts": arrival,

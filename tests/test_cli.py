@@ -1,5 +1,9 @@
 """The command line."""
 
+import subprocess
+import sys
+from pathlib import Path
+
 import pytest
 
 from shelfledger.cli import BATCH_JOBS, STREAM_JOBS, main
@@ -22,13 +26,15 @@ def test_a_batch_job_with_a_typed_option(spark, tmp_path, capsys):
     assert "4711" in capsys.readouterr().out
 
 
-def test_a_streaming_job_stops_when_it_has_caught_up(spark, tmp_path):
-    write(tmp_path / "events" / "1.parquet", [event(1)])
-    paths = (f"--{name}-path={tmp_path}/{name}" for name in ("events", "metrics", "state", "progress"))
-    main(["hourly-metrics", *paths], spark)
+def test_a_streaming_job_catches_up_and_another_process_can_read_its_state(spark, tmp_path):
+    write(tmp_path / "events" / "1.parquet", [event(1, "SALE", 9), event(2, "RESERVATION", 2), event(3, quantity=4)])
+    paths = (f"--{name}-path={tmp_path}/{name}" for name in ("events", "rejects", "state", "progress"))
+    main(["event-stock-service", f"--levels-output={tmp_path}/levels", *paths], spark)
+    assert len(list(tmp_path.glob("progress/*.json"))) == 3
 
-    assert list(tmp_path.glob("metrics/changes/batch=0/*.parquet"))
-    assert len(list(tmp_path.glob("progress/*.json"))) == 1
+    export = ["export-state", f"--state-path={tmp_path}/state", f"--output-path={tmp_path}/out"]
+    subprocess.run([sys.executable, "-m", "shelfledger", *export], cwd=Path(__file__).parent.parent, check=True)
+    assert rows(spark.read.parquet(f"{tmp_path}/out"), "on_hand", "reserved", "version") == [(4, 2, 3)]
 
 
 def test_a_query_by_name(spark, tmp_path):

@@ -108,5 +108,6 @@ def test_published_levels_decode_to_the_levels(spark, awkward_dir):
 
 def test_events_survive_a_round_trip(spark, awkward_dir):
     events = valid(INVENTORY_EVENTS.load(spark, awkward_dir))
+    returned = codec.decode_events(codec.encode_events(events))
 
-    assert rows(codec.decode_events(codec.encode_events(events)), "seq", *EVENT_BODY) == rows(events, "seq", *EVENT_BODY)
+    assert rows(returned, "seq", *EVENT_BODY) == rows(events, "seq", *EVENT_BODY)

@@ -67,7 +67,8 @@ def test_every_type_with_either_sign_from_a_stored_level(spark):
     events = frame(spark, [event(seq, *case, record_key=key) for seq, (key, case) in enumerate(cases.items())])
 
     expected = sorted((key, "old", *counters_after((10, 20, 30), *case), 2**40 + 1) for key, case in cases.items())
-    assert rows(fold.advance_levels(opening, events), "record_key", "sku", *COUNTERS, "version") == expected
+    advanced = fold.advance_levels(opening, fold.summarise(events))
+    assert rows(advanced, "record_key", "sku", *COUNTERS, "version") == expected
 
 
 def test_first_event_names_the_level_and_last_one_dates_it(spark):
@@ -113,6 +114,6 @@ def test_any_slicing_and_any_pause_agree_with_a_plain_loop(spark, steps, slice_r
     assert groups.is_sliced
     assert rows(fold.ledger(events, groups), "seq", *COUNTERS) == history
     paused = fold.stock_levels(events.where(events.seq < pause), groups)
-    resumed = fold.advance_levels(paused, events.where(events.seq >= pause), groups)
+    resumed = fold.advance_levels(paused, fold.summarise(events.where(events.seq >= pause), groups))
     final = {sku: tuple(values) for part in (paused, resumed) for sku, *values in rows(part, "sku", *COUNTERS)}
     assert final == counters

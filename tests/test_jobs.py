@@ -102,7 +102,8 @@ def test_repairs_are_written_as_valid_events(spark, tmp_path):
     ]
     outcomes = corrections.repair_rejects(spark, write(tmp_path / "log", logged), tmp_path / "again", tmp_path / "kept")
 
-    assert rows(outcomes, "seq", "outcome") == [(1, "repaired"), (2, "duplicate"), (3, "unrepairable"), (4, "superseded")]
+    expected = [(1, "repaired"), (2, "duplicate"), (3, "unrepairable"), (4, "superseded")]
+    assert rows(outcomes, "seq", "outcome") == expected
     assert stored(spark, tmp_path / "again", "event_type", "sku", "quantity_delta") == [("SALE", "X:1", 0)]
     assert stored(spark, tmp_path / "kept", "seq", "event_type") == [(3, "THEFT")]
 

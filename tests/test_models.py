@@ -33,7 +33,8 @@ def cutoff(spark, awkward_dir):
 def with_other_last_week(tmp_path, awkward_dir, cutoff):
     def rewrite(change):
         logged = pq.read_table(INVENTORY_EVENTS.path(awkward_dir)).to_pylist()
-        return write(tmp_path / "other", [row | change(row) if row["ingest_ts"].date() >= cutoff else row for row in logged])
+        changed = [row | change(row) if row["ingest_ts"].date() >= cutoff else row for row in logged]
+        return write(tmp_path / "other", changed)
 
     return rewrite
 
@@ -46,7 +47,7 @@ def area_under_roc(scored):
 
 def test_the_forecast_beats_repeating_last_week(spark, tmp_path, events_path):
     days = forecast.forecast_demand(spark, events_path, tmp_path).toPandas()
-    error, naive_error = ((days[column] - days.actual_units).abs().sum() for column in ("forecast_units", "naive_units"))
+    error, naive_error = ((days[name] - days.actual_units).abs().sum() for name in ("forecast_units", "naive_units"))
 
     assert error <= 0.95 * naive_error
     assert days.forecast_units.between(0, np.inf, inclusive="left").all()
@@ -123,7 +124,8 @@ def test_release_risk_covers_new_reservations_and_ignores_their_fate(
     result = release.predict_releases(spark, INVENTORY_EVENTS.path(awkward_dir), tmp_path)
     other = release.predict_releases(spark, with_other_last_week(ship), tmp_path)
 
-    assert rows(result.drop("risk")) == sorted(row[:3] for row in reservations.filter(f"placed >= '{cutoff}'").fetchall())
+    recent = reservations.filter(f"placed >= '{cutoff}'").fetchall()
+    assert rows(result.drop("risk")) == sorted(row[:3] for row in recent)
     assert rows(result, "seq", "risk") == rows(other, "seq", "risk")
 
 
@@ -134,7 +136,8 @@ def test_clusters_explain_most_of_the_variation(spark, tmp_path, events_path):
 
     assert sorted(centres) == [0, 1, 2, 3]
     assert np.allclose(shares.sum(axis=1), 1)
-    assert ((shares - np.stack(skus.cluster.map(centres))) ** 2).sum() <= 0.6 * ((shares - shares.mean(axis=0)) ** 2).sum()
+    within_clusters = ((shares - np.stack(skus.cluster.map(centres))) ** 2).sum()
+    assert within_clusters <= 0.6 * ((shares - shares.mean(axis=0)) ** 2).sum()
 
 
 def test_equal_profiles_share_a_cluster_and_small_skus_are_left_out(spark, tmp_path):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfledger.operators import running
 from shelfledger.operators.running import OrderedGroups
-from shelfledger.operators.skew import look_up, salted
+from shelfledger.operators.skew import HotGroups, look_up
 from shelfledger.plans import events, stock, timeline
 from tests.support import rows
 
@@ -37,7 +37,10 @@ def test_no_slice_of_a_busy_key_is_much_larger_than_asked(spark):
 
 def test_sliced_running_values_equal_plain_windows(spark):
     log = spark.range(400).selectExpr(
-        "string(least(id % 5, 2)) AS record_key", "id AS seq", "hash(id) % 9L AS change", "IF(id % 37 = 5, id, NULL) AS rare"
+        "string(least(id % 5, 2)) AS record_key",
+        "id AS seq",
+        "hash(id) % 9L AS change",
+        "IF(id % 37 = 5, id, NULL) AS rare",
     )
     measures = {
         "total": running.total("change"),
@@ -55,10 +58,12 @@ def test_sliced_running_values_equal_plain_windows(spark):
 
 
 def test_salting_spreads_only_the_busy_key_and_loses_no_row(spark, tiny_slices):
-    requests = spark.range(300).selectExpr("id", "CASE WHEN id < 200 THEN 'busy' WHEN id < 290 THEN string(id) END AS key")
+    key = "CASE WHEN id < 200 THEN 'busy' WHEN id < 290 THEN string(id) END"
+    requests = spark.range(300).selectExpr("id", f"{key} AS key")
     facts = spark.createDataFrame([("busy", 1), ("250", 2)], "key string, fact int")
 
-    spread, repeated = salted(requests, facts, ["key"], "id", "salt")
+    hot = HotGroups.of(requests, ["key"])
+    spread, repeated = hot.deal_out(requests, "id", "salt"), hot.repeat(facts, "salt")
     assert spread.groupBy("key", "salt").count().agg(F.max("count")).first()[0] < 25
     assert repeated.where("key = '250'").count() == 1
     assert rows(look_up(requests, facts, ["key"], "id")) == rows(requests.join(facts, "key", "left"))

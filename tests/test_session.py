@@ -24,7 +24,8 @@ def test_a_cluster_never_falls_back_to_a_local_folder(master):
 
 
 def test_defaults_neither_override_nor_outlast_the_block(spark):
-    with session.default_settings(spark, {"spark.sql.shuffle.partitions": "99", "spark.sql.maxPlanStringLength": "999"}):
+    defaults = {"spark.sql.shuffle.partitions": "99", "spark.sql.maxPlanStringLength": "999"}
+    with session.default_settings(spark, defaults):
         assert spark.conf.get("spark.sql.shuffle.partitions") == "2"
         assert spark.conf.get("spark.sql.maxPlanStringLength") == "999"
     assert spark.conf.get("spark.sql.maxPlanStringLength", None) is None

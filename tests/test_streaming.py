@@ -7,11 +7,11 @@ import pytest
 
 from shelfledger.sources import tables
 from shelfledger.sources.replay import Replay
-from shelfledger.streaming import drill, progress
+from shelfledger.streaming import drill, progress, relay
 from shelfledger.streaming.channels import SkuAvailability, StockoutAlerts
 from shelfledger.streaming.dashboards import HourlyMetrics, SalesWindows
 from shelfledger.streaming.intake import FeedsToLevels, IdempotentIntake
-from shelfledger.streaming.keepers import saved_levels
+from shelfledger.streaming.keepers import KEEPERS, saved_levels
 from shelfledger.streaming.matching import TransferMatching
 from shelfledger.streaming.service import EventStockService, StockService
 from shelfledger.streaming.subscriber import LevelSubscriber
@@ -40,7 +40,8 @@ class Rig:
 
 
 def message(seq, kind="RECEIPT", quantity=1, event_id=None):
-    body = {"eventId": event_id or f"e{seq}", "eventType": kind, "sku": "A", "locationId": "L", "quantityDelta": quantity}
+    item = {"sku": "A", "locationId": "L"}
+    body = {"eventId": event_id or f"e{seq}", "eventType": kind, **item, "quantityDelta": quantity}
     return {"seq": seq, "record_key": "A:L", "payload": json.dumps(body), "ingest_ts": at(minutes=seq)}
 
 
@@ -62,6 +63,21 @@ def test_the_service_takes_each_message_once_across_a_crash(spark, tmp_path):
     assert set(tmp_path.rglob("*.parquet")) == written
 
 
+def test_a_running_service_removes_the_runs_that_it_is_done_with(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(relay, "TIDY_EVERY", 1)
+    rig = Rig(spark, tmp_path, EventStockService, "levels", "rejects")
+    (tmp_path / "inbox").mkdir()
+    service = rig.build()
+    for seq, kind in enumerate(["SALE", "RECEIPT", "RECEIPT"]):
+        rig.deliver([event(seq, kind)])
+        drill.stop_inside_batch(service)
+        service.run_available()
+
+    assert rows(service.result(), "on_hand", "version") == [(2, 3)]
+    for log in ("runs", "lows"):
+        assert {path.name for path in (tmp_path / "state" / log).iterdir()} == {"batch=1", "batch=2"}
+
+
 def test_a_planned_stop_leaves_output_that_is_not_yet_committed(spark, tmp_path):
     rig = Rig(spark, tmp_path, HourlyMetrics, "metrics")
     rig.deliver([event(1)])
@@ -74,8 +90,9 @@ def test_a_planned_stop_leaves_output_that_is_not_yet_committed(spark, tmp_path)
     assert rows(metrics, "hour_start", "received", "rejected") == [(at(), 2, 1), (at(days=3), 1, 0)]
 
 
-def test_saved_state_can_be_read_and_the_job_goes_on(spark, tmp_path):
-    rig = Rig(spark, tmp_path, EventStockService, "levels", "rejects", keeper="processor")
+@pytest.mark.parametrize("keeper", KEEPERS)
+def test_saved_state_can_be_read_and_the_job_goes_on(spark, tmp_path, keeper):
+    rig = Rig(spark, tmp_path, EventStockService, "levels", "rejects", keeper=keeper)
     rig.feed(event(1, quantity=5), event(2, "SALE", sku="B"))
     assert rows(saved_levels(spark, tmp_path / "state"), "record_key", "on_hand") == [("A:L", 5), ("B:L", 0)]
 
@@ -84,7 +101,7 @@ def test_saved_state_can_be_read_and_the_job_goes_on(spark, tmp_path):
     assert rows(saved_levels(spark, tmp_path / "state", wanted), "on_hand", "version") == [(3, 2)]
 
 
-@pytest.mark.parametrize("keeper", ["aggregate", "processor"])
+@pytest.mark.parametrize("keeper", KEEPERS)
 def test_state_is_restored_only_once(spark, tmp_path, keeper):
     log = [published(1, onHand=9, version=8), published(2, onHand=7, version=4), published(3, "idle", onHand=-2)]
     log_path = write(tmp_path / "published", log, tables.STOCK_LEVEL_LOG)
@@ -147,7 +164,8 @@ def test_alerts_alternate_within_and_across_batches(spark, tmp_path):
 def test_sku_totals_follow_each_batch(spark, tmp_path):
     rig = Rig(spark, tmp_path, SkuAvailability, "totals")
 
-    assert rows(rig.feed(event(1, quantity=5), event(2, quantity=3, location_id="M")).result()) == [("A", 8, 0, 8, 2, 2)]
+    stocked = rig.feed(event(1, quantity=5), event(2, quantity=3, location_id="M"))
+    assert rows(stocked.result()) == [("A", 8, 0, 8, 2, 2)]
     assert rows(rig.feed(event(3, "RESERVATION", 7), crash=True).result()) == [("A", 3, 7, 3, 2, 1)]
 
 
@@ -196,7 +214,7 @@ def test_the_progress_report_shows_lag_state_and_alerts(spark, tmp_path):
     with progress.recording(rig.build(), f"{tmp_path}/progress"):
         rig.build().run_available()
         rig.feed(log[2], crash=True)
-    report = progress.report(spark, f"{tmp_path}/progress", frame(spark, log, tables.EVENT_MESSAGES))
+    report = progress.report(spark, f"{tmp_path}/progress", write(tmp_path / "log", log, tables.EVENT_MESSAGES))
 
     intake = rows(report.where("stage = 'intake'"), "batch_id", "rows_read", "lag_messages", "lag_micros", "alert")
     assert intake == [(None, None, None, None, "failed"), (0, 2, 2, 120e6, None), (1, 1, 1, 60e6, "rejects")]

@@ -7,9 +7,10 @@ from tests.support import START, rows
 
 
 def test_an_address_names_a_topic_or_a_folder(spark, tmp_path):
-    topic = message_sink(spark, "kafka://one.invalid:9092,two.invalid:9092/levels?kafka.acks=all", LEVEL_MESSAGE)
+    servers = "one.invalid:9092,two.invalid:9092"
+    topic = message_sink(spark, f"kafka://{servers}/levels?kafka.acks=all", LEVEL_MESSAGE)
 
-    assert topic == Topic("levels", {"kafka.bootstrap.servers": "one.invalid:9092,two.invalid:9092", "kafka.acks": "all"})
+    assert topic == Topic("levels", {"kafka.bootstrap.servers": servers, "kafka.acks": "all"})
     assert isinstance(message_sink(spark, str(tmp_path), LEVEL_MESSAGE), BatchLog)
 
 
