@@ -80,7 +80,6 @@ LEVEL_BODY: Schema = {
 }
 STORED_LEVEL: Schema = {"record_key": "string", **LEVEL_BODY}
 LEVEL: Schema = {**STORED_LEVEL, "available_to_sell": "bigint", "total_quantity": "bigint"}
-LEVEL_MESSAGE: Schema = {"record_key": "string", "payload": "string"}
 
 
 def ddl(schema: Schema) -> str:

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfledger.domain import LEVEL, REJECTED_EVENT
 from shelfledger.operators.event_log import EventLog
 from shelfledger.operators.fold import advance_levels, summarise, with_derived_figures
-from shelfledger.session import cached
 from shelfledger.sources.stores import BatchLog, KeyedTable
 from shelfledger.sources.tables import INVENTORY_EVENTS, STOCK_SNAPSHOT
 
@@ -51,5 +50,4 @@ def _apply_through(through_seq: int, logged: DataFrame, levels: KeyedTable, reje
     log = EventLog(pending)
     progress = {"through_seq": through_seq}
     rejects.append(run, log.rejects, progress)
-    with cached(summarise(log.events, log.groups)) as changes:
-        levels.merge(run, advance_levels(levels.read(keys_of=changes), changes), notes=progress)
+    levels.merge(run, advance_levels(levels.read(keys_of=pending), summarise(log.events, log.groups)), notes=progress)

@@ -21,16 +21,11 @@ _PRECEDENCE = "struct(version, ~seq)"
 
 def compact(messages: DataFrame) -> DataFrame:
     """The last message of each key, unread, without the keys whose last message is a tombstone."""
-    last = messages.groupBy("record_key").agg(*named(last="max_by(struct(seq, payload, published_ts), seq)"))
+    content = struct_of(column for column in messages.columns if column != "record_key")
+    last = messages.groupBy("record_key").agg(*named(last=f"max_by({content}, seq)"))
     return last.selectExpr("record_key", "last.*").where("payload IS NOT NULL")
 
 
-def latest_levels(messages: DataFrame, position: str) -> DataFrame:
-    """The level in each key's last message by ``position``. Only those messages are decoded."""
-    last = messages.groupBy("record_key").agg(*named(payload=f"max_by(payload, {position})"))
-    return decode_levels(last).selectExpr(*LEVEL)
-
-
 def last_published(decoded: DataFrame) -> DataFrame:
     """The level that each key last published readably, whatever its version, unless it was deleted since."""
     content = struct_of(["status", *(column for column in LEVEL if column != "record_key")])

@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Lock
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -18,6 +19,8 @@ SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike the INT96 default, these timestamps carry statistics that time filters can use.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A slice of a busy key then passes through a window without a second, spilling buffer.
+    "spark.sql.windowExec.buffer.in.memory.threshold": "262144",
     # A streaming job repeats more generated classes in each batch than the default of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -25,6 +28,8 @@ SESSION_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_SETTINGS_LOCK = Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Without ``master``, spark-submit decides."""
@@ -77,14 +82,15 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Inside the block, apply those of ``settings`` that the session does not set itself."""
-    missing = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in missing:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
+    with _SETTINGS_LOCK:
+        missing = [name for name in settings if spark.conf.get(name, None) is None]
         for name in missing:
-            spark.conf.unset(name)
+            spark.conf.set(name, settings[name])
+        try:
+            yield
+        finally:
+            for name in missing:
+                spark.conf.unset(name)
 
 
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
@@ -92,8 +98,14 @@ def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 
     All actions end before a failure is raised, so none is still writing when the caller retries.
     """
+
+    def run(action: Callable[[], Any]) -> Any:
+        # A new thread inherits the job group and tags, but not the session whose settings apply.
+        spark._jvm.SparkSession.setActiveSession(spark._jsparkSession)
+        return action()
+
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(inheritable_thread_target(spark)(run), action) for action in actions]
     return [action.result() for action in running]
 
 

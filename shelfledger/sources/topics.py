@@ -5,7 +5,6 @@ connector on the class path. A query string, such as ``?maxOffsetsPerTrigger=100
 to the connector as options. Any other address is a folder of Parquet files.
 """
 
-from dataclasses import dataclass
 from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,45 +12,62 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfledger.domain import Schema
 from shelfledger.functions.columns import named
 from shelfledger.sources.stores import BatchLog
-from shelfledger.sources.tables import EVENT_MESSAGES
+from shelfledger.sources.tables import EVENT_MESSAGES, STOCK_LEVEL_LOG
+
+CONNECTOR = "kafka"
 
 _MAX_PARTITIONS = 65_536
 
 
-@dataclass(frozen=True)
 class Topic:
-    """A Kafka topic as a source or a sink."""
+    """A Kafka topic as a source or a sink. Its messages are read in the shape of event messages."""
 
-    name: str
-    options: dict[str, str]
+    def __init__(self, spark: SparkSession, address: str) -> None:
+        parts = urlsplit(address)
+        self.name = parts.path.lstrip("/")
+        self.options = {"kafka.bootstrap.servers": parts.netloc, **dict(parse_qsl(parts.query))}
+        self._spark = spark
 
-    @classmethod
-    def at(cls, address: str) -> "Topic | None":
-        """The topic that ``address`` names, or None if it is a folder."""
-        parts = urlsplit(str(address))
-        if parts.scheme != "kafka":
-            return None
-        return cls(parts.path.lstrip("/"), {"kafka.bootstrap.servers": parts.netloc, **dict(parse_qsl(parts.query))})
+    def read(self) -> DataFrame:
+        """The messages that the topic holds now."""
+        return from_records(self._spark.read.format(CONNECTOR).options(subscribe=self.name, **self.options).load())
 
-    def stream(self, spark: SparkSession) -> DataFrame:
+    def stream(self) -> DataFrame:
         """The topic's messages, from its beginning unless the options or saved progress say otherwise."""
         options = {"subscribe": self.name, "startingOffsets": "earliest", **self.options}
-        return from_records(spark.readStream.format("kafka").options(**options).load())
+        return from_records(self._spark.readStream.format(CONNECTOR).options(**options).load())
 
     def append(self, batch_id: int, messages: DataFrame) -> None:
         """Send a batch. After a failure it may be sent again, which its ``batch`` header lets consumers see."""
-        to_records(messages, batch_id).write.format("kafka").options(topic=self.name, **self.options).save()
+        writer = to_records(messages, batch_id).write.format(CONNECTOR).mode("append")
+        writer.options(topic=self.name, **self.options).save()
+
+
+def is_topic(address: str) -> bool:
+    """Whether ``address`` names a topic and not a folder."""
+    return str(address).startswith("kafka://")
 
 
 def message_stream(spark: SparkSession, address: str) -> DataFrame:
     """The event messages that arrive at ``address``."""
-    topic = Topic.at(address)
-    return topic.stream(spark) if topic else EVENT_MESSAGES.stream(spark, address)
+    return Topic(spark, address).stream() if is_topic(address) else EVENT_MESSAGES.stream(spark, address)
+
+
+def level_messages(spark: SparkSession, address: str) -> DataFrame:
+    """The levels that have been published at ``address``."""
+    return _as_published(Topic(spark, address).read()) if is_topic(address) else STOCK_LEVEL_LOG.read(spark, address)
+
+
+def level_stream(spark: SparkSession, address: str) -> DataFrame:
+    """The levels that are published at ``address``, as they come."""
+    if is_topic(address):
+        return _as_published(Topic(spark, address).stream())
+    return STOCK_LEVEL_LOG.stream(spark, address)
 
 
 def message_sink(spark: SparkSession, address: str, schema: Schema) -> Topic | BatchLog:
     """Where to ``append`` batches of messages with a ``record_key`` and a ``payload``."""
-    return Topic.at(address) or BatchLog(spark, address, schema)
+    return Topic(spark, address) if is_topic(address) else BatchLog(spark, address, schema)
 
 
 def from_records(records: DataFrame) -> DataFrame:
@@ -72,3 +88,7 @@ def to_records(messages: DataFrame, batch_id: int) -> DataFrame:
     extras = {"batch": batch_id} | {name: name for name in messages.columns if name not in ("record_key", "payload")}
     headers = (f"struct('{name}' AS key, binary(string({value})) AS value)" for name, value in extras.items())
     return messages.select(*named(key="record_key", value="payload", headers=f"array({', '.join(headers)})"))
+
+
+def _as_published(messages: DataFrame) -> DataFrame:
+    return messages.withColumnRenamed("ingest_ts", "published_ts").selectExpr(*STOCK_LEVEL_LOG.schema)

@@ -23,7 +23,7 @@ class StockoutAlerts(StreamJob):
         self._shelves = KeyedTable(spark, f"{state_path}/shelves", alerts.SHELF, ["record_key"])
         events = fold.with_deltas(valid(INVENTORY_EVENTS.stream(spark, events_path)))
         moves = events.select("seq", "record_key", "d_on_hand", "event_ts")
-        super().__init__(Stage(moves, self._take, f"{state_path}/intake"))
+        super().__init__(Stage(moves, self._take, f"{state_path}/intake"), outputs=[alerts_path])
 
     def result(self) -> DataFrame:
         """All alerts."""
@@ -46,7 +46,7 @@ class SkuAvailability(StreamJob):
         self._totals = KeyedTable(spark, totals_path, availability.SKU_TOTALS, ["sku"])
         self._levels = KeyedTable(spark, f"{state_path}/levels", LEVEL, ["record_key"])
         events = valid(INVENTORY_EVENTS.stream(spark, events_path)).selectExpr(*fold.INPUT_COLUMNS)
-        super().__init__(Stage(events, self._take, f"{state_path}/intake"))
+        super().__init__(Stage(events, self._take, f"{state_path}/intake"), outputs=[totals_path])
 
     def result(self) -> DataFrame:
         """The totals of every SKU."""

@@ -19,7 +19,7 @@ class HourlyMetrics(StreamJob):
     def __init__(self, spark: SparkSession, events_path: str, metrics_path: str, state_path: str) -> None:
         hours = monitoring.hourly_throughput(INVENTORY_EVENTS.stream(spark, events_path))
         self._metrics = KeyedTable(spark, metrics_path, dict(hours.dtypes), ["hour_start"])
-        super().__init__(Stage(hours, self._store, f"{state_path}/hours"))
+        super().__init__(Stage(hours, self._store, f"{state_path}/hours"), outputs=[metrics_path])
 
     def result(self) -> DataFrame:
         """The figures of every hour."""
@@ -44,7 +44,8 @@ class SalesWindows(StreamJob):
         windows = sales.sliding_windows(timely.withWatermark("event_ts", close_after) if close_after else timely)
         left_out = demand.agg(*named(left_out=f"count_if(NOT {sales.HAS_PLAUSIBLE_TIME})"))
         self._windows = KeyedTable(spark, windows_path, dict(windows.dtypes), ["sku", "window_start"])
-        super().__init__(Stage.with_totals(windows, left_out, self._store, f"{state_path}/windows"))
+        counting = Stage.with_totals(windows, left_out, self._store, f"{state_path}/windows")
+        super().__init__(counting, outputs=[windows_path])
 
     def result(self) -> DataFrame:
         """The figures of every window, open ones included."""

@@ -42,7 +42,7 @@ def run_with_stops(job: StreamJob, deliveries: Iterator[object]) -> None:
 
 def account_by_key(service: StockService) -> DataFrame:
     """Per key, from the service's written outputs: its last level, its dead letters and any version sent twice."""
-    levels = decode_levels(service.publisher.sink.read()).drop("payload")
+    levels = decode_levels(service.stock.sink.read())
     dead_letters = service.dead_letters.read().select("record_key", "reject_reason")
     outputs = levels.unionByName(dead_letters, allowMissingColumns=True)
     return outputs.groupBy("record_key").agg(

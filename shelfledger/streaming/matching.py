@@ -55,7 +55,7 @@ class TransferMatching(StreamJob):
         self._journal = Journal(spark, f"{state_path}/journal", _LEG)
         logged = derive(with_defaults(INVENTORY_EVENTS.stream(spark, events_path)), arrival="unix_micros(ingest_ts)")
         marked = logged.selectExpr(*_LEG, f"{IS_VALID} AND {correlated(TRANSFER_TYPES)} AS is_leg")
-        super().__init__(Stage(marked, self._take, f"{state_path}/legs"))
+        super().__init__(Stage(marked, self._take, f"{state_path}/legs"), outputs=[matches_path])
 
     def result(self) -> DataFrame:
         """All pairs and overdue dispatches."""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfledger.domain import Schema
 from shelfledger.functions.columns import derive
-from shelfledger.sources.stores import OPENING_BATCH, BatchLog
+from shelfledger.sources.stores import BatchLog
 
 TIDY_EVERY = 16
 
@@ -17,10 +17,9 @@ class Relay:
     def __init__(self, spark: SparkSession, path: str, schema: Schema) -> None:
         self._log = BatchLog(spark, path, {**schema, "run": "bigint"})
 
-    def open_with(self, rows: DataFrame) -> None:
-        """Send ``rows`` ahead of the first batch. Once anything was sent, this does nothing."""
-        if not self._log.ids():
-            self.send(OPENING_BATCH, rows)
+    def is_unused(self) -> bool:
+        """Whether nothing was ever sent. Tidying always leaves the newest run."""
+        return not self._log.ids()
 
     def send(self, batch_id: int, rows: DataFrame) -> None:
         """Hand a batch on, unless that was done before."""

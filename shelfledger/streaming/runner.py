@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfledger.session import cached, default_settings, is_local
+from shelfledger.sources.folders import Folder
+from shelfledger.sources.topics import is_topic
 
 Write = Callable[[DataFrame, int], None]
 
@@ -83,10 +85,18 @@ class Stage:
 
 
 class StreamJob(ABC):
-    """A job of one or more ``stages``, of which each later one reads what the one before has written."""
+    """A job of one or more ``stages``, of which each later one reads what the one before has written.
 
-    def __init__(self, *stages: Stage) -> None:
+    Output folders recognise a repeated batch by its number, and a job without saved progress counts
+    from zero. It therefore refuses ``outputs`` that are in use, where its batches would be ignored.
+    """
+
+    def __init__(self, *stages: Stage, outputs: Iterable[str]) -> None:
         self.stages = stages
+        if not Folder(self.spark, stages[0].checkpoint_path).names():
+            for address in outputs:
+                if not is_topic(address) and Folder(self.spark, address).names():
+                    raise FileExistsError(f"{address} is not empty, but the job has no saved progress that fits it")
 
     @property
     def spark(self) -> SparkSession:

@@ -8,24 +8,25 @@ from shelfledger.operators.codec import decode_levels
 from shelfledger.session import together
 from shelfledger.sources.stores import BatchLog, KeyedTable
 from shelfledger.sources.tables import STOCK_LEVEL_LOG
+from shelfledger.sources.topics import level_stream
 from shelfledger.streaming.runner import Stage, StreamJob
 
 
 class LevelSubscriber(StreamJob):
-    """Keep a serving table current from the published levels.
+    """Keep a serving table current from the levels published in a topic or a folder.
 
     Only a higher version replaces a row, so repeated and stale messages do no harm. A tombstone
     deletes its key together with the version, and unreadable messages are quarantined.
     """
 
     def __init__(
-        self, spark: SparkSession, level_log_path: str, serving_path: str, quarantine_path: str, state_path: str
+        self, spark: SparkSession, source: str, serving_path: str, quarantine_path: str, state_path: str
     ) -> None:
         self._serving = KeyedTable(spark, serving_path, level_log.SERVED_LEVEL, ["record_key"])
         self.quarantine = BatchLog(spark, quarantine_path, STOCK_LEVEL_LOG.schema)
-        decoded = decode_levels(STOCK_LEVEL_LOG.stream(spark, level_log_path))
+        decoded = decode_levels(level_stream(spark, source))
         slim = derive(decoded, payload="IF(status = 'unreadable', payload, NULL)")
-        super().__init__(Stage(slim, self._take, f"{state_path}/subscription"))
+        super().__init__(Stage(slim, self._take, f"{state_path}/subscription"), outputs=[serving_path, quarantine_path])
 
     def result(self) -> DataFrame:
         """The serving table; ``seq`` is the message that each row came from."""

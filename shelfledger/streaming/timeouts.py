@@ -30,7 +30,8 @@ class ReservationTimeouts(StreamJob):
         arrivals = logged.selectExpr(*reservations.MOVEMENT, f"{is_move} AS is_move")
         balances = reservations.balances(arrivals.where("is_move"))
         self._journal = Journal(spark, f"{state_path}/journal", reservations.MOVEMENT | dict(balances.dtypes))
-        super().__init__(Stage.with_totals(arrivals, balances, self._take, f"{state_path}/reservations"))
+        watch = Stage.with_totals(arrivals, balances, self._take, f"{state_path}/reservations")
+        super().__init__(watch, outputs=[releases_path])
 
     def result(self) -> DataFrame:
         """Every timeout with its deadline and the units that it frees."""

@@ -62,13 +62,15 @@ def write_tables(folder: Path, seed: int, size: int = 1500) -> None:
     def with_copies(records: list[Record]) -> list[Record]:
         return records + records[:1] * (len(records) // 3) + dice.sample(records, len(records) // 10)
 
+    stored = {row["record_key"]: row for row in some(_stored_level, size // 30)}
+    discontinued = [row | {"record_key": f"discontinued {key}"} for key, row in stored.items() if row["reserved"]]
     contents = {
         tables.INVENTORY_EVENTS.name: some(_event, size),
         tables.EVENT_MESSAGES.name: some(_message, size // 2),
         tables.WAREHOUSE_FEED.name: with_copies(some(_movement)),
         tables.STORE_FEED.name: with_copies(some(_ticket)),
         tables.ECOMMERCE_FEED.name: some(_notice),
-        tables.STOCK_SNAPSHOT.name: list({row["record_key"]: row for row in some(_stored_level, size // 30)}.values()),
+        tables.STOCK_SNAPSHOT.name: [*stored.values(), *discontinued],
         tables.STOCK_LEVEL_LOG.name: some(_published_level),
         tables.STOCK_LOOKUPS.name: some(_request),
         tables.STOCK_COUNTS.name: with_copies(some(_count)),

@@ -1,6 +1,7 @@
 """Streaming jobs across batches, stops and restarts. Their results on whole logs are compared in test_queries."""
 
 import json
+from dataclasses import replace
 from itertools import count
 
 import pytest
@@ -55,7 +56,7 @@ def test_the_service_takes_each_message_once_across_a_crash(spark, tmp_path):
     service = rig.feed(message(3, "SALE", 2), message(4, "THEFT"), crash=True)
 
     assert rows(drill.account_by_key(service)) == [("A:L", 3, 3, 0, 0, 1, 0)]
-    assert service.publisher.sink.read().count() == 2
+    assert service.stock.sink.read().count() == 2
     assert rows(service.processed_by_type()) == [("RECEIPT", 1), ("SALE", 2)]
 
     written = set(tmp_path.rglob("*.parquet"))
@@ -115,6 +116,32 @@ def test_state_is_restored_only_once(spark, tmp_path, keeper):
     assert rows(service.rejects.read(), "seq", "reject_reason") == [(3, "eventType")]
 
 
+def test_a_service_recovers_from_its_own_output_but_will_not_write_over_it(spark, tmp_path):
+    Rig(spark, tmp_path / "lost", EventStockService, "levels", "rejects").feed(event(1, quantity=5), event(2, "SALE"))
+    published_before = f"{tmp_path}/lost/levels"
+    successor = Rig(spark, tmp_path / "new", EventStockService, "levels", "rejects", restore_from=published_before)
+
+    assert rows(successor.feed(event(3, "SALE")).result(), "on_hand", "version") == [(3, 3)]
+    with pytest.raises(FileExistsError):
+        EventStockService(spark, f"{tmp_path}/new/inbox", published_before, f"{tmp_path}/rejects", f"{tmp_path}/state")
+
+
+def test_losing_the_cached_batch_changes_nothing(spark, tmp_path):
+    def forgetful(stage):
+        def write_without_cache(batch, batch_id):
+            stage.write(batch.unpersist(blocking=True), batch_id)
+
+        return replace(stage, write=write_without_cache)
+
+    rig = Rig(spark, tmp_path, EventStockService, "levels", "rejects")
+    service = rig.feed(event(1, quantity=5))
+    rig.deliver([event(2, "SALE", 7), event(3, quantity=2)])
+    service.stages = tuple(map(forgetful, service.stages))
+    service.run_available()
+
+    assert rows(rig.feed(event(4)).result(), "on_hand", "version") == [(3, 4)]
+
+
 def test_the_intake_remembers_ids_but_not_those_of_rejects(spark, tmp_path):
     rig = Rig(spark, tmp_path, IdempotentIntake, "canonical", "dead", table=tables.EVENT_MESSAGES)
     rig.feed(message(2, event_id="x"), message(1, event_id="x"), message(3, "THEFT", event_id="y"))

@@ -1,17 +1,20 @@
-"""Addresses and record formats of Kafka topics. No broker is involved; the host names are made up."""
+"""Kafka topics as input and output. No broker is involved; host names and messages are made up for the tests."""
 
-from shelfledger.domain import LEVEL_MESSAGE
+from shelfledger.domain import DEAD_LETTER
+from shelfledger.sources import topics
 from shelfledger.sources.stores import BatchLog
-from shelfledger.sources.topics import Topic, from_records, message_sink, to_records
+from shelfledger.sources.topics import from_records, message_sink
+from shelfledger.streaming.service import StockService
+from tests.broker import Connector, TopicFile
 from tests.support import START, rows
 
 
 def test_an_address_names_a_topic_or_a_folder(spark, tmp_path):
     servers = "one.invalid:9092,two.invalid:9092"
-    topic = message_sink(spark, f"kafka://{servers}/levels?kafka.acks=all", LEVEL_MESSAGE)
+    topic = message_sink(spark, f"kafka://{servers}/levels?kafka.acks=all", DEAD_LETTER)
 
-    assert topic == Topic("levels", {"kafka.bootstrap.servers": servers, "kafka.acks": "all"})
-    assert isinstance(message_sink(spark, str(tmp_path), LEVEL_MESSAGE), BatchLog)
+    assert (topic.name, topic.options) == ("levels", {"kafka.bootstrap.servers": servers, "kafka.acks": "all"})
+    assert isinstance(message_sink(spark, str(tmp_path), DEAD_LETTER), BatchLog)
 
 
 def test_records_become_messages_in_the_order_of_their_partition(spark):
@@ -25,7 +28,19 @@ def test_records_become_messages_in_the_order_of_their_partition(spark):
     assert len({row[0] for row in messages}) == 3
 
 
-def test_a_dead_letter_keeps_its_payload_and_carries_the_rest_as_headers(spark):
-    letter = spark.sql("SELECT 'k' AS record_key, 'x' AS payload, 'decode' AS reject_reason")
+def test_the_service_restores_from_reads_and_writes_topics(spark, tmp_path, monkeypatch):
+    spark.dataSource.register(Connector)
+    monkeypatch.setattr(topics, "CONNECTOR", Connector.name())
+    names = "events", "levels", "dead"
+    events, levels, dead = (TopicFile(tmp_path, name) for name in names)
+    source, published, rejected = (f"kafka://x.invalid/{name}?folder={tmp_path}" for name in names)
+    levels.produce("A:L", '{"sku":"A","onHand":10,"version":7}')
+    events.produce("A:L", '{"eventId":"1","eventType":"SALE","sku":"A","locationId":"L","quantityDelta":-4}')
+    events.produce("A:L", "not JSON")
 
-    assert rows(to_records(letter, batch_id=4)) == [("k", "x", [("batch", b"4"), ("reject_reason", b"decode")])]
+    service = StockService(spark, source, published, rejected, f"{tmp_path}/state", restore_from=published)
+    service.run_through([])
+
+    assert rows(service.result(), "record_key", "on_hand", "version") == [("A:L", 6, 8)]
+    [(key, payload, headers)] = dead.messages()
+    assert (key, payload, headers["reject_reason"]) == ("A:L", "not JSON", "decode")
