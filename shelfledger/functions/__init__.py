@@ -1 +1 @@
-"""Scalar building blocks. Each takes and returns Spark SQL expressions as text, so all run in the JVM."""
+"""Scalar building blocks. They compose built-in Spark SQL expressions, mostly as text, so all run in the JVM."""

@@ -1,9 +1,11 @@
 """Shorthands for handing SQL expressions to the DataFrame API."""
 
-from collections.abc import Iterable
+import json
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType
 
 
 def named(**expressions: str) -> list[Column]:
@@ -24,3 +26,14 @@ def struct_of(expressions: Iterable[str]) -> str:
 def sum_where(value: str, condition: str) -> str:
     """The sum of ``value`` over the rows of a group that meet ``condition``; 0 if none does."""
     return f"sum(IF({condition}, {value}, 0))"
+
+
+def rank_among(value: Column, ascending: Sequence, kind: DataType) -> Column:
+    """How many of the ``ascending`` constants of the given ``kind`` are at most ``value``, by binary search."""
+    constants = F.from_json(F.lit(json.dumps(ascending)), ArrayType(kind))
+    strides = F.lit([1 << bit for bit in reversed(range(max(1, len(ascending).bit_length())))])
+    return F.aggregate(
+        strides,
+        F.lit(0),
+        lambda rank, stride: F.when(F.get(constants, rank + stride - 1) <= value, rank + stride).otherwise(rank),
+    )

@@ -4,12 +4,10 @@ from collections.abc import Mapping
 from datetime import date, timedelta
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from shelfledger.functions.times import EPOCH, utc_date
 from shelfledger.models.registry import save_model
@@ -37,12 +35,12 @@ def score_risk(
     # One neutral example of each outcome is the prior, and keeps the fit defined on a log without history.
     prior = spark.range(2, numPartitions=1).selectExpr(*(f"0D AS {name}" for name in features), "id AS label")
     examples = describe.transform(past).selectExpr(*features, f"CAST({outcome} AS BIGINT) AS label").unionByName(prior)
-    regression = LogisticRegression(regParam=0.001, tol=1e-4).fit(assemble.transform(examples))
+    # With this few features, reweighted least squares needs far fewer passes than gradient steps would.
+    regression = GeneralizedLinearRegression(family="binomial", regParam=0.001, tol=1e-4)
 
-    model = PipelineModel([describe, assemble, regression])
-    # Rounding hides the last digits, which depend on the order in which tasks added up the gradients.
-    risk = F.round(vector_to_array("probability")[1], 6)
-    scored = model.transform(held_out).select(*held_out.columns, risk.alias("risk"))
+    model = PipelineModel([describe, assemble, regression.fit(assemble.transform(examples))])
+    # Rounding hides the last digits, which depend on the order in which the tasks' sums were added up.
+    scored = model.transform(held_out).selectExpr(*held_out.columns, "round(prediction, 6) AS risk")
     save_model(spark, model_path, model.save, _quality(scored, outcome))
     return scored
 

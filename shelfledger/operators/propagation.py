@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from shelfledger.functions.columns import derive, named
 from shelfledger.operators.skew import SALT, HotGroups
-from shelfledger.session import checkpointed
+from shelfledger.session import cached, checkpointed
 
 NODE = ["sku", "location_id"]
 
@@ -19,17 +19,18 @@ def lowest_labels(seeds: DataFrame, links: DataFrame, offer: str) -> DataFrame:
     repeatedly. ``offer`` computes what a link passes on from its own columns and its origin's
     ``label``, or null for nothing.
 
-    Each step sends offers only from the nodes that improved in the step before. Steps are
-    checkpointed, so the plan does not grow and a lost executor costs at most one of them.
+    The links are shuffled once, and each step sends offers only from the nodes that improved in the
+    step before. Steps are checkpointed, so the plan does not grow and a lost executor costs at most one.
     """
     busy_origins = HotGroups.of(links, _ORIGIN)
     spread_links = busy_origins.deal_out(links, row_id=", ".join(links.columns))
     labels = checkpointed(derive(seeds.select(*NODE, "label"), improved="true"))
-    while not (frontier := labels.where("improved")).isEmpty():
-        senders = busy_origins.repeat(frontier.withColumnRenamed("location_id", "origin"))
-        offers = spread_links.join(senders, [*_ORIGIN, SALT])
-        offers = offers.selectExpr("sku", "destination AS location_id", f"{offer} AS offered")
-        labels = checkpointed(_take_lowest(labels, offers.where("offered IS NOT NULL")))
+    with cached(spread_links.repartition(*_ORIGIN, SALT)) as placed_links:
+        while not (frontier := labels.where("improved")).isEmpty():
+            senders = busy_origins.repeat(frontier.withColumnRenamed("location_id", "origin"))
+            offers = placed_links.join(senders, [*_ORIGIN, SALT])
+            offers = offers.selectExpr("sku", "destination AS location_id", f"{offer} AS offered")
+            labels = checkpointed(_take_lowest(labels, offers.where("offered IS NOT NULL")))
     return labels.drop("improved")
 
 

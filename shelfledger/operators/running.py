@@ -6,15 +6,13 @@ table with one summary row per slice says what the other slices contribute, and
 Groups of ordinary size stay in one piece, so without hot groups the plan is a plain window.
 """
 
-import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from shelfledger.functions.columns import derive, named, struct_of
+from shelfledger.functions.columns import derive, named, rank_among, struct_of
 from shelfledger.operators import skew
 from shelfledger.session import cached, checkpointed
 
@@ -218,19 +216,8 @@ class OrderedGroups:
         candidates = sorted(places.sample(slices / wanted, seed=1).collect())
         spacing = max(1, len(candidates) // slices)
         cuts = [candidate.asDict(recursive=True) for candidate in candidates[spacing::spacing]]
-        cut_array = F.from_json(F.lit(json.dumps(cuts)), ArrayType(places.schema))
-        return F.when(F.expr(self._hot.membership), _rank(place, cut_array, len(cuts))).otherwise(0)
+        return F.when(F.expr(self._hot.membership), rank_among(place, cuts, places.schema)).otherwise(0)
 
 
 def _helper(name: str, template: str) -> str:
     return f"_{name}_{template}"
-
-
-def _rank(value: Column, ascending: Column, length: int) -> Column:
-    """How many elements of a sorted array are at most ``value``, by binary search."""
-    strides = F.lit([1 << bit for bit in reversed(range(max(1, length.bit_length())))])
-    return F.aggregate(
-        strides,
-        F.lit(0),
-        lambda rank, stride: F.when(F.get(ascending, rank + stride - 1) <= value, rank + stride).otherwise(rank),
-    )

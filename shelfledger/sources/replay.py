@@ -2,44 +2,59 @@
 
 from collections.abc import Iterator, Sequence
 from functools import partial, reduce
+from math import ceil
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
-from shelfledger.functions.columns import derive
+from shelfledger.functions.columns import derive, rank_among
 from shelfledger.session import scratch_path, together
 from shelfledger.sources.folders import Folder
 from shelfledger.sources.tables import Table
 
+MIN_DELIVERIES = 3
+
 _COPIES = "copies"
+# Up to this many deliveries, each task may write a file for every one. Beyond it, rows are gathered first.
+_UNGATHERED_DELIVERIES = 8
 
 
 def range_cuts(rows: DataFrame, position: str, parts: int) -> list[int]:
-    """The upper ends of all but the last of ``parts`` equally wide ranges of the integer ``position``."""
-    low, high = rows.selectExpr(f"min({position})", f"max({position})").first()
-    return [] if low is None else [low + (high - low) * part // parts for part in range(1, parts)]
+    """Values of the integer column ``position`` that divide ``rows`` into ``parts`` ranges of about equal size."""
+    shares = [part / parts for part in range(1, parts)]
+    return [int(quantile) for quantile in rows.approxQuantile(position, shares, relativeError=0.03 / parts)]
 
 
 class Replay:
     """Copies of logs, divided into consecutive ranges of ``position`` that are delivered one by one.
 
-    A delivery consists of many files and appears in one rename. A stream on the ``inbox`` thus gets
-    whole ranges in order and reads each with many tasks. Leaving a ``with`` block removes the copies.
+    A delivery has at most about ``delivery_rows`` rows in any number of files, and appears in one
+    rename. A stream on the ``inbox`` thus gets whole ranges in order and reads each with many tasks.
+    Leaving a ``with`` block removes the copies.
     """
 
     def __init__(
-        self, spark: SparkSession, data_dir: str, tables: Sequence[Table], position: str = "seq", deliveries: int = 3
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        tables: Sequence[Table],
+        position: str = "seq",
+        delivery_rows: int = 500_000_000,
     ) -> None:
         self._folder = Folder(spark, scratch_path(spark, "replay"))
         self._tables = tables
-        self._deliveries = deliveries
         logs = [derive(table.load(spark, data_dir), _position=position) for table in tables]
-        cuts = range_cuts(reduce(DataFrame.union, (log.select("_position") for log in logs)), "_position", deliveries)
-        delivery = " + ".join(["0", *(f"IF(_position > {cut}L, 1, 0)" for cut in cuts)])
+        positions = reduce(DataFrame.union, (log.select("_position") for log in logs))
+        self._deliveries = max(MIN_DELIVERIES, ceil(positions.count() / delivery_rows))
+        delivery = rank_among(F.col("_position"), range_cuts(positions, "_position", self._deliveries), LongType())
 
         def divide(draft: str, table: Table, log: DataFrame) -> None:
-            writer = derive(log, delivery=delivery).drop("_position").write.partitionBy("delivery")
-            writer.parquet(self._folder.child(f"{draft}/waiting/{table.name}"))
+            rows = log.withColumn("delivery", delivery).drop("_position")
+            if self._deliveries > _UNGATHERED_DELIVERIES:
+                rows = rows.hint("rebalance", "delivery")
+            rows.write.partitionBy("delivery").parquet(self._folder.child(f"{draft}/waiting/{table.name}"))
             self._folder.create(f"{draft}/inbox/{table.name}")
 
         with self._folder.publishing(_COPIES) as draft:

@@ -30,8 +30,6 @@ LOCAL_DISK_SETTINGS = {
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
 
-_ANY_PARTITIONS = 2**31 - 1
-
 
 @dataclass(frozen=True)
 class Stage:
@@ -76,9 +74,9 @@ class Stage:
             return writer.start(queryName=self.checkpoint_path, checkpointLocation=self.checkpoint_path)
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
-        # Spark 4.1 fails to cache a batch that carries the sort order of an aggregation. Coalescing
-        # to no fewer partitions than there are moves nothing and drops that order.
-        with cached(batch.coalesce(_ANY_PARTITIONS)) as rows:
+        # Spark 4.1 fails to cache a batch that carries the sort order of an aggregation. Passing
+        # each row through a generator drops that order and leaves the partitions where they are.
+        with cached(batch.selectExpr("inline(array(struct(*)))")) as rows:
             # State advances only as far as the batch is computed, and ``write`` may skip a repeated one.
             rows.write.format("noop").mode("append").save()
             self.write(rows, batch_id)

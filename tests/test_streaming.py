@@ -3,6 +3,7 @@
 import json
 from dataclasses import replace
 from itertools import count
+from pathlib import Path
 
 import pytest
 
@@ -249,10 +250,12 @@ def test_the_progress_report_shows_lag_state_and_alerts(spark, tmp_path):
 
 
 def test_a_replay_delivers_every_row_once_in_consecutive_ranges(spark, awkward_dir):
-    replay = Replay(spark, awkward_dir, [tables.INVENTORY_EVENTS], deliveries=4)
     everything = rows(tables.INVENTORY_EVENTS.load(spark, awkward_dir), "seq")
+    with Replay(spark, awkward_dir, [tables.INVENTORY_EVENTS], delivery_rows=len(everything) // 10) as replay:
+        inbox = replay.inbox(tables.INVENTORY_EVENTS)
+        so_far = [rows(spark.read.parquet(inbox), "seq") for _ in replay.deliveries()]
 
-    so_far = [rows(spark.read.parquet(replay.inbox(tables.INVENTORY_EVENTS)), "seq") for _ in replay.deliveries()]
+    assert not Path(inbox).exists()
     assert all(delivered == everything[: len(delivered)] for delivered in so_far)
-    assert len({len(delivered) for delivered in so_far}) == 4
+    assert len({len(delivered) for delivered in so_far}) == 10
     assert so_far[-1] == everything
