@@ -81,6 +81,8 @@ STREAM_JOBS: dict[str, Callable[..., StreamJob]] = {
     "transfer-matching": TransferMatching,
 }
 
+_OPTION_STYLES = {bool: {"action": argparse.BooleanOptionalAction}, date: {"type": date.fromisoformat}}
+
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command, in a new session unless one is given."""
@@ -134,7 +136,7 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     required = parameter.default is parameter.empty
     command.add_argument(
         f"--{parameter.name.replace('_', '-')}",
-        type=date.fromisoformat if kind is date else kind,
+        **_OPTION_STYLES.get(kind, {"type": kind}),
         required=required,
         default=None if required else parameter.default,
         help=None if required else "default: %(default)s",

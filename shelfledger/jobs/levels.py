@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfledger.domain import REJECTED_EVENT
-from shelfledger.operators import history
+from shelfledger.operators import fold, history
 from shelfledger.operators.codec import encode_levels
 from shelfledger.operators.event_log import EventLog
 from shelfledger.session import together
@@ -11,12 +11,18 @@ from shelfledger.sources.stores import DailyTable, SnapshotTable
 from shelfledger.sources.tables import INVENTORY_EVENTS
 
 
-def rebuild_levels(spark: SparkSession, events_path: str, levels_path: str, rejects_path: str) -> DataFrame:
-    """Replace the level table with the stock that the whole log gives, and store the rejected events."""
+def rebuild_levels(
+    spark: SparkSession, events_path: str, levels_path: str, rejects_path: str, wide_sums: bool = False
+) -> DataFrame:
+    """Replace the level table with the stock that the whole log gives, and store the rejected events.
+
+    Use ``wide_sums`` if the job fails because the sum of one key's quantities overflows.
+    """
     log = EventLog(INVENTORY_EVENTS.read(spark, events_path))
+    compute = fold.stock_levels_with_wide_sums if wide_sums else fold.stock_levels
     levels, _ = together(
         spark,
-        lambda: SnapshotTable(spark, levels_path).replace(log.levels()),
+        lambda: SnapshotTable(spark, levels_path).replace(compute(log.events, log.groups)),
         lambda: store_rejects(spark, events_path, rejects_path),
     )
     return levels

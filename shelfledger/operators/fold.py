@@ -59,6 +59,15 @@ def stock_levels(events: DataFrame, groups: OrderedGroups | None = None, **talli
     return with_derived_figures(levels).selectExpr(*LEVEL, *tallies)
 
 
+def stock_levels_with_wide_sums(events: DataFrame, groups: OrderedGroups | None = None) -> DataFrame:
+    """The same levels by slower decimal arithmetic, for quantities so extreme that their sum exceeds 64 bits.
+
+    Huge sales from an empty shelf do that although the level stays 0. The levels themselves must still fit.
+    """
+    levels = stock_levels(derive(events, quantity_delta="CAST(quantity_delta AS DECIMAL(19, 0))"), groups)
+    return levels.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in LEVEL.items()))
+
+
 def advance_levels(opening: DataFrame, runs: DataFrame) -> DataFrame:
     """The new level of each key in ``runs``, a result of ``summarise``, from its ``opening`` level if it has one."""
     stored = opening.selectExpr("record_key", f"{struct_of(LEVEL_BODY)} AS stored")

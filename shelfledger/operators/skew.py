@@ -89,9 +89,9 @@ def configured_slice_rows(rows: DataFrame) -> int:
 
 
 def fits_one_task(rows: DataFrame, slice_rows: int) -> bool:
-    """Whether all the files and caches behind ``rows`` are no larger than a slice, so that no group can be.
+    """Whether all the files and caches behind ``rows`` together take up no more space than about one slice.
 
-    Most micro-batches are, which saves them the job that looks for hot groups.
+    Then no group is worth cutting, which saves a small micro-batch the job that looks for hot ones.
     """
     sources = rows._jdf.queryExecution().withCachedData().collectLeaves()
     stored_bytes = sum(int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))

@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import ArithmeticException
 
-from shelfledger.domain import COUNTERS, EVENT_TYPES
+from shelfledger.domain import COUNTERS, EVENT_TYPES, LEVEL
 from shelfledger.operators import fold
 from shelfledger.operators.dedup import first_copies
 from shelfledger.operators.running import OrderedGroups
@@ -92,9 +92,18 @@ def test_a_repeated_id_counts_again_unless_deduplicated(spark):
     assert rows(fold.stock_levels(first_copies(events, fold.INPUT_COLUMNS)), "on_hand", "version") == [(5, 1)]
 
 
-def test_overflow_fails_the_job(spark):
+@pytest.mark.parametrize("compute", [fold.stock_levels, fold.stock_levels_with_wide_sums])
+def test_overflow_fails_the_job(spark, compute):
     with pytest.raises(ArithmeticException):
-        fold.stock_levels(frame(spark, [event(1, quantity=2**62), event(2, quantity=2**62)])).collect()
+        compute(frame(spark, [event(1, quantity=2**62), event(2, quantity=2**62)])).collect()
+
+
+def test_wide_sums_get_past_sales_that_no_counter_could_hold(spark):
+    events = frame(spark, [*(event(seq, "SALE", -(2**63)) for seq in range(4)), event(4, quantity=2**63 - 1)])
+    levels = fold.stock_levels_with_wide_sums(events, OrderedGroups(events, slice_rows=2))
+
+    assert dict(levels.dtypes) == LEVEL
+    assert rows(levels, "on_hand", "version") == [(2**63 - 1, 5)]
 
 
 @settings(max_examples=6, deadline=None, derandomize=True, database=None)
