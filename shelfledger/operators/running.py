@@ -18,6 +18,9 @@ from shelfledger.session import cached, checkpointed
 
 SLICE = "_slice"
 
+# Slices reach their tasks by hash. Cutting them this much finer than necessary evens out the collisions.
+_FINENESS = 4
+
 
 @dataclass(frozen=True)
 class Measure:
@@ -210,7 +213,7 @@ class OrderedGroups:
         The cuts are evenly spaced over all hot rows, group after group, so each group gets its due number.
         """
         place = F.expr(f"struct({skew.group_hash(self.keys)} AS owner, {self._position} AS position)")
-        wanted = sum(self._hot.slices_by_hash.values())
+        wanted = _FINENESS * sum(self._hot.slices_by_hash.values())
         slices = min(wanted, skew.MAX_SLICES)
         places = sample.where(self._hot.membership).selectExpr(f"{skew.group_hash(self.keys)} AS owner", "position")
         candidates = sorted(places.sample(slices / wanted, seed=1).collect())

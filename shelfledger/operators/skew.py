@@ -17,7 +17,7 @@ from shelfledger.functions.columns import derive
 SALT = "_salt"
 
 SLICE_ROWS_SETTING = "spark.shelfledger.sliceRows"
-"""Session setting: a group with more rows than this is hot, and is divided into slices of about this size."""
+"""Session setting: a group with more rows than this is hot, and is divided into slices of at most about this size."""
 
 DEFAULT_SLICE_ROWS = 100_000
 

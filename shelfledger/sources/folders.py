@@ -72,8 +72,12 @@ class Folder:
     def publishing(self, name: str) -> Iterator[str]:
         """Yield the name of a hidden subfolder to fill, which becomes ``name`` if the block succeeds."""
         draft = f"_draft-{uuid.uuid4().hex}"
-        yield draft
-        self.move(draft, name)
+        try:
+            yield draft
+            self.move(draft, name)
+        except Exception:
+            self._files.delete(self._entry(draft), True)
+            raise
         self._published.add(name)
 
     def discard_own(self, name: str) -> None:

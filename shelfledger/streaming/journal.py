@@ -31,10 +31,16 @@ class Journal:
         self._log = BatchLog(spark, path, schema)
 
     def record(self, batch_id: int, rows: DataFrame, arrivals: DataFrame) -> Tick | None:
-        """Store ``rows`` and move the clock by the ``arrival`` column of ``arrivals``. None if that is empty."""
-        earliest, latest = arrivals.selectExpr("min(arrival)", "max(arrival)").first()
+        """Store ``rows``, and move the clock by all of the batch's ``arrivals``. None if there are none.
+
+        Both have an ``arrival`` column.
+        """
+        bounds = [rows.selectExpr("min(arrival)").scalar(), arrivals.selectExpr("max(arrival)").scalar()]
+        earliest, latest = rows.sparkSession.range(1, numPartitions=1).select(*bounds).first()
         if latest is None:
             return None
+        if earliest is None:
+            earliest = latest
         earlier = [number for number in self._log.ids() if number < batch_id]
         before = self._clock(earlier[-1]) if earlier else earliest
         tick = Tick(before, now=max(before, latest), horizon=min(before, earliest))

@@ -40,6 +40,7 @@ def test_readers_see_the_old_table_or_the_new_one(spark, tmp_path, pairs):
     with pytest.raises((PySparkException, Py4JJavaError)):
         table.replace(spark.range(4).selectExpr("'b' AS key", "int(IF(id = 3, raise_error('lost'), id)) AS value"))
     assert rows(table.read()) == [("a", 1)]
+    assert [path.name for path in tmp_path.iterdir()] == ["batch=0"]
 
     table.replace(pairs(c=3))
     assert rows(table.read()) == [("c", 3)]
