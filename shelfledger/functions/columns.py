@@ -5,7 +5,7 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType
+from pyspark.sql.types import ArrayType
 
 
 def named(**expressions: str) -> list[Column]:
@@ -28,12 +28,16 @@ def sum_where(value: str, condition: str) -> str:
     return f"sum(IF({condition}, {value}, 0))"
 
 
-def rank_among(value: Column, ascending: Sequence, kind: DataType) -> Column:
-    """How many of the ``ascending`` constants of the given ``kind`` are at most ``value``, by binary search."""
-    constants = F.from_json(F.lit(json.dumps(ascending)), ArrayType(kind))
-    strides = F.lit([1 << bit for bit in reversed(range(max(1, len(ascending).bit_length())))])
-    return F.aggregate(
-        strides,
-        F.lit(0),
-        lambda rank, stride: F.when(F.get(constants, rank + stride - 1) <= value, rank + stride).otherwise(rank),
-    )
+def with_rank_among(rows: DataFrame, name: str, value: str, ascending: Sequence) -> DataFrame:
+    """Add the column ``name``: how many of the ``ascending`` constants are at most ``value``; 0 if that is null.
+
+    This is a binary search with one projection per level, which unlike a lambda becomes generated code.
+    """
+    searched = derive(rows, _sought=value, _rank="0")
+    kind = ArrayType(searched.schema["_sought"].dataType)
+    for level in reversed(range(len(ascending).bit_length())):
+        pivots = F.from_json(F.lit(json.dumps(ascending[2**level - 1 :: 2 ** (level + 1)])), kind)
+        goes_right = F.get(pivots, F.col("_rank")) <= F.col("_sought")
+        searched = searched.withColumn("_rank", 2 * F.col("_rank") + F.when(goes_right, 1).otherwise(0))
+    # The generator keeps the optimizer from substituting the levels into each other, which takes exponential time.
+    return searched.selectExpr(*rows.columns, f"explode(array(_rank)) AS {name}")

@@ -54,14 +54,11 @@ def remaining_layers(ledger: DataFrame, groups: OrderedGroups, now: Column) -> D
     All that ever left a key came off the front of all that ever arrived, so a layer keeps the part
     by which the running total of arrivals exceeds the key's total of departures.
     """
-    changes = ledger.where("on_hand != on_hand_before").select(
-        "seq",
-        "record_key",
-        *named(
-            added_ts="posted_ts",
-            added_units="greatest(on_hand - on_hand_before, 0)",
-            taken_units="greatest(on_hand_before - on_hand, 0)",
-        ),
+    changes = derive(
+        ledger.where("on_hand != on_hand_before"),
+        added_ts="posted_ts",
+        added_units="greatest(on_hand - on_hand_before, 0)",
+        taken_units="greatest(on_hand_before - on_hand, 0)",
     )
     stacked = groups.running(changes, arrived=running.total("added_units"), gone=running.group_total("taken_units"))
     layers = stacked.where("added_units > 0 AND arrived > gone").withColumn("now", now)

@@ -44,3 +44,7 @@ class EventLog:
     def ledger(self) -> DataFrame:
         """Every valid event with its effect on its key."""
         return fold.ledger(self.events, self.groups)
+
+    def sliced_ledger(self) -> DataFrame:
+        """The ledger, still divided by ``groups`` so that more running values can follow without a shuffle."""
+        return fold.ledger(self.groups.sliced(self.events), self.groups)

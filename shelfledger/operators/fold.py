@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from shelfledger.domain import COUNTERS, EFFECTS, LEVEL, LEVEL_BODY
 from shelfledger.functions.columns import derive, named, struct_of
 from shelfledger.operators import running
-from shelfledger.operators.running import SLICE, OrderedGroups
+from shelfledger.operators.running import OrderedGroups
 
 INPUT_COLUMNS = ("seq", "record_key", "event_type", "sku", "location_id", "quantity_delta", "event_ts")
 
@@ -49,7 +49,7 @@ def summarise(events: DataFrame, groups: OrderedGroups | None = None, **tallies:
         **tallies,
     )
     pieces = chain(single_steps, groups.partition, groups.order, list(tallies))
-    return chain(pieces, groups.keys, [SLICE], list(tallies)) if groups.is_sliced else pieces
+    return chain(pieces, groups.keys, [groups.slice_column], list(tallies)) if groups.is_sliced else pieces
 
 
 def stock_levels(events: DataFrame, groups: OrderedGroups | None = None, **tallies: str) -> DataFrame:

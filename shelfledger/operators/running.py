@@ -8,19 +8,19 @@ Groups of ordinary size stay in one piece, so without hot groups the plan is a p
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import count
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from shelfledger.functions.columns import derive, named, rank_among, struct_of
+from shelfledger.functions.columns import derive, named, struct_of, with_rank_among
 from shelfledger.operators import skew
 from shelfledger.session import cached, checkpointed
 
-SLICE = "_slice"
-
 # Slices reach their tasks by hash. Cutting them this much finer than necessary evens out the collisions.
 _FINENESS = 4
 
+_serial_numbers = count()
+
 
 @dataclass(frozen=True)
 class Measure:
@@ -154,14 +154,17 @@ class OrderedGroups:
         slice_rows = slice_rows or skew.configured_slice_rows(rows)
         self.keys = tuple(keys)
         self.order = tuple(order)
-        self._position = struct_of(f"{part} AS part{index}" for index, part in enumerate(order))
+        # With a name of its own, the column cannot be mistaken for the slices of another grouping.
+        self.slice_column = f"_slice_{next(_serial_numbers)}"
+        self._position = order[0] if len(order) == 1 else struct_of(order)
+        self._place = struct_of(f"{part} AS part{index}" for index, part in enumerate([skew.group_hash(keys), *order]))
         self._hot = skew.HotGroups(self.keys, {})
         if not skew.fits_one_task(rows, slice_rows):
-            positions = rows.selectExpr(*keys, f"{self._position} AS position")
-            with cached(skew.size_sample(positions, slice_rows)) as sample:
+            places = rows.selectExpr(*keys, f"{self._place} AS place")
+            with cached(skew.size_sample(places, slice_rows)) as sample:
                 self._hot = skew.HotGroups.in_sample(sample, keys, slice_rows)
                 if self._hot:
-                    self._slice_number = self._place_cuts(sample)
+                    self._cuts = self._place_cuts(sample)
 
     @property
     def is_sliced(self) -> bool:
@@ -171,11 +174,16 @@ class OrderedGroups:
     @property
     def partition(self) -> tuple[str, ...]:
         """The columns of ``sliced`` rows that identify a piece small enough for one task."""
-        return (*self.keys, SLICE) if self.is_sliced else self.keys
+        return (*self.keys, self.slice_column) if self.is_sliced else self.keys
 
     def sliced(self, rows: DataFrame) -> DataFrame:
-        """``rows`` with all the columns of ``partition``. Slice numbers rise with the order."""
-        return rows.withColumn(SLICE, self._slice_number) if self.is_sliced else rows
+        """``rows`` with all the columns of ``partition``. In a hot group, slice numbers rise with the order.
+
+        Rows that are sliced already stay so through ``running``, and further steps then need no new shuffle.
+        """
+        if not self.is_sliced or self.slice_column in rows.columns:
+            return rows
+        return with_rank_among(rows, self.slice_column, f"IF({self._hot.membership}, {self._place}, NULL)", self._cuts)
 
     def running(self, rows: DataFrame, /, **measures: Measure) -> DataFrame:
         """``rows`` with one new column per measure."""
@@ -202,24 +210,20 @@ class OrderedGroups:
             return result(local, "local")
 
         summaries = prefixed.where(self._hot.membership).groupBy(*self.partition).agg(*named(**step("summary", {})))
-        carries = summaries.select(*self.partition, *named(**step("carry", windows(self.keys, [SLICE]))))
+        across = windows(self.keys, [self.slice_column])
+        carries = summaries.select(*self.partition, *named(**step("carry", across)))
         # Fixing the small carry table keeps a chain of running steps from doubling the plan with each link.
         joined = local.join(checkpointed(carries), list(self.partition), "left")
         return result(derive(joined, **step("combine", {})), "combine")
 
-    def _place_cuts(self, sample: DataFrame) -> Column:
-        """A row's slice number: 0 in ordinary groups, else its rank among the cuts.
-
-        The cuts are evenly spaced over all hot rows, group after group, so each group gets its due number.
-        """
-        place = F.expr(f"struct({skew.group_hash(self.keys)} AS owner, {self._position} AS position)")
+    def _place_cuts(self, sample: DataFrame) -> list[dict]:
+        """Places at even distances among all hot rows, group after group, so that each group gets its due number."""
         wanted = _FINENESS * sum(self._hot.slices_by_hash.values())
         slices = min(wanted, skew.MAX_SLICES)
-        places = sample.where(self._hot.membership).selectExpr(f"{skew.group_hash(self.keys)} AS owner", "position")
+        places = sample.where(self._hot.membership).select("place.*")
         candidates = sorted(places.sample(slices / wanted, seed=1).collect())
         spacing = max(1, len(candidates) // slices)
-        cuts = [candidate.asDict(recursive=True) for candidate in candidates[spacing::spacing]]
-        return F.when(F.expr(self._hot.membership), rank_among(place, cuts, places.schema)).otherwise(0)
+        return [candidate.asDict() for candidate in candidates[spacing::spacing]]
 
 
 def _helper(name: str, template: str) -> str:

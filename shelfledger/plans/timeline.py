@@ -43,13 +43,13 @@ def daily_closing_stock(spark: SparkSession, data_dir: str) -> DataFrame:
 def stock_level_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row for each stretch of time in which a key's counters stayed the same."""
     log = event_log(spark, data_dir)
-    return history.validity_intervals(log.ledger(), log.groups)
+    return history.validity_intervals(log.sliced_ledger(), log.groups)
 
 
 def stockout_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """When and for how long each key was out of stock, and how much demand went unmet."""
     log = event_log(spark, data_dir)
-    return history.stockouts(log.ledger(), log.groups, log.now)
+    return history.stockouts(log.sliced_ledger(), log.groups, log.now)
 
 
 def stock_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +61,7 @@ def stock_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
 def stock_age(spark: SparkSession, data_dir: str) -> DataFrame:
     """The arrivals that make up the stock on hand if the oldest units leave first."""
     log = event_log(spark, data_dir)
-    return efficiency.remaining_layers(log.ledger(), log.groups, log.now)
+    return efficiency.remaining_layers(log.sliced_ledger(), log.groups, log.now)
 
 
 def stock_as_of(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,10 +6,8 @@ from math import ceil
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
 
-from shelfledger.functions.columns import derive, rank_among
+from shelfledger.functions.columns import derive, with_rank_among
 from shelfledger.session import scratch_path, together
 from shelfledger.sources.folders import Folder
 from shelfledger.sources.tables import Table
@@ -48,10 +46,10 @@ class Replay:
         logs = [derive(table.load(spark, data_dir), _position=position) for table in tables]
         positions = reduce(DataFrame.union, (log.select("_position") for log in logs))
         self._deliveries = max(MIN_DELIVERIES, ceil(positions.count() / delivery_rows))
-        delivery = rank_among(F.col("_position"), range_cuts(positions, "_position", self._deliveries), LongType())
+        cuts = range_cuts(positions, "_position", self._deliveries)
 
         def divide(draft: str, table: Table, log: DataFrame) -> None:
-            rows = log.withColumn("delivery", delivery).drop("_position")
+            rows = with_rank_among(log, "delivery", "_position", cuts).drop("_position")
             if self._deliveries > _UNGATHERED_DELIVERIES:
                 rows = rows.hint("rebalance", "delivery")
             rows.write.partitionBy("delivery").parquet(self._folder.child(f"{draft}/waiting/{table.name}"))

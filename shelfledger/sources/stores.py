@@ -130,7 +130,6 @@ class KeyedTable:
     def __init__(
         self, spark: SparkSession, path: str, schema: Schema, keys: Sequence[str], compact_every: int = 16
     ) -> None:
-        self.path = path
         self.schema = schema
         self._keys = list(keys)
         self._compact_every = compact_every

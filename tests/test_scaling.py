@@ -1,10 +1,12 @@
 """That busy groups are spread over tasks, and that plans read and shuffle no more than they must."""
 
 import re
+from bisect import bisect_right
 
 import pytest
 from pyspark.sql import functions as F
 
+from shelfledger.functions.columns import with_rank_among
 from shelfledger.operators import running
 from shelfledger.operators.running import OrderedGroups
 from shelfledger.operators.skew import HotGroups, look_up
@@ -25,6 +27,15 @@ def shuffles(plan):
     return len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE))
 
 
+@pytest.mark.parametrize("cut_count", [0, 1, 6, 20_000])
+def test_ranks_among_any_number_of_cuts_can_be_joined_on(spark, cut_count):
+    cuts = [number - number % 3 for number in range(cut_count)]
+    values = spark.range(-2, cut_count + 2)
+    ranked = with_rank_among(values, "rank", "id", cuts).join(values.selectExpr("id AS rank"), "rank")
+
+    assert rows(ranked, "id", "rank") == [(value, bisect_right(cuts, value)) for value in range(-2, cut_count + 2)]
+
+
 def test_no_slice_of_a_busy_key_is_much_larger_than_asked(spark):
     key = "CASE WHEN id % 3 = 0 THEN 'steady' WHEN id < 30000 THEN 'burst' ELSE string(id % 1000) END"
     log = spark.range(300_000).selectExpr(f"{key} AS record_key", "id * id AS seq")
@@ -54,7 +65,10 @@ def test_sliced_running_values_equal_plain_windows(spark):
     sliced, whole = OrderedGroups(log, slice_rows=6), OrderedGroups(log)
 
     assert sliced.is_sliced and not whole.is_sliced
-    assert rows(sliced.running(log, **measures)) == rows(whole.running(log, **measures))
+    sliced_otherwise = OrderedGroups(log, order=["-seq"], slice_rows=6).sliced(log)
+    expected = rows(whole.running(log, **measures))
+    assert rows(sliced.running(log, **measures)) == expected
+    assert rows(sliced.running(sliced_otherwise, **measures), *log.columns, *measures) == expected
 
 
 def test_salting_spreads_only_the_busy_key_and_loses_no_row(spark, tiny_slices):
@@ -82,6 +96,13 @@ def test_history_takes_one_shuffle(spark, data_root, plan_of):
     assert shuffles(plan_of(timeline.weekly_roll_forward(spark, f"{data_root}/sf0.001"))) == 1
 
 
+def test_chained_running_steps_over_slices_shuffle_the_log_once(spark, tiny_slices, data_root, plan_of):
+    plan = plan_of(timeline.stock_level_intervals(spark, f"{data_root}/sf0.001"))
+
+    shuffled_columns = re.findall(r"^\(\d+\) Exchange\nInput (.*)", plan, re.MULTILINE)
+    assert sum("seq#" in columns for columns in shuffled_columns) == 1
+
+
 def test_a_filter_on_decoded_columns_does_not_parse_again(spark, data_root, plan_of):
     plan = plan_of(events.decoded_events(spark, f"{data_root}/sf0.001").where("sku = 'A' AND quantity_delta > 0"))
 
