@@ -54,8 +54,7 @@ BATCH_JOBS: dict[str, Callable[..., DataFrame | None]] = {
     "book-counts": corrections.book_counts,
     "compact-level-log": upkeep.compact_level_log,
     "merge-published-levels": upkeep.merge_published_levels,
-    "store-logs": upkeep.store_logs,
-    "sweep-logs": upkeep.sweep_logs,
+    "enforce-retention": upkeep.enforce_retention,
     "sketch-activity": activity.sketch_activity,
     "estimate-activity": activity.estimate_activity,
     "report-progress": progress.report,

@@ -30,10 +30,6 @@ class RetainedLog:
     table: tables.Table
     part: Callable[[DataFrame], DataFrame] = lambda rows: rows
 
-    def stored(self, spark: SparkSession, logs_path: str) -> DailyTable:
-        """The log's table below ``logs_path``."""
-        return DailyTable(spark, f"{logs_path}/{self.name}", "log_day")
-
 
 # How long each log is kept.
 CANONICAL_LOG = RetainedLog("canonical", 30, "ingest_ts", tables.INVENTORY_EVENTS)
@@ -63,33 +59,31 @@ def merge_published_levels(spark: SparkSession, level_log_path: str, levels_path
     return table.replace(level_log.upsert_by_version(stored, published))
 
 
-def store_logs(spark: SparkSession, data_dir: str, logs_path: str) -> None:
-    """Copy the canonical log, its dead letters and the raw feeds of a data folder to tables divided by day."""
-
-    def store(log: RetainedLog) -> None:
-        rows = log.part(log.table.load(spark, data_dir))
-        log.stored(spark, logs_path).replace_days(derive(rows, log_day=utc_date(log.time_column)))
-
-    together(spark, *(partial(store, log) for log in RETAINED_LOGS))
-
-
-def sweep_logs(spark: SparkSession, logs_path: str) -> DataFrame:
+def enforce_retention(spark: SparkSession, logs_path: str, data_dir: str | None = None) -> DataFrame:
     """Remove the expired rows from the stored logs, and return how many are left per log and day.
 
-    The latest canonical arrival counts as now. Whole days expire without being read, and only the
-    day in which a log's limit falls is written again.
+    With ``data_dir``, its canonical log, dead letters and raw feeds are first copied in, divided by
+    day. The latest canonical arrival counts as now. Whole days expire without being read, and only
+    the day in which a log's limit falls is written again. Expired files of this run are deleted;
+    those of earlier runs leave the table and are logged, for their owner to delete.
     """
-    canonical = CANONICAL_LOG.stored(spark, logs_path)
-    (now,) = canonical.read(canonical.days()[-1:]).selectExpr("unix_micros(max(ingest_ts))").first()
+    stored = {log.name: DailyTable(spark, f"{logs_path}/{log.name}", "log_day") for log in RETAINED_LOGS}
+
+    def copy(log: RetainedLog) -> None:
+        rows = log.part(log.table.load(spark, data_dir))
+        stored[log.name].replace_days(derive(rows, log_day=utc_date(log.time_column)))
 
-    def sweep(log: RetainedLog) -> DataFrame:
-        table = log.stored(spark, logs_path)
+    def sweep(log: RetainedLog, now: int | None) -> DataFrame:
         if now is not None:
-            _expire(table, log.time_column, now - log.days * DAY)
-        days = derive(table.read(), log_name=repr(log.name)).groupBy("log_name", "log_day")
+            _expire(stored[log.name], log.time_column, now - log.days * DAY)
+        days = derive(stored[log.name].read(), log_name=repr(log.name)).groupBy("log_name", "log_day")
         return days.agg(*named(kept_rows="count(*)", oldest_ts=f"min({log.time_column})"))
 
-    return reduce(DataFrame.unionByName, together(spark, *(partial(sweep, log) for log in RETAINED_LOGS)))
+    if data_dir is not None:
+        together(spark, *(partial(copy, log) for log in RETAINED_LOGS))
+    canonical = stored[CANONICAL_LOG.name]
+    (latest,) = canonical.read(canonical.days()[-1:]).selectExpr("unix_micros(max(ingest_ts))").first()
+    return reduce(DataFrame.unionByName, together(spark, *(partial(sweep, log, latest) for log in RETAINED_LOGS)))
 
 
 def _expire(table: DailyTable, time_column: str, limit_micros: int) -> None:

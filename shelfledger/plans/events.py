@@ -95,6 +95,4 @@ def retained_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retention_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store copies of the five logs, remove what has expired, and count what is left per log and day."""
-    logs_path = scratch_path(spark, "logs")
-    upkeep.store_logs(spark, data_dir, logs_path)
-    return upkeep.sweep_logs(spark, logs_path)
+    return upkeep.enforce_retention(spark, scratch_path(spark, "logs"), data_dir)

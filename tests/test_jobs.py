@@ -77,9 +77,11 @@ def test_sweeping_keeps_the_row_on_the_limit_and_can_be_repeated(spark, tmp_path
     write(tables.INVENTORY_EVENTS.path(tmp_path), [event(seq, ingest_ts=time) for seq, time in enumerate(arrivals)])
     for feed in tables.FEEDS:
         write(feed.path(tmp_path), [], feed)
-    upkeep.store_logs(spark, tmp_path, tmp_path / "logs")
+    kept = rows(upkeep.enforce_retention(spark, tmp_path / "logs", data_dir=tmp_path))
+    files_on_disk = spark.read.option("recursiveFileLookup", "true").parquet(f"{tmp_path}/logs/canonical")
 
-    assert rows(upkeep.sweep_logs(spark, tmp_path / "logs")) == rows(upkeep.sweep_logs(spark, tmp_path / "logs"))
+    assert rows(files_on_disk, "seq") == [(2,), (3,)]
+    assert rows(upkeep.enforce_retention(spark, tmp_path / "logs")) == kept
     assert rows(DailyTable(spark, tmp_path / "logs" / "canonical", "log_day").read(), "seq") == [(2,), (3,)]
     assert tables.INVENTORY_EVENTS.load(spark, tmp_path).count() == len(arrivals)
 
