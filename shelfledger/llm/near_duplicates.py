@@ -3,13 +3,14 @@
 1. One pass sketches every text. Documents with equal sets are represented by the first of them from here on.
 2. Documents that agree in a whole band of their sketches share a bucket. Each is verified against the bucket's first
    only, which joins a group of near copies with a number of comparisons linear in its size.
-3. A bucket is settled once its members lie in one component. In crowded buckets that are not, as a passage that many
-   documents quote makes them, an exact bound drops the members that share too few shingles to have a link.
+3. A bucket is settled once its members lie in one component. A much-quoted passage or a heavily edited template
+   makes crowded buckets that are not. Their members move to buckets of their rarest shingles, by an exact filter
+   under which those that share too little no longer meet.
 4. In what is left, members outside the bucket's largest component take turns as pivots, a few at first, and are
    verified against the members of other components until every bucket is settled.
 
-No bucket is capped or gathered in one task, and the components are those that verifying all pairs of every bucket
-would give. A link is lost only if its documents share no band: ``NearDuplicateSettings.miss_chance``.
+No bucket is capped or gathered in one task. A link can be lost only if its documents share no band, which has the
+chance ``NearDuplicateSettings.miss_chance`` at most.
 """
 
 from dataclasses import dataclass
@@ -129,7 +130,10 @@ def _verified(pairs: DataFrame, sets: DataFrame, settings: NearDuplicateSettings
 
     The pivot's set is joined last. A pivot with many partners then shows as a large partition, which Spark splits.
     """
-    partners = sets.join(Stored.of(pairs.distinct(), "candidates").for_lookup, "node")
+    candidates = Stored.of(pairs.distinct(), "candidates")
+    if not candidates.count:
+        return candidates.rows
+    partners = sets.join(candidates.for_lookup, "node")
     both = partners.join(sets.toDF("pivot", "pivot_shingles"), "pivot")
     common = "size(array_intersect(shingles, pivot_shingles))"
     links = both.where(settings.suffices(common, "size(shingles)", "size(pivot_shingles)"))
@@ -139,8 +143,9 @@ def _verified(pairs: DataFrame, sets: DataFrame, settings: NearDuplicateSettings
 def _settle(members: DataFrame, sets: DataFrame, components: Components, settings: NearDuplicateSettings) -> None:
     """Find every link that still lies between two components of one bucket."""
     waiting = _unsettled(members, components)
-    if not waiting.rows.where(f"crowd > {_PIVOTS}").isEmpty():
-        waiting = _unsettled(_without_hopeless(waiting.rows, sets, settings), components)
+    crowded, small = waiting.rows.where(f"crowd > {_PIVOTS}"), waiting.rows.where(f"crowd <= {_PIVOTS}")
+    if not crowded.isEmpty():
+        waiting = _unsettled(_by_rarest_shingles(crowded, sets, settings).union(small.select(*_MEMBER)), components)
     pivots_wanted = _PIVOTS
     while waiting.count:
         its_turn = f"label <> largest AND pmod(xxhash64(node), ceil(strays / {pivots_wanted})) = 0"
@@ -166,21 +171,21 @@ def _unsettled(members: DataFrame, components: Components) -> Stored:
     return Stored.of(labelled.join(mixed.for_lookup, "bucket"), "members")
 
 
-def _without_hopeless(members: DataFrame, sets: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
-    """Drop from crowded buckets the members that cannot be linked with another component there.
+def _by_rarest_shingles(members: DataFrame, sets: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
+    """Move ``members`` to buckets of single shingles, in which any two of them that are linked meet again.
 
-    Only a shingle that also occurs in another component is ``sharable``. Counting them takes time linear in the
-    members' texts, and bounds a member's intersection with any partner.
+    Only shingles that occur in several components count, and they are ordered from the rarest. Two sets meet at the
+    first that they share, and can share no more than those from there on: each one's ``sharable``. So a member needs
+    only the buckets in which that is still enough (the prefix and position filters of Xiao et al., 2008).
     """
-    crowded = members.where(f"crowd > {_PIVOTS}")
-    nodes = Stored.of(crowded.select("node", "label").distinct(), "crowded")
-    uses = sets.join(nodes.for_lookup, "node").selectExpr("node", "label", "explode(shingles) AS shingle")
-    spread = uses.groupBy("shingle").agg(F.expr("min(label) < max(label) AS crosses"))
-    crossing = Stored.of(spread.where("crosses").select("shingle"), "crossing-shingles")
-    counts = uses.join(crossing.for_lookup, "shingle", "semi").groupBy("node").agg(F.count("*").alias("shared"))
-    bounded = derive(crowded.join(counts, "node"), sharable="least(size, shared)")
-    hopeful = bounded.where(settings.suffices("sharable", "size", "greatest(least_size, sharable)"))
-    return hopeful.select(*_MEMBER).union(members.where(f"crowd <= {_PIVOTS}").select(*_MEMBER))
+    nodes = Stored.of(members.groupBy("node", "label").agg(*named(least_size="min(least_size)")), "crowded")
+    own = sets.join(nodes.for_lookup, "node")
+    uses = own.selectExpr(*nodes.rows.columns, "BIGINT(size(shingles)) AS size", "explode(shingles) AS bucket")
+    spread = uses.groupBy("bucket").agg(*named(frequency="count(*)", crosses="min(label) < max(label)"))
+    crossing = Stored.of(spread.where("crosses").drop("crosses"), "crossing-shingles")
+    from_here_on = "row_number() OVER (PARTITION BY node ORDER BY frequency DESC, bucket)"
+    ranked = derive(uses.join(crossing.for_lookup, "bucket"), sharable=f"least(size, {from_here_on})")
+    return ranked.where(settings.suffices("sharable", "size", "greatest(least_size, sharable)")).select(*_MEMBER)
 
 
 # The components under the default settings, from all pairs that share a shingle, in DuckDB's SQL.
