@@ -24,6 +24,8 @@ DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
 
 # A SKU's weekday shares start out even, with the weight of this many units on each day.
 _PRIOR_UNITS = 4
+# A day with more than this many times the SKU's own median day is taken for a barcode scanned as the quantity.
+_OUTLIER_FACTOR = 20
 _WEEK = range(7)
 
 
@@ -41,14 +43,14 @@ class Settings(NamedTuple):
         return f"greatest(weekly_level_{self.half_life} * share - {self.discount}D, 0)"
 
 
-def forecast_demand(spark: SparkSession, events_path: str, model_path: str, max_sale_units: int = 10_000) -> DataFrame:
+def forecast_demand(spark: SparkSession, events_path: str, model_path: str) -> DataFrame:
     """Per SKU and day of the log's last week: the demand, that of a week earlier, and the forecast.
 
     The saved model has one row per SKU, and its report both held-out errors.
     """
     logged = INVENTORY_EVENTS.read(spark, events_path)
     cutoff = held_out_start(logged)
-    daily = checkpointed(daily_demand(valid(logged), max_sale_units))
+    daily = checkpointed(daily_demand(valid(logged)))
     settings = _best_settings(_by_day(fit(daily, cutoff - timedelta(days=7))))
 
     fitted = checkpointed(fit(daily, cutoff))
@@ -66,20 +68,18 @@ def forecast_demand(spark: SparkSession, events_path: str, model_path: str, max_
     return forecasts
 
 
-def daily_demand(events: DataFrame, max_sale_units: int) -> DataFrame:
-    """Per SKU and day of arrival, the ``units`` sold and the ``usual_units`` that the model learns from.
-
-    In these a sale of more than ``max_sale_units`` is taken for one item whose barcode was scanned
-    as the quantity, so that it does not become next week's forecast.
-    """
+def daily_demand(events: DataFrame) -> DataFrame:
+    """Per SKU and day of arrival, the ``units`` sold."""
     days = derive(demand(events), demand_day=utc_date("ingest_ts")).groupBy("sku", "demand_day")
-    return days.agg(*named(units="sum(units)", usual_units=f"sum(IF(units > {max_sale_units}, 1, units))"))
+    return days.agg(*named(units="sum(units)"))
 
 
 def fit(daily: DataFrame, first_day: date) -> DataFrame:
     """Per SKU sold before ``first_day``: its weekly level at each half-life, and the seven ``days`` from then.
 
-    A day has its ``share`` of the week, and for comparison its ``actual_units`` and ``naive_units``.
+    A day has its ``share`` of the week, and for comparison its ``actual_units`` and ``naive_units``. So that
+    one keying error does not become next week's forecast, a day far above the SKU's own median counts as that
+    median. The median counts one further day of a single unit, or a lone error would be its own measure.
     """
 
     def weekly_level(half_life: int) -> str:
@@ -94,7 +94,11 @@ def fit(daily: DataFrame, first_day: date) -> DataFrame:
             {sum_where("units", f"age = {-index}")} AS actual_units,
             {sum_where("units", f"age = {7 - index}")} AS naive_units)"""
 
-    skus = derive(daily, age=f"date_diff(DATE '{first_day}', demand_day)").groupBy("sku")
+    aged = derive(daily, age=f"date_diff(DATE '{first_day}', demand_day)")
+    median = "sort_array(array_append(collect_list(units), 1L))[INT(count(*) DIV 2)]"
+    medians = aged.where("age > 0 AND units > 0").groupBy("sku").agg(*named(median_units=median))
+    usual_units = f"IF(units > {_OUTLIER_FACTOR}D * median_units, median_units, units)"
+    skus = derive(aged.join(medians, "sku", "left"), usual_units=usual_units).groupBy("sku")
     levels = {f"weekly_level_{half_life}": weekly_level(half_life) for half_life in HALF_LIVES}
     fitted = skus.agg(*named(is_known="max(age) > 0", days=f"array({', '.join(map(day, _WEEK))})", **levels))
     return fitted.where("is_known").drop("is_known")

@@ -19,7 +19,7 @@ _TIME_OF_DAY = f"(2 * pi() * pmod(unix_micros(ingest_ts), {DAY}) / {DAY})"
 
 FEATURES = {
     "sku_odds": "ln(sku_rate / (1 - sku_rate))",
-    "size": "ln(least(greatest(units, 1), 20))",
+    "size": "log1p(units)",
     "is_guest": "user_id IS NULL",
     **{f"{wave}_{cycles}": f"{wave}({cycles} * {_TIME_OF_DAY})" for cycles in (1, 2, 3) for wave in ("sin", "cos")},
 }

@@ -80,6 +80,13 @@ def test_a_scanned_barcode_does_not_become_the_forecast(spark, tmp_path):
     assert rows(days, "forecast_units") == [(pytest.approx(24, rel=0.3),)] * 7
 
 
+def test_a_sku_that_sells_in_bulk_is_forecast_in_bulk(spark, tmp_path):
+    sales = [event(day, "SALE", -10_001, ingest_ts=at(days=day)) for day in range(28)]
+
+    days = forecast.forecast_demand(spark, write(tmp_path / "log", sales), tmp_path / "model")
+    assert rows(days, "forecast_units") == [(pytest.approx(10_001, rel=0.01),)] * 7
+
+
 def test_stockout_risk_ranks_well_and_is_saved(spark, tmp_path, events_path):
     area = area_under_roc(rows(stockout.predict_stockouts(spark, events_path, tmp_path), "risk", "ran_out"))
 
