@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfledger.domain import CANONICAL_EVENT, STORED_LEVEL, Schema, ddl
 
+# By default Spark skips a file that was modified a week before the newest, as those of a backfill are.
+FOLDER_STREAM_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "3650000d"}
+
 
 @dataclass(frozen=True)
 class Table:
@@ -28,8 +31,7 @@ class Table:
 
     def stream(self, spark: SparkSession, path: str, **options: str) -> DataFrame:
         """The files that appear anywhere below ``path``, as a stream."""
-        reader = spark.readStream.schema(ddl(self.schema)).options(recursiveFileLookup="true", **options)
-        return reader.parquet(path)
+        return spark.readStream.schema(ddl(self.schema)).options(**FOLDER_STREAM_OPTIONS, **options).parquet(path)
 
 
 INVENTORY_EVENTS = Table("inventory_events", {"seq": "bigint", "log_partition": "int", **CANONICAL_EVENT})
