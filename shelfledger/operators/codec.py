@@ -40,6 +40,9 @@ _STRICT_JSON = """
 # The end of a property's name, and a number with a fraction or an exponent as its value. It cannot
 # match inside a string, where every quote follows a backslash.
 _FRACTIONAL_PROPERTY = r'"(?<=\w")\s*+:\s*+(-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:[eE][+-]?\d++)?)'
+_NESTED_VALUE = r'"\s*+:\s*+[\[{]'
+# Everything up to the next number outside a string, and that number unless it poses as a name.
+_NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?!\s*+:)'
 
 
 def decode_events(messages: DataFrame) -> DataFrame:
@@ -95,9 +98,9 @@ def decode_levels(messages: DataFrame) -> DataFrame:
     )
 
 
-def encode_levels(levels: DataFrame) -> DataFrame:
-    """Each level as its ``record_key`` and a JSON ``payload`` with nine properties."""
-    return levels.selectExpr("record_key", f"{_json_object(LEVEL, LEVEL_PROPERTIES)} AS payload")
+def encode_levels(levels: DataFrame, *carried: str) -> DataFrame:
+    """Each level as its ``record_key`` and a JSON ``payload`` with nine properties, and the ``carried`` columns."""
+    return levels.selectExpr("record_key", f"{_json_object(LEVEL, LEVEL_PROPERTIES)} AS payload", *carried)
 
 
 def encode_events(events: DataFrame) -> DataFrame:
@@ -148,8 +151,7 @@ def _conversion(column: str, kind: str, name: str) -> tuple[str, str | None]:
         return whole_number(text), f"({text} IS NULL OR {column} IS NOT NULL)"
     if kind == "timestamp":
         return f"coalesce({iso_instant(text)}, {epoch_instant(text)})", f"({text} IS NULL OR {in_calendar(column)})"
-    # A nested value is taken from the original payload, in which its numbers have no added quotes.
-    return f"IF(left({text}, 1) IN ('{{', '['), get_json_object(payload, '$.{name}'), {text})", None
+    return text, None
 
 
 def _with_properties(messages: DataFrame, names: list[str]) -> DataFrame:
@@ -158,11 +160,18 @@ def _with_properties(messages: DataFrame, names: list[str]) -> DataFrame:
     ``from_json`` needs help on two counts. It reads fractions as doubles, which cannot hold an
     epoch time to the microsecond, so they are put in quotes first. And it ignores whatever follows
     the first value, so the payload is parsed as the head of an array that must end with its own hash.
+    Nested values must come back as they were written, so there all numbers are quoted with a mark by
+    which the quotes are removed again.
     """
-    exact = f"regexp_replace(payload, r'{_FRACTIONAL_PROPERTY}', '\":\"$1\"')"
     seal = "CAST(xxhash64(payload) AS STRING)"
+    marked = derive(messages, _mark=f"IF(payload RLIKE r'{_NESTED_VALUE}', concat('#', {seal}, '#'), NULL)")
+    exact = f"""IF(_mark IS NULL,
+        regexp_replace(payload, r'{_FRACTIONAL_PROPERTY}', '":"$1"'),
+        regexp_replace(payload, r'{_NEXT_NUMBER}', concat('$1"', _mark, '$2"')))"""
     envelope = f"""concat('{{"items":[', {exact}, ',{{"{names[0]}":"', {seal}, '"}}]}}')"""
     shape = f"items array<struct<{', '.join(f'`{name}`: string' for name in names)}>>, bad string"
-    parsed = derive(messages, _json=f"from_json({envelope}, '{shape}', {_STRICT_JSON})")
+    parsed = derive(marked, _json=f"from_json({envelope}, '{shape}', {_STRICT_JSON})")
     intact = f"_json.bad IS NULL AND size(_json.items) = 2 AND get(_json.items, 1).`{names[0]}` = {seal}"
-    return derive(parsed, _object=f"IF({intact}, get(_json.items, 0), NULL)")
+    quotes = """concat('^', _mark, '|"', _mark, '([^"]*)"')"""
+    unmarked = struct_of(f"regexp_replace(get(_json.items, 0).`{name}`, {quotes}, '$1') AS `{name}`" for name in names)
+    return derive(parsed, _object=f"IF({intact}, IF(_mark IS NULL, get(_json.items, 0), {unmarked}), NULL)")

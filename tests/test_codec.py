@@ -47,6 +47,13 @@ def test_quantities(spark):
     check_decoding(spark, "quantity_delta", with_property("quantityDelta", cases) | {"{}": 0})
 
 
+def test_nested_values_keep_their_numbers_as_written(spark):
+    nested = ['{"a":1.10,"b":12345678901234567890.5}', '[1e3,-0.50,{"c":"7 \\" 8.0"},null]']
+    repeated = {'{"reason":"[first]","reason":"[last 1.0]"}': "[last 1.0]"}
+
+    check_decoding(spark, "reason", with_property("reason", {text: text for text in nested}) | repeated)
+
+
 def test_times(spark):
     unreadable = ['"2025-02-30T10:00:00Z"', '"2025-03-21 08:15:00"', '"2025-03-21T08:15:00"', "253402300800", "false"]
     cases = {
