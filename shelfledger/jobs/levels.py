@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfledger.domain import REJECTED_EVENT
-from shelfledger.operators import fold, history
+from shelfledger.operators import efficiency, history, replenishment
 from shelfledger.operators.codec import encode_levels
 from shelfledger.operators.event_log import EventLog
 from shelfledger.session import together
@@ -11,18 +11,12 @@ from shelfledger.sources.stores import DailyTable, SnapshotTable
 from shelfledger.sources.tables import INVENTORY_EVENTS
 
 
-def rebuild_levels(
-    spark: SparkSession, events_path: str, levels_path: str, rejects_path: str, wide_sums: bool = False
-) -> DataFrame:
-    """Replace the level table with the stock that the whole log gives, and store the rejected events.
-
-    Use ``wide_sums`` if the job fails because the sum of one key's quantities overflows.
-    """
+def rebuild_levels(spark: SparkSession, events_path: str, levels_path: str, rejects_path: str) -> DataFrame:
+    """Replace the level table with the stock that the whole log gives, and store the rejected events."""
     log = EventLog(INVENTORY_EVENTS.read(spark, events_path))
-    compute = fold.stock_levels_with_wide_sums if wide_sums else fold.stock_levels
     levels, _ = together(
         spark,
-        lambda: SnapshotTable(spark, levels_path).replace(compute(log.events, log.groups)),
+        lambda: SnapshotTable(spark, levels_path).replace(log.levels()),
         lambda: store_rejects(spark, events_path, rejects_path),
     )
     return levels
@@ -40,6 +34,13 @@ def publish_levels(spark: SparkSession, events_path: str, messages_path: str) ->
     return SnapshotTable(spark, messages_path).replace(encode_levels(levels))
 
 
+def plan_replenishment(spark: SparkSession, events_path: str, plan_path: str, cover_days: int = 7) -> DataFrame:
+    """Replace the plan of transfers and supplier orders that gives every location ``cover_days`` of stock."""
+    log = EventLog(INVENTORY_EVENTS.read(spark, events_path))
+    outflows = efficiency.recent_outflows(log.events, log.now)
+    return SnapshotTable(spark, plan_path).replace(replenishment.plan(log.levels(), outflows, cover_days))
+
+
 def store_daily_closing(spark: SparkSession, events_path: str, closing_path: str) -> DataFrame:
     """Write every key's closing stock for every day to a table divided by day."""
     log = EventLog(INVENTORY_EVENTS.read(spark, events_path))

@@ -11,15 +11,21 @@ from shelfledger.operators.dedup import first_copies
 from shelfledger.operators.running import OrderedGroups
 
 OUTFLOW_TYPES = (*DEMAND_TYPES, "TRANSFER_OUT")
+OUTFLOW_DAYS = 28
+
+
+def recent_outflows(events: DataFrame, now: Column, window_days: int = OUTFLOW_DAYS) -> DataFrame:
+    """The ``outflow`` of each key that had any in the last ``window_days``, re-sent events counted once."""
+    leaving = first_copies(events, ["record_key", "quantity_delta", "ingest_ts"], OUTFLOW_TYPES)
+    recent = leaving.withColumn("now", now).where(f"{micros_between('ingest_ts', 'now')} < {window_days * DAY}")
+    return recent.groupBy("record_key").agg(*named(outflow="sum(abs(quantity_delta))"))
 
 
 def days_of_cover(
-    levels: DataFrame, events: DataFrame, now: Column, window_days: int = 28, low_days: int = 7
+    levels: DataFrame, events: DataFrame, now: Column, window_days: int = OUTFLOW_DAYS, low_days: int = 7
 ) -> DataFrame:
     """How many days each level lasts at the outflow of the last ``window_days``, re-sent events counted once."""
-    leaving = first_copies(events, ["record_key", "quantity_delta", "ingest_ts"], OUTFLOW_TYPES)
-    recent = leaving.withColumn("now", now).where(f"{micros_between('ingest_ts', 'now')} < {window_days * DAY}")
-    outflows = recent.groupBy("record_key").agg(*named(outflow="sum(abs(quantity_delta))"))
+    outflows = recent_outflows(events, now, window_days)
     covered = levels.join(outflows, "record_key", "left").select(
         "record_key",
         "available_to_sell",

@@ -4,6 +4,9 @@ A key's events apply in arrival order, and after each one a negative counter is
 result depends on the order, so it is no plain sum. But any run of events acts on a counter as
 ``x -> max(floor, x + net)``, and two such runs make another. That lets Spark summarise the slices
 of a busy key in parallel, and apply a batch of events to stored levels without replaying the log.
+
+Huge sales from an empty shelf take a net beyond 64 bits although the level stays 0. Nets are therefore
+decimals, and a job fails only if a counter itself overflows.
 """
 
 from collections.abc import Sequence
@@ -16,6 +19,7 @@ from shelfledger.operators import running
 from shelfledger.operators.running import OrderedGroups
 
 INPUT_COLUMNS = ("seq", "record_key", "event_type", "sku", "location_id", "quantity_delta", "event_ts")
+NET_TYPE = "decimal(38,0)"
 
 
 def per_counter(name: str, expression: str) -> dict[str, str]:
@@ -37,15 +41,17 @@ def summarise(events: DataFrame, groups: OrderedGroups | None = None, **tallies:
     """One row per key that stands for all its ``events``.
 
     It has ``<counter>_net`` and ``<counter>_floor``, the first event's ``sku`` and ``location_id``,
-    the last one's time as ``last_updated``, the number of ``events``, and the sum of each tally.
+    the last one's time as ``last_updated``, the greatest time as ``latest_ts``, the number of
+    ``events``, and the sum of each tally.
     """
     groups = groups or OrderedGroups(events)
     tallies = {"events": "1L", **tallies}
     single_steps = derive(
         groups.sliced(events),
-        **{f"{counter}_net": _delta(counter) for counter in COUNTERS},
+        **{f"{counter}_net": _delta(counter, "CAST(quantity_delta AS DECIMAL(19, 0))") for counter in COUNTERS},
         **per_counter("{counter}_floor", "0L"),
         last_updated="event_ts",
+        latest_ts="event_ts",
         **tallies,
     )
     pieces = chain(single_steps, groups.partition, groups.order, list(tallies))
@@ -54,20 +60,11 @@ def summarise(events: DataFrame, groups: OrderedGroups | None = None, **tallies:
 
 def stock_levels(events: DataFrame, groups: OrderedGroups | None = None, **tallies: str) -> DataFrame:
     """Each key's level after all its ``events``, starting from zero, and the sum of each tally."""
-    counters = per_counter("{counter}", "greatest({counter}_floor, {counter}_net)")
+    counters = per_counter("{counter}", "BIGINT(greatest({counter}_floor, {counter}_net))")
     levels = derive(summarise(events, groups, **tallies), **counters, version="events")
     return with_derived_figures(levels).selectExpr(*LEVEL, *tallies)
 
 
-def stock_levels_with_wide_sums(events: DataFrame, groups: OrderedGroups | None = None) -> DataFrame:
-    """The same levels by slower decimal arithmetic, for quantities so extreme that their sum exceeds 64 bits.
-
-    Huge sales from an empty shelf do that although the level stays 0. The levels themselves must still fit.
-    """
-    levels = stock_levels(derive(events, quantity_delta="CAST(quantity_delta AS DECIMAL(19, 0))"), groups)
-    return levels.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in LEVEL.items()))
-
-
 def advance_levels(opening: DataFrame, runs: DataFrame) -> DataFrame:
     """The new level of each key in ``runs``, a result of ``summarise``, from its ``opening`` level if it has one."""
     stored = opening.selectExpr("record_key", f"{struct_of(LEVEL_BODY)} AS stored")
@@ -75,7 +72,7 @@ def advance_levels(opening: DataFrame, runs: DataFrame) -> DataFrame:
         runs.join(stored, "record_key", "left"),
         sku="IF(stored IS NULL, sku, stored.sku)",
         location_id="IF(stored IS NULL, location_id, stored.location_id)",
-        **per_counter("{counter}", "greatest({counter}_floor, coalesce(stored.{counter}, 0) + {counter}_net)"),
+        **per_counter("{counter}", "BIGINT(greatest({counter}_floor, coalesce(stored.{counter}, 0) + {counter}_net))"),
         version="coalesce(stored.version, 0) + events",
     )
     return with_derived_figures(levels).selectExpr(*LEVEL)
@@ -123,17 +120,18 @@ def chain(runs: DataFrame, partition: Sequence[str], order: Sequence[str], talli
     )
     return so_far.groupBy(*partition, "sku", "location_id", "last_updated").agg(
         *named(
-            **per_counter("{counter}_net", "sum({counter}_net)"),
-            **per_counter("{counter}_floor", "sum({counter}_net) - min({counter}_so_far - {counter}_floor)"),
+            **per_counter("{counter}_net", f"CAST(sum({{counter}}_net) AS {NET_TYPE})"),
+            **per_counter("{counter}_floor", "BIGINT(sum({counter}_net) - min({counter}_so_far - {counter}_floor))"),
+            latest_ts="max(latest_ts)",
             **{tally: f"sum({tally})" for tally in tallies},
         )
     )
 
 
-def _delta(counter: str) -> str:
+def _delta(counter: str, quantity: str = "quantity_delta") -> str:
     """What an event asks of ``counter``."""
     cases = [
-        f"WHEN '{event_type}' THEN {factor} * {'quantity_delta' if effect.signed else 'abs(quantity_delta)'}"
+        f"WHEN '{event_type}' THEN {factor} * {quantity if effect.signed else f'abs({quantity})'}"
         for event_type, effect in EFFECTS.items()
         if (factor := getattr(effect, counter))
     ]

@@ -110,17 +110,18 @@ def level_before(delta: str) -> Measure:
 
     Such a counter equals the plain running sum minus the lowest point that this sum has reached.
     A slice turns an opening level x into ``max(floor, x + net)``, and slices chain by the same rule.
+    The sums are decimals, because they may leave the 64 bits that the counter stays within.
     """
     return Measure(
-        delta,
+        f"CAST({delta} AS DECIMAL(19, 0))",
         prefix="sum({value}) OVER {through} - {value}",
-        local="{prefix} - min({prefix}) OVER {through}",
+        local="BIGINT({prefix} - min({prefix}) OVER {through})",
         summary="struct(sum({value}) AS net, sum({value}) - min({prefix} + {value}) AS floor)",
         carry=(
             "sum({summary}.net) OVER {before}"
             " + greatest(0, max({summary}.floor - sum({summary}.net) OVER {through}) OVER {before})"
         ),
-        combine="greatest({local}, {carry} + {prefix})",
+        combine="BIGINT(greatest({local}, {carry} + {prefix}))",
     )
 
 

@@ -92,20 +92,29 @@ def test_a_repeated_id_counts_again_unless_deduplicated(spark):
     assert rows(fold.stock_levels(first_copies(events, fold.INPUT_COLUMNS)), "on_hand", "version") == [(5, 1)]
 
 
-@pytest.mark.parametrize("compute", [fold.stock_levels, fold.stock_levels_with_wide_sums])
-def test_overflow_fails_the_job(spark, compute):
+def test_overflow_fails_the_job(spark):
     with pytest.raises(ArithmeticException):
-        compute(frame(spark, [event(1, quantity=2**62), event(2, quantity=2**62)])).collect()
+        fold.stock_levels(frame(spark, [event(1, quantity=2**62), event(2, quantity=2**62)])).collect()
 
 
-def test_wide_sums_get_past_sales_that_no_counter_could_hold(spark):
+def test_levels_get_past_sales_that_no_counter_could_hold(spark):
     events = frame(spark, [*(event(seq, "SALE", -(2**63)) for seq in range(4)), event(4, quantity=2**63 - 1)])
-    levels = fold.stock_levels_with_wide_sums(events, OrderedGroups(events, slice_rows=2))
+    levels = fold.stock_levels(events, OrderedGroups(events, slice_rows=2))
 
     assert dict(levels.dtypes) == LEVEL
     assert rows(levels, "on_hand", "version") == [(2**63 - 1, 5)]
 
 
+@pytest.mark.parametrize("slice_rows", [1, 1000])
+def test_history_and_resumed_levels_get_past_huge_sales(spark, slice_rows):
+    events = frame(spark, [event(1, "SALE", 5 * 10**18), event(2, "SALE", 5 * 10**18), event(3, quantity=5)])
+    groups = OrderedGroups(events, slice_rows=slice_rows)
+    opening = fold.stock_levels(frame(spark, [event(0, quantity=9)]))
+
+    assert rows(fold.ledger(events, groups), "seq", "on_hand") == [(1, 0), (2, 0), (3, 5)]
+    assert rows(fold.advance_levels(opening, fold.summarise(events, groups)), "on_hand", "version") == [(5, 4)]
+
+
 @settings(max_examples=6, deadline=None, derandomize=True, database=None)
 @given(
     steps=st.lists(st.tuples(st.sampled_from("AAAB"), st.sampled_from(EVENT_TYPES), st.integers(-9, 9)), min_size=60),
