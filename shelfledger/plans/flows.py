@@ -2,8 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfledger.operators import adjustments, network, reservations, transfers
+from shelfledger.jobs.levels import plan_replenishment
+from shelfledger.operators import adjustments, network, reservations, returns, transfers
 from shelfledger.plans.inputs import event_log
+from shelfledger.session import scratch_path
+from shelfledger.sources.tables import INVENTORY_EVENTS
 
 
 def transfer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,6 +36,16 @@ def recall_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.recall_exposure(event_log(spark, data_dir).events)
 
 
+def replenishment_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The transfers that refill low stock from spare stock elsewhere, and what is left to order."""
+    return plan_replenishment(spark, INVENTORY_EVENTS.path(data_dir), scratch_path(spark, "replenishment"))
+
+
+def return_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer return beside its purchase, and whether more came back than was sold."""
+    return returns.reconcile(event_log(spark, data_dir).events)
+
+
 def reservation_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each reservation was shipped, released or is still held."""
     return reservations.outcomes(event_log(spark, data_dir).events)
