@@ -14,14 +14,14 @@ from shelfledger.jobs import activity, corrections, incremental, intake, levels,
 from shelfledger.models import anomalies, forecast, release, rhythm, stockout
 from shelfledger.plans import catalogue
 from shelfledger.session import build_session
-from shelfledger.streaming import progress
+from shelfledger.streaming import health, progress
 from shelfledger.streaming.channels import SkuAvailability, StockoutAlerts
 from shelfledger.streaming.dashboards import HourlyMetrics, SalesWindows
-from shelfledger.streaming.intake import FeedsToLevels, IdempotentIntake
+from shelfledger.streaming.intake import FeedsToLevels, FeedsToLog, IdempotentIntake
 from shelfledger.streaming.keepers import saved_levels
 from shelfledger.streaming.matching import TransferMatching
 from shelfledger.streaming.runner import StreamJob
-from shelfledger.streaming.service import DeadLetterRouter, EventStockService, StockService
+from shelfledger.streaming.service import DeadLetterRouter, EventStockService, StockService, processed_by_type
 from shelfledger.streaming.subscriber import LevelSubscriber
 from shelfledger.streaming.timeouts import ReservationTimeouts
 
@@ -52,12 +52,15 @@ BATCH_JOBS: dict[str, Callable[..., DataFrame | None]] = {
     "load-archive": intake.load_archive,
     "repair-rejects": corrections.repair_rejects,
     "book-counts": corrections.book_counts,
+    "book-corrections": corrections.book_corrections,
+    "plan-replenishment": levels.plan_replenishment,
     "compact-level-log": upkeep.compact_level_log,
     "merge-published-levels": upkeep.merge_published_levels,
     "enforce-retention": upkeep.enforce_retention,
     "sketch-activity": activity.sketch_activity,
     "estimate-activity": activity.estimate_activity,
     "report-progress": progress.report,
+    "report-processed": processed_by_type,
     "export-state": export_state,
     "forecast-demand": forecast.forecast_demand,
     "predict-stockouts": stockout.predict_stockouts,
@@ -69,6 +72,7 @@ STREAM_JOBS: dict[str, Callable[..., StreamJob]] = {
     "stock-service": StockService,
     "event-stock-service": EventStockService,
     "feeds-to-levels": FeedsToLevels,
+    "feeds-to-log": FeedsToLog,
     "dead-letter-router": DeadLetterRouter,
     "idempotent-intake": IdempotentIntake,
     "level-subscriber": LevelSubscriber,
@@ -91,7 +95,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     spark = spark or build_session()
     command = options.pop("command")
     if command in STREAM_JOBS:
-        _run_stream(spark, STREAM_JOBS[command], **options)
+        _run_stream(spark, command, **options)
     else:
         _run_batch(spark, BATCH_JOBS[command], **options)
 
@@ -103,9 +107,12 @@ def _run_batch(spark: SparkSession, job: Callable[..., DataFrame | None], show:
 
 
 def _run_stream(
-    spark: SparkSession, build: Callable[..., StreamJob], every: str | None, progress_path: str | None, **options: Any
+    spark: SparkSession, name: str, every: str | None, progress_path: str | None, check: str | None, **options: Any
 ) -> None:
-    job = build(spark, **options)
+    job = STREAM_JOBS[name](spark, **options)
+    if check:
+        health.Monitor(spark, f"{check}/checks", f"{check}/alerts").check({name: job}).show()
+        return
     with progress.recording(job, progress_path) if progress_path else nullcontext():
         if every:
             job.run_forever(every)
@@ -125,6 +132,7 @@ def _parser() -> argparse.ArgumentParser:
         if name in STREAM_JOBS:
             command.add_argument("--every", help="such as '10 seconds'; without it, process what is there and stop")
             command.add_argument("--progress-path", help="a folder in which to record every batch's progress")
+            command.add_argument("--check", help="do not run; record the job's counts, lag and alerts in this folder")
         else:
             command.add_argument("--show", action="store_true", help="print the first rows of the result")
     return parser

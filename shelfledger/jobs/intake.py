@@ -8,9 +8,9 @@ from shelfledger.domain import CANONICAL_EVENT
 from shelfledger.functions.columns import derive, named
 from shelfledger.functions.times import on_utc_date, utc_date
 from shelfledger.operators import codec, feeds
-from shelfledger.operators.validation import rejected, valid
-from shelfledger.session import cached, together
-from shelfledger.sources.stores import DailyTable, SnapshotTable
+from shelfledger.operators.validation import IS_VALID, rejected, valid
+from shelfledger.session import together
+from shelfledger.sources.stores import DailyTable, SnapshotTable, split_on_disk
 from shelfledger.sources.tables import ECOMMERCE_FEED, EVENT_MESSAGES, LOCATIONS, STORE_FEED, WAREHOUSE_FEED
 
 
@@ -30,11 +30,11 @@ def normalise_feeds(
         ECOMMERCE_FEED.read(spark, ecommerce_path),
         LOCATIONS.read(spark, locations_path),
     )
-    with cached(feeds.first_deliveries(mapped).selectExpr(*CANONICAL_EVENT)) as events:
+    with split_on_disk(feeds.first_deliveries(mapped).selectExpr(*CANONICAL_EVENT), IS_VALID) as (good, bad):
         canonical, _ = together(
             spark,
-            lambda: SnapshotTable(spark, canonical_path).replace(valid(events)),
-            lambda: SnapshotTable(spark, quarantine_path).replace(rejected(events)),
+            lambda: SnapshotTable(spark, canonical_path).replace(valid(good)),
+            lambda: SnapshotTable(spark, quarantine_path).replace(rejected(bad)),
         )
     return canonical
 
@@ -57,11 +57,11 @@ def load_archive(
         return derive(rows, ingest_day=utc_date("ingest_ts"))
 
     days = [day] if day else [row.ingest_day for row in dated(messages).select("ingest_day").distinct().collect()]
-    with cached(codec.check_messages(messages)) as checked:
+    with split_on_disk(codec.check_messages(messages), "reject_reason IS NULL") as (good, bad):
         together(
             spark,
-            lambda: events.replace_days(dated(codec.accepted(checked)), clear=days),
-            lambda: dead_letters.replace_days(dated(codec.dead_letters(checked)), clear=days),
+            lambda: events.replace_days(dated(codec.accepted(good)), clear=days),
+            lambda: dead_letters.replace_days(dated(codec.dead_letters(bad)), clear=days),
         )
     return _account(events.read(), dead_letters.read())
 

@@ -21,11 +21,10 @@ _BEFORE_ANY_SEQ = f"{-(2**63)}L"
 
 
 def watch_shelves(moves: DataFrame, opening: DataFrame) -> DataFrame:
-    """Of ``moves``, events with their ``d_on_hand``, those that raise an ``alert`` and each key's last one.
+    """Of ``moves``, events with their ``d_on_hand``, those that raise an ``alert``.
 
     The alert is 'out' when stock falls to zero and 'back' when it rises from there, unless it is
-    the key's first. ``opening`` has a ``SHELF`` row for each key with earlier events, and the rows
-    marked ``is_last`` are the new ones.
+    the key's first. ``opening`` has a ``SHELF`` row for each key with earlier events.
     """
     brought_forward = opening.select(
         "record_key", *named(seq=_BEFORE_ANY_SEQ, d_on_hand="on_hand", weight="version", adds="had_stock")
@@ -36,11 +35,9 @@ def watch_shelves(moves: DataFrame, opening: DataFrame) -> DataFrame:
         on_hand_before=running.level_before("d_on_hand"),
         version=running.total("weight"),
         additions=running.total("IF(adds, 1L, 0L)"),
-        next_seq=running.following("seq"),
     )
     alert = """
         CASE WHEN on_hand_before > 0 AND on_hand = 0 THEN 'out'
              WHEN on_hand_before = 0 AND on_hand > 0 AND additions > 1 THEN 'back' END"""
-    after = derive(rows, on_hand="greatest(on_hand_before + d_on_hand, 0)", had_stock="additions > 0")
-    noted = derive(after, alert=alert, is_last="next_seq IS NULL").where("alert IS NOT NULL OR is_last")
-    return noted.selectExpr(*(ALERT | SHELF), "is_last")
+    after = derive(rows, on_hand="greatest(on_hand_before + d_on_hand, 0)")
+    return derive(after, alert=alert).where("alert IS NOT NULL").selectExpr(*ALERT)

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from shelfledger.domain import COUNTERS
 from shelfledger.functions.columns import derive, named, sum_where
 from shelfledger.functions.text import one_of, stock_key
+from shelfledger.operators.fold import per_counter, with_derived_figures
 from shelfledger.operators.skew import look_up
 
 CHANNELS = ("warehouse", "store", "online")
@@ -68,11 +69,12 @@ def by_place(levels: DataFrame, locations: DataFrame) -> DataFrame:
     return totals.where("stock_keys > 0 OR grain = 'total'").select("grain", *places, *figures)
 
 
-def revised_sku_totals(totals: DataFrame, replaced: DataFrame, levels: DataFrame) -> DataFrame:
-    """SKU ``totals`` after the ``replaced`` levels are taken out of them and the new ``levels`` are put in."""
+def sku_total_changes(levels: DataFrame) -> DataFrame:
+    """What new ``levels`` change in their SKUs' totals. Each has its ``<counter>_before``, null for a new key."""
 
     def shares(rows: DataFrame, sign: int) -> DataFrame:
         return rows.selectExpr("sku", *(f"{sign} * {sql} AS {name}" for name, sql in _SKU_SHARES.items()))
 
-    terms = totals.unionByName(shares(replaced, -1)).unionByName(shares(levels, +1))
+    replaced = derive(levels.where("on_hand_before IS NOT NULL"), **per_counter("{counter}", "{counter}_before"))
+    terms = shares(with_derived_figures(replaced), -1).unionByName(shares(levels, +1))
     return terms.groupBy("sku").agg(*named(**{name: f"sum({name})" for name in _SKU_SHARES}))

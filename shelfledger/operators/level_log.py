@@ -52,12 +52,11 @@ def served_levels(messages: DataFrame) -> DataFrame:
     return highest_versions(decode_levels(standing).where("status = 'ok'"))
 
 
-def serving_changes(served: DataFrame, decoded: DataFrame) -> DataFrame:
-    """What a subscriber that holds ``served`` has to store after more messages; a deleted key has no version."""
+def best_offers(decoded: DataFrame) -> DataFrame:
+    """What messages amount to per key: whether one ``deletes`` it, and the best level after that, if there is any."""
     deletions = last_tombstones(decoded.where("status = 'tombstone'"))
-    offers = decoded.where("status = 'ok'").selectExpr(*SERVED_LEVEL)
-    kept = highest_versions(_not_voided(offers.unionByName(served), deletions, sized_like=offers))
-    return kept.join(deletions, "record_key", "full")
+    offers = highest_versions(_not_voided(decoded.where("status = 'ok'").selectExpr(*SERVED_LEVEL), deletions))
+    return derive(offers.join(deletions, "record_key", "full"), deletes="tombstone_seq IS NOT NULL")
 
 
 def upsert_by_version(stored: DataFrame, decoded: DataFrame) -> DataFrame:
@@ -123,7 +122,7 @@ def audit(messages: DataFrame) -> DataFrame:
     )
 
 
-def _not_voided(rows: DataFrame, deletions: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
+def _not_voided(rows: DataFrame, deletions: DataFrame) -> DataFrame:
     """The ``rows`` that come after their key's last tombstone, if it has one."""
-    marked = look_up(rows, deletions, ["record_key"], row_id="seq", sized_like=sized_like)
+    marked = look_up(rows, deletions, ["record_key"], row_id="seq")
     return marked.where("tombstone_seq IS NULL OR seq > tombstone_seq").drop("tombstone_seq")

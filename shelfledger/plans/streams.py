@@ -2,21 +2,34 @@
 
 import logging
 from collections.abc import Callable
+from contextlib import ExitStack
+from datetime import UTC, datetime
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfledger.session import scratch_path
+from shelfledger.jobs.corrections import book_corrections
+from shelfledger.operators import running
+from shelfledger.operators.running import OrderedGroups
+from shelfledger.session import scratch_path, together
 from shelfledger.sources.replay import Replay
-from shelfledger.sources.tables import EVENT_MESSAGES, FEEDS, INVENTORY_EVENTS, LOCATIONS, STOCK_LEVEL_LOG, Table
-from shelfledger.streaming import drill, progress
+from shelfledger.sources.tables import (
+    EVENT_MESSAGES,
+    FEEDS,
+    INVENTORY_EVENTS,
+    LOCATIONS,
+    STOCK_COUNTS,
+    STOCK_LEVEL_LOG,
+    Table,
+)
+from shelfledger.streaming import drill, health, progress
 from shelfledger.streaming.channels import SkuAvailability, StockoutAlerts
 from shelfledger.streaming.dashboards import HourlyMetrics, SalesWindows
-from shelfledger.streaming.intake import FeedsToLevels, IdempotentIntake
+from shelfledger.streaming.intake import FeedsToLevels, FeedsToLog, IdempotentIntake
 from shelfledger.streaming.keepers import saved_levels
 from shelfledger.streaming.matching import TransferMatching
 from shelfledger.streaming.runner import StreamJob
-from shelfledger.streaming.service import DeadLetterRouter, EventStockService, StockService
+from shelfledger.streaming.service import DeadLetterRouter, EventStockService, StockService, processed_by_type
 from shelfledger.streaming.subscriber import LevelSubscriber
 from shelfledger.streaming.timeouts import ReservationTimeouts
 
@@ -24,6 +37,8 @@ logger = logging.getLogger(__name__)
 
 Job = TypeVar("Job", bound=StreamJob)
 
+REHEARSED_OUTAGE = datetime(2025, 4, 1, tzinfo=UTC)
+
 
 def stream_stock_service(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each key's last published level after the stock service has read all JSON messages."""
@@ -40,6 +55,70 @@ def stream_service_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return drill.account_by_key(service)
 
 
+def service_processed_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The service's own count of accepted events per type, after it was stopped between batches and inside one."""
+    *outputs, state_path = _folders(spark, "levels", "dead-letters", "state")
+    with Replay(spark, data_dir, [EVENT_MESSAGES]) as replay:
+        service = StockService(spark, replay.inbox(EVENT_MESSAGES), *outputs, state_path)
+        drill.run_with_stops(service, replay.deliveries())
+    return processed_by_type(spark, state_path)
+
+
+def stream_level_publications(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every level that the service published, with its batch, its log position and its record time."""
+    outputs = _folders(spark, "levels", "dead-letters", "state")
+    return _replayed(spark, data_dir, EVENT_MESSAGES, StockService, *outputs).stock.publications()
+
+
+def stream_feeds_to_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The JSON event log that the three live feeds become and the service consumes, numbered within each key."""
+    outputs = _folders(spark, "log", "quarantine", "levels", "dead-letters", "state")
+    with Replay(spark, data_dir, FEEDS, position="unix_micros(received_ts)") as replay:
+        job = FeedsToLog(spark, *map(replay.inbox, FEEDS), LOCATIONS.path(data_dir), *outputs)
+        job.run_through(replay.deliveries())
+    numbered = OrderedGroups(job.result()).running(job.result(), key_position=running.total("1L"))
+    event_id = "get_json_object(payload, '$.eventId') AS event_id"
+    return numbered.selectExpr(event_id, "record_key", "seq", "log_partition", "key_position", "payload", "ingest_ts")
+
+
+def stream_booked_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The levels of the keys whose repairs, timeout releases and count adjustments the service has booked."""
+    outputs = _folders(spark, "log", "levels", "dead-letters", "state")
+    return book_corrections(spark, INVENTORY_EVENTS.path(data_dir), STOCK_COUNTS.path(data_dir), *outputs)
+
+
+def stream_job_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The health of four jobs' inputs while the jobs are down since ``REHEARSED_OUTAGE``, and once they caught up."""
+    outage = int(REHEARSED_OUTAGE.timestamp()) * 1_000_000
+    single_inputs = {
+        "stream_dedup_events": (IdempotentIntake, EVENT_MESSAGES, "ingest_ts", ["canonical", "dead-letters"]),
+        "stream_stockout_alerts": (StockoutAlerts, INVENTORY_EVENTS, "ingest_ts", ["alerts"]),
+        "stream_level_consumer": (LevelSubscriber, STOCK_LEVEL_LOG, "published_ts", ["serving", "quarantine"]),
+    }
+    monitor = health.Monitor(spark, *_folders(spark, "health", "alerts"))
+    with ExitStack() as copies:
+        jobs, deliveries = {}, []
+        for name, (job_type, table, time, outputs) in single_inputs.items():
+            missed = table.load(spark, data_dir).where(f"{time} >= timestamp_micros({outage})")
+            cuts = [seq for seq in missed.selectExpr("min(seq)").first() if seq is not None]
+            replay = copies.enter_context(Replay(spark, data_dir, [table], cuts=cuts))
+            jobs[name] = job_type(spark, replay.inbox(table), *_folders(spark, *outputs, "state"))
+            deliveries.append(replay.deliveries())
+        replay = copies.enter_context(Replay(spark, data_dir, FEEDS, "unix_micros(received_ts)", cuts=[outage]))
+        places = [LOCATIONS.path(data_dir), *_folders(spark, "canonical", "quarantine", "levels", "state")]
+        jobs["stream_feeds_to_levels"] = FeedsToLevels(spark, *map(replay.inbox, FEEDS), *places)
+        deliveries.append(replay.deliveries())
+
+        for waiting in deliveries:
+            next(waiting)
+        for phase in ("stopped", "resumed"):
+            together(spark, *(job.run_available for job in jobs.values()))
+            for waiting in deliveries:
+                next(waiting, None)
+            monitor.check(jobs, phase)
+    return monitor.checks.read()
+
+
 def stream_progress_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows read, throughput, lag, state size and alerts for every batch of the stock service."""
     *outputs, progress_path = _folders(spark, "levels", "dead-letters", "state", "progress")
@@ -47,7 +126,7 @@ def stream_progress_report(spark: SparkSession, data_dir: str) -> DataFrame:
         service = StockService(spark, replay.inbox(EVENT_MESSAGES), *outputs)
         with progress.recording(service, progress_path):
             service.run_through(replay.deliveries())
-    return progress.report(spark, progress_path, EVENT_MESSAGES.path(data_dir))
+    return progress.report(spark, progress_path)
 
 
 def stream_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,9 +148,7 @@ def stream_feeds_to_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     outputs = _folders(spark, "canonical", "quarantine", "levels", "state")
     with Replay(spark, data_dir, FEEDS, position="unix_micros(received_ts)") as replay:
         job = FeedsToLevels(spark, *map(replay.inbox, FEEDS), LOCATIONS.path(data_dir), *outputs)
-        # A running query could start a batch between the deliveries of two feeds.
-        for _ in replay.deliveries():
-            job.run_available()
+        job.run_through(replay.deliveries())
     return job.result()
 
 

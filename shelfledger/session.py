@@ -28,6 +28,15 @@ SESSION_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# For tests and timings on one machine. Without Hadoop's native library, the default ways to write
+# checkpoint files on a local disk start several shell commands per file.
+LOCAL_DISK_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
+
 _SETTINGS_LOCK = Lock()
 
 

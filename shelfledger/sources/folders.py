@@ -45,9 +45,13 @@ class Folder:
 
     def read_json(self, name: str) -> Any:
         """The value of a small JSON file."""
+        return json.loads(self.read_text(name))
+
+    def read_text(self, name: str) -> str:
+        """The content of a small text file."""
         stream = self._files.open(self._entry(name))
         try:
-            return json.loads(stream.readAllBytes())
+            return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
 

@@ -30,7 +30,7 @@ class Replay:
 
     A delivery has at most about ``delivery_rows`` rows in any number of files, and appears in one
     rename. A stream on the ``inbox`` thus gets whole ranges in order and reads each with many tasks.
-    Leaving a ``with`` block removes the copies.
+    ``cuts`` may name the positions at which the later deliveries begin. Leaving a ``with`` block removes the copies.
     """
 
     def __init__(
@@ -40,13 +40,15 @@ class Replay:
         tables: Sequence[Table],
         position: str = "seq",
         delivery_rows: int = 500_000_000,
+        cuts: Sequence[int] | None = None,
     ) -> None:
         self._folder = Folder(spark, scratch_path(spark, "replay"))
         self._tables = tables
         logs = [derive(table.load(spark, data_dir), _position=position) for table in tables]
-        positions = reduce(DataFrame.union, (log.select("_position") for log in logs))
-        self._deliveries = max(MIN_DELIVERIES, ceil(positions.count() / delivery_rows))
-        cuts = range_cuts(positions, "_position", self._deliveries)
+        if cuts is None:
+            positions = reduce(DataFrame.union, (log.select("_position") for log in logs))
+            cuts = range_cuts(positions, "_position", max(MIN_DELIVERIES, ceil(positions.count() / delivery_rows)))
+        self._deliveries = len(cuts) + 1
 
         def divide(draft: str, table: Table, log: DataFrame) -> None:
             rows = with_rank_among(log, "delivery", "_position", cuts).drop("_position")

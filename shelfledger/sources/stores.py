@@ -4,7 +4,8 @@ Nothing is overwritten in place. A reader therefore sees a table before or after
 mix, and a job that dies half way can simply run again.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import date
 from typing import Any
 
@@ -12,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfledger.domain import Schema, ddl
 from shelfledger.functions.columns import derive, named, struct_of
+from shelfledger.session import scratch_path
 from shelfledger.sources.folders import Folder
+from shelfledger.sources.tables import FOLDER_STREAM_OPTIONS
 
 Notes = Mapping[str, Any]
 
@@ -32,6 +35,20 @@ def _read_parts(spark: SparkSession, folder: Folder, names: Iterable[str], schem
     return reader.option("basePath", folder.path).parquet(*paths) if paths else reader.parquet().limit(0)
 
 
+@contextmanager
+def split_on_disk(rows: DataFrame, condition: str) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """Inside the block, the ``rows`` that meet ``condition`` and the others, computed once into the shared folder."""
+    spark = rows.sparkSession
+    folder, marked = Folder(spark, scratch_path(spark, "split")), derive(rows, side=f"IF({condition}, 1, 0)")
+    with folder.publishing("rows") as draft:
+        marked.write.partitionBy("side").parquet(folder.child(draft))
+    try:
+        stored = spark.read.schema(marked.schema).parquet(folder.child("rows"))
+        yield stored.where("side = 1").drop("side"), stored.where("side = 0").drop("side")
+    finally:
+        folder.discard_own("rows")
+
+
 class BatchLog:
     """An append-only table in which writing the same batch number again changes nothing."""
 
@@ -78,7 +95,7 @@ class BatchLog:
         """The rows as a stream, in which every micro-batch consists of whole batches."""
         self._folder.create()
         reader = self._spark.readStream.schema(ddl(self.schema))
-        return reader.option("recursiveFileLookup", "true").parquet(self._folder.path)
+        return reader.options(**FOLDER_STREAM_OPTIONS).parquet(self._folder.path)
 
     def discard_own_before(self, batch_id: int) -> None:
         """Remove the earlier batches, as far as this object wrote them."""
@@ -164,10 +181,6 @@ class KeyedTable:
         self._changes.append(batch_id, derive(changes, deleted=delete_where), notes)
         self._compact(batch_id)
 
-    def changed_by(self, batch_id: int) -> DataFrame:
-        """The rows that a recent batch inserted or updated."""
-        return self._changes.read_batches([batch_id]).where("NOT deleted").selectExpr(*self.schema)
-
     def read(self, before: int | None = None, keys_of: DataFrame | None = None) -> DataFrame:
         """The rows now or just ``before`` a batch; all of them, or those whose key occurs in ``keys_of``."""
         snapshot_ids, change_ids = self._parts(before)

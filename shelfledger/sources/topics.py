@@ -5,16 +5,19 @@ connector on the class path. A query string, such as ``?maxOffsetsPerTrigger=100
 to the connector as options. Any other address is a folder of Parquet files.
 """
 
+from collections.abc import Sequence
 from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfledger.domain import Schema
-from shelfledger.functions.columns import named
+from shelfledger.domain import Schema, ddl
+from shelfledger.functions.columns import derive, named
 from shelfledger.sources.stores import BatchLog
-from shelfledger.sources.tables import EVENT_MESSAGES, STOCK_LEVEL_LOG
+from shelfledger.sources.tables import EVENT_MESSAGES, STOCK_LEVEL_LOG, Table
 
 CONNECTOR = "kafka"
+POSITIONS_PER_BATCH = 1 << 36
+LOG_PARTITIONS = 12
 
 _MAX_PARTITIONS = 65_536
 
@@ -28,9 +31,10 @@ class Topic:
         self.options = {"kafka.bootstrap.servers": parts.netloc, **dict(parse_qsl(parts.query))}
         self._spark = spark
 
-    def read(self) -> DataFrame:
-        """The messages that the topic holds now."""
-        return from_records(self._spark.read.format(CONNECTOR).options(subscribe=self.name, **self.options).load())
+    def read(self, offsets: str | None = None) -> DataFrame:
+        """The messages that the topic holds now: all, or those from the ``offsets`` that a stream has saved."""
+        options = {"subscribe": self.name, **self.options} | ({"startingOffsets": offsets} if offsets else {})
+        return from_records(self._spark.read.format(CONNECTOR).options(**options).load())
 
     def stream(self) -> DataFrame:
         """The topic's messages, from its beginning unless the options or saved progress say otherwise."""
@@ -39,7 +43,9 @@ class Topic:
 
     def append(self, batch_id: int, messages: DataFrame) -> None:
         """Send a batch. After a failure it may be sent again, which its ``batch`` header lets consumers see."""
-        writer = to_records(messages, batch_id).write.format(CONNECTOR).mode("append")
+        # A topic keeps a key's messages in order only if one task sends them.
+        in_order = messages.repartition("record_key").sortWithinPartitions("seq")
+        writer = to_records(in_order, batch_id).write.format(CONNECTOR).mode("append")
         writer.options(topic=self.name, **self.options).save()
 
 
@@ -53,6 +59,15 @@ def message_stream(spark: SparkSession, address: str) -> DataFrame:
     return Topic(spark, address).stream() if is_topic(address) else EVENT_MESSAGES.stream(spark, address)
 
 
+def feed_stream(spark: SparkSession, feed: Table, address: str) -> DataFrame:
+    """The rows of a raw feed that arrive at ``address``. On a topic each is a JSON object of the feed's columns."""
+    if not is_topic(address):
+        return feed.stream(spark, address)
+    parsed = Topic(spark, address).stream().selectExpr(f"from_json(payload, '{ddl(feed.schema)}') AS row", "ingest_ts")
+    rows = derive(parsed.select("row.*", "ingest_ts"), received_ts="coalesce(received_ts, ingest_ts)")
+    return rows.select(*feed.schema)
+
+
 def level_messages(spark: SparkSession, address: str) -> DataFrame:
     """The levels that have been published at ``address``."""
     return _as_published(Topic(spark, address).read()) if is_topic(address) else STOCK_LEVEL_LOG.read(spark, address)
@@ -70,6 +85,20 @@ def message_sink(spark: SparkSession, address: str, schema: Schema) -> Topic | B
     return Topic(spark, address) if is_topic(address) else BatchLog(spark, address, schema)
 
 
+def with_positions(messages: DataFrame, batch: str) -> DataFrame:
+    """Add a ``seq`` that is unique, and rises with ``batch`` and then along the frame's partitions."""
+    partitions = int(messages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    in_partition = f"monotonically_increasing_id() % {1 << 33}"
+    in_batch = f"spark_partition_id() * {POSITIONS_PER_BATCH // partitions}L + {in_partition}"
+    return derive(messages.coalesce(partitions), seq=f"({batch} + 1) * {POSITIONS_PER_BATCH} + {in_batch}")
+
+
+def as_log_batch(messages: DataFrame, batch_id: int, order: Sequence[str]) -> DataFrame:
+    """Encoded events laid out as event messages, whose ``seq`` follows ``order``. Many tasks sort a busy key."""
+    numbered = with_positions(messages.orderBy(*order), f"{batch_id}L")
+    return derive(numbered, log_partition=f"pmod(hash(record_key), {LOG_PARTITIONS})").select(*EVENT_MESSAGES.schema)
+
+
 def from_records(records: DataFrame) -> DataFrame:
     """Kafka records as event messages. ``seq`` is unique and follows the order inside each partition."""
     return records.select(
@@ -87,7 +116,8 @@ def to_records(messages: DataFrame, batch_id: int) -> DataFrame:
     """Messages as Kafka records. Their further columns, such as a reject reason, travel as headers."""
     extras = {"batch": batch_id} | {name: name for name in messages.columns if name not in ("record_key", "payload")}
     headers = (f"struct('{name}' AS key, binary(string({value})) AS value)" for name, value in extras.items())
-    return messages.select(*named(key="record_key", value="payload", headers=f"array({', '.join(headers)})"))
+    time = {"timestamp": name for name in messages.columns if name in ("ingest_ts", "published_ts")}
+    return messages.select(*named(key="record_key", value="payload", headers=f"array({', '.join(headers)})", **time))
 
 
 def _as_published(messages: DataFrame) -> DataFrame:

@@ -1,42 +1,66 @@
 """What the sales channels want to hear as stock changes: stockout alerts and sellable totals per SKU.
 
-Both need a key's level from before the batch, which a streaming aggregation does not give. So they
-keep their state in a table: each batch looks its keys up there and writes back those that it changed.
+Both need a key's level from before the batch. Each batch is reduced to one run per key, and the state
+store answers with the opening and closing level of just those keys.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfledger.domain import LEVEL
+from shelfledger.functions.columns import derive, named
 from shelfledger.operators import alerts, availability, fold
-from shelfledger.operators.validation import valid
-from shelfledger.session import cached, together
+from shelfledger.operators.validation import IS_VALID, with_defaults
+from shelfledger.session import together
 from shelfledger.sources.stores import BatchLog, KeyedTable
 from shelfledger.sources.tables import INVENTORY_EVENTS
+from shelfledger.streaming import processors
+from shelfledger.streaming.keepers import ProcessorKeeper
+from shelfledger.streaming.relay import Relay
 from shelfledger.streaming.runner import Stage, StreamJob
 
+_MOVE = {"seq": "bigint", "record_key": "string", "d_on_hand": "bigint", "event_ts": "timestamp"}
+_SHELF_RUN = {
+    "record_key": "string",
+    "on_hand_net": fold.NET_TYPE,
+    "on_hand_floor": "bigint",
+    "events": "bigint",
+    "additions": "bigint",
+}
+_SHELF_STATE = {name: kind for name, kind in alerts.SHELF.items() if name != "record_key"}
+
 
 class StockoutAlerts(StreamJob):
     """Append an alert whenever a key runs out of stock, and whenever it is back."""
 
     def __init__(self, spark: SparkSession, events_path: str, alerts_path: str, state_path: str) -> None:
         self._alerts = BatchLog(spark, alerts_path, alerts.ALERT)
-        self._shelves = KeyedTable(spark, f"{state_path}/shelves", alerts.SHELF, ["record_key"])
-        events = fold.with_deltas(valid(INVENTORY_EVENTS.stream(spark, events_path)))
-        moves = events.select("seq", "record_key", "d_on_hand", "event_ts")
-        super().__init__(Stage(moves, self._take, f"{state_path}/intake"), outputs=[alerts_path])
+        self._moves = Relay(spark, f"{state_path}/moves", _MOVE)
+        self._runs = Relay(spark, f"{state_path}/runs", _SHELF_RUN)
+        shelves = processors.advance(self._runs.stream(), processors.next_shelf, _SHELF_STATE)
+        super().__init__(
+            Stage(_checked_events(spark, events_path), self._take, f"{state_path}/intake"),
+            Stage(shelves, self._runs.tidying(self._moves.tidying(self._watch)), f"{state_path}/shelves"),
+            inputs={INVENTORY_EVENTS.name: events_path},
+            outputs=[alerts_path],
+        )
 
     def result(self) -> DataFrame:
         """All alerts."""
         return self._alerts.read()
 
-    def _take(self, moves: DataFrame, batch_id: int) -> None:
-        opening = self._shelves.read(before=batch_id, keys_of=moves)
-        with cached(alerts.watch_shelves(moves, opening)) as noted:
-            together(
-                self.spark,
-                lambda: self._alerts.append(batch_id, noted.where("alert IS NOT NULL")),
-                lambda: self._shelves.merge(batch_id, noted.where("is_last")),
-            )
+    def _take(self, checked: DataFrame, batch_id: int) -> None:
+        moves = fold.with_deltas(checked.where("passed"))
+        # The next stage reads a batch's moves as soon as it sees its runs.
+        self._moves.send(batch_id, moves)
+        together(
+            self.spark,
+            lambda: self._runs.send(batch_id, fold.summarise(moves, additions="IF(d_on_hand > 0, 1L, 0L)")),
+            lambda: self._count(batch_id, checked, rejected="NOT passed"),
+        )
+
+    def _watch(self, shelves: DataFrame, batch_id: int) -> None:
+        earliest = named(**{name: f"min_by({name}_before, run)" for name in _SHELF_STATE})
+        opening = shelves.groupBy("record_key").agg(*earliest).where("version IS NOT NULL")
+        self._alerts.append(batch_id, alerts.watch_shelves(self._moves.read(Relay.runs_in(shelves)), opening))
 
 
 class SkuAvailability(StreamJob):
@@ -44,17 +68,36 @@ class SkuAvailability(StreamJob):
 
     def __init__(self, spark: SparkSession, events_path: str, totals_path: str, state_path: str) -> None:
         self._totals = KeyedTable(spark, totals_path, availability.SKU_TOTALS, ["sku"])
-        self._levels = KeyedTable(spark, f"{state_path}/levels", LEVEL, ["record_key"])
-        events = valid(INVENTORY_EVENTS.stream(spark, events_path)).selectExpr(*fold.INPUT_COLUMNS)
-        super().__init__(Stage(events, self._take, f"{state_path}/intake"), outputs=[totals_path])
+        self._keeper = ProcessorKeeper(spark, state_path, self._send_changes)
+        self._changes = Relay(spark, f"{state_path}/changes", availability.SKU_TOTALS)
+        sums = {name: f"sum({name})" for name in availability.SKU_TOTALS if name != "sku"}
+        totals = self._changes.stream().groupBy("sku").agg(*named(**sums, run="max(run)"))
+        super().__init__(
+            Stage(_checked_events(spark, events_path), self._take, f"{state_path}/intake"),
+            *self._keeper.stages,
+            Stage(totals, self._changes.tidying(self._store), f"{state_path}/totals"),
+            inputs={INVENTORY_EVENTS.name: events_path},
+            outputs=[totals_path],
+        )
 
     def result(self) -> DataFrame:
         """The totals of every SKU."""
         return self._totals.read()
 
-    def _take(self, events: DataFrame, batch_id: int) -> None:
-        with cached(self._levels.read(before=batch_id, keys_of=events)) as opening:
-            self._levels.merge(batch_id, fold.advance_levels(opening, fold.summarise(events)))
-            closing = self._levels.changed_by(batch_id)
-            stored = self._totals.read(before=batch_id, keys_of=closing)
-            self._totals.merge(batch_id, availability.revised_sku_totals(stored, opening, closing))
+    def _take(self, checked: DataFrame, batch_id: int) -> None:
+        together(
+            self.spark,
+            lambda: self._keeper.submit(batch_id, checked.where("passed")),
+            lambda: self._count(batch_id, checked, rejected="NOT passed"),
+        )
+
+    def _send_changes(self, levels: DataFrame, batch_id: int) -> None:
+        self._changes.send(batch_id, availability.sku_total_changes(levels))
+
+    def _store(self, totals: DataFrame, batch_id: int) -> None:
+        self._totals.merge(batch_id, totals)
+
+
+def _checked_events(spark: SparkSession, events_path: str) -> DataFrame:
+    logged = with_defaults(INVENTORY_EVENTS.stream(spark, events_path))
+    return derive(logged, passed=IS_VALID).select(*fold.INPUT_COLUMNS, "passed")

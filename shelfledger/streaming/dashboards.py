@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfledger.domain import DEMAND_TYPES
 from shelfledger.functions.columns import named
+from shelfledger.functions.text import one_of
 from shelfledger.operators import monitoring, sales
-from shelfledger.operators.validation import valid
+from shelfledger.operators.validation import IS_VALID, valid, with_defaults
 from shelfledger.sources.stores import KeyedTable
 from shelfledger.sources.tables import INVENTORY_EVENTS
 from shelfledger.streaming.runner import Stage, StreamJob
@@ -19,12 +21,17 @@ class HourlyMetrics(StreamJob):
     def __init__(self, spark: SparkSession, events_path: str, metrics_path: str, state_path: str) -> None:
         hours = monitoring.hourly_throughput(INVENTORY_EVENTS.stream(spark, events_path))
         self._metrics = KeyedTable(spark, metrics_path, dict(hours.dtypes), ["hour_start"])
-        super().__init__(Stage(hours, self._store, f"{state_path}/hours"), outputs=[metrics_path])
+        counting = Stage(hours, self._store, f"{state_path}/hours")
+        super().__init__(counting, inputs={INVENTORY_EVENTS.name: events_path}, outputs=[metrics_path])
 
     def result(self) -> DataFrame:
         """The figures of every hour."""
         return self._metrics.read()
 
+    def counts(self) -> DataFrame:
+        """The hours tell what was received and rejected."""
+        return self.result().select(*named(input_table=f"'{INVENTORY_EVENTS.name}'"), "received", "rejected")
+
     def _store(self, hours: DataFrame, batch_id: int) -> None:
         self._metrics.merge(batch_id, hours)
 
@@ -32,20 +39,17 @@ class HourlyMetrics(StreamJob):
 class SalesWindows(StreamJob):
     """Keep each SKU's sales in sliding windows of event time, leaving out sales whose time is implausible.
 
-    By default every window stays open. With ``close_after``, such as '3 days', windows that far
-    behind the newest sale leave the state, and a sale that still comes for one is not counted.
+    Every window stays open, because the log's clock may step back by any amount.
     """
 
-    def __init__(
-        self, spark: SparkSession, events_path: str, windows_path: str, state_path: str, close_after: str | None = None
-    ) -> None:
-        demand = sales.demand(valid(INVENTORY_EVENTS.stream(spark, events_path)))
-        timely = demand.where(sales.HAS_PLAUSIBLE_TIME)
-        windows = sales.sliding_windows(timely.withWatermark("event_ts", close_after) if close_after else timely)
-        left_out = demand.agg(*named(left_out=f"count_if(NOT {sales.HAS_PLAUSIBLE_TIME})"))
+    def __init__(self, spark: SparkSession, events_path: str, windows_path: str, state_path: str) -> None:
+        logged = INVENTORY_EVENTS.stream(spark, events_path)
+        windows = sales.sliding_windows(sales.demand(valid(logged)).where(sales.HAS_PLAUSIBLE_TIME))
+        untimely = f"{IS_VALID} AND {one_of('event_type', DEMAND_TYPES)} AND NOT {sales.HAS_PLAUSIBLE_TIME}"
+        totals = named(received="count(*)", rejected=f"count_if(NOT ({IS_VALID}))", left_out=f"count_if({untimely})")
         self._windows = KeyedTable(spark, windows_path, dict(windows.dtypes), ["sku", "window_start"])
-        counting = Stage.with_totals(windows, left_out, self._store, f"{state_path}/windows")
-        super().__init__(counting, outputs=[windows_path])
+        counting = Stage.with_totals(windows, with_defaults(logged).agg(*totals), self._store, f"{state_path}/windows")
+        super().__init__(counting, inputs={INVENTORY_EVENTS.name: events_path}, outputs=[windows_path])
 
     def result(self) -> DataFrame:
         """The figures of every window, open ones included."""
@@ -53,7 +57,15 @@ class SalesWindows(StreamJob):
 
     def left_out(self) -> int:
         """How many sales were left out so far because of their time."""
-        return self._windows.notes(self._windows.next_id() - 1).get("left_out", 0)
+        return self._total("left_out")
+
+    def counts(self) -> DataFrame:
+        """The totals that the last batch noted."""
+        figures = {name: f"{self._total(name)}L" for name in ("received", "rejected")}
+        return self.spark.range(1).select(*named(input_table=f"'{INVENTORY_EVENTS.name}'", **figures))
+
+    def _total(self, name: str) -> int:
+        return self._windows.notes(self._windows.next_id() - 1).get(name, 0)
 
-    def _store(self, windows: DataFrame, left_out: DataFrame, batch_id: int) -> None:
-        self._windows.merge(batch_id, windows, notes=left_out.first().asDict())
+    def _store(self, windows: DataFrame, totals: DataFrame, batch_id: int) -> None:
+        self._windows.merge(batch_id, windows, notes=totals.first().asDict())

@@ -54,14 +54,16 @@ class TransferMatching(StreamJob):
         self._matches = KeyedTable(spark, matches_path, MATCH, ["out_seq", "in_seq"])
         self._journal = Journal(spark, f"{state_path}/journal", _LEG)
         logged = derive(with_defaults(INVENTORY_EVENTS.stream(spark, events_path)), arrival="unix_micros(ingest_ts)")
-        marked = logged.selectExpr(*_LEG, f"{IS_VALID} AND {correlated(TRANSFER_TYPES)} AS is_leg")
-        super().__init__(Stage(marked, self._take, f"{state_path}/legs"), outputs=[matches_path])
+        marked = logged.select(*_LEG, *named(passed=IS_VALID, is_leg=f"passed AND {correlated(TRANSFER_TYPES)}"))
+        pairing = Stage(marked, self._take, f"{state_path}/legs")
+        super().__init__(pairing, inputs={INVENTORY_EVENTS.name: events_path}, outputs=[matches_path])
 
     def result(self) -> DataFrame:
         """All pairs and overdue dispatches."""
         return self._matches.read()
 
     def _take(self, logged: DataFrame, batch_id: int) -> None:
+        self._count(batch_id, logged, rejected="NOT passed")
         tick = self._journal.record(batch_id, logged.where("is_leg"), logged)
         if tick is None:
             return

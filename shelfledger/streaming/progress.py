@@ -12,7 +12,6 @@ from pyspark.sql.streaming import listener
 
 from shelfledger.functions.columns import derive, named
 from shelfledger.sources.folders import Folder
-from shelfledger.sources.tables import EVENT_MESSAGES
 from shelfledger.streaming.runner import StreamJob
 from shelfledger.streaming.service import INTAKE_METRICS
 
@@ -20,18 +19,19 @@ logger = logging.getLogger(__name__)
 
 _LAST_REPORT_SECONDS = 60
 
-# The parts of Spark's progress messages that the report uses, and the error of a failed query.
+# The parts of Spark's progress messages that the report uses, the rows then waiting, and the error of a failed query.
 _RECORD = f"""
     name string, batchId bigint, timestamp timestamp, numInputRows bigint, batchDuration bigint,
     stateOperators array<struct<numRowsTotal: bigint, memoryUsedBytes: bigint>>,
-    observedMetrics struct<{INTAKE_METRICS}: struct<received: bigint, rejected: bigint, newest_micros: bigint>>,
-    error string"""
+    observedMetrics struct<{INTAKE_METRICS}: struct<received: bigint, rejected: bigint>>,
+    waiting bigint, error string"""
 
 
 class ProgressRecorder(listener.StreamingQueryListener):
     """Writes one small JSON file for every batch of a job's stages, and one for every failure."""
 
     def __init__(self, job: StreamJob, progress_path: str) -> None:
+        self._job = job
         self._stage_names = {stage.checkpoint_path for stage in job.stages}
         self._folder = Folder(job.spark, progress_path)
         self._folder.create()
@@ -45,7 +45,10 @@ class ProgressRecorder(listener.StreamingQueryListener):
     def onQueryProgress(self, event: listener.QueryProgressEvent) -> None:
         progress = event.progress
         if progress.name in self._stage_names and "addBatch" in progress.durationMs:
-            self._folder.write_json(f"{progress.runId}-{progress.batchId}.json", json.loads(progress.json))
+            record = json.loads(progress.json)
+            if progress.name == self._job.stages[0].checkpoint_path:
+                record["waiting"] = sum(waiting for *_, waiting in self._job.status())
+            self._folder.write_json(f"{progress.runId}-{progress.batchId}.json", record)
 
     def onQueryTerminated(self, event: listener.QueryTerminatedEvent) -> None:
         with self._ended:
@@ -73,18 +76,13 @@ def recording(job: StreamJob, progress_path: str) -> Iterator[None]:
         job.spark.streams.removeListener(recorder)
 
 
-def report(spark: SparkSession, progress_path: str, messages_path: str, max_reject_share: float = 0.05) -> DataFrame:
+def report(spark: SparkSession, progress_path: str, max_reject_share: float = 0.05) -> DataFrame:
     """One row per recorded batch or failure of the stock service: volume, speed, lag, state size and an ``alert``.
 
-    The lag of an intake batch is what remained after it of the log at ``messages_path``, in messages
-    and in time. The alert is 'failed' for a failure and 'rejects' for a batch with too many of these.
+    The lag of an intake batch is the input that was waiting when the batch was recorded. The alert is
+    'failed' for a failure and 'rejects' for a batch with too many of these.
     """
-    intake = f"observedMetrics.{INTAKE_METRICS}"
-    read_so_far = f"sum({intake}.received) OVER (PARTITION BY name ORDER BY batchId)"
-    log = EVENT_MESSAGES.read(spark, messages_path)
-    extent = log.selectExpr("struct(count(*) AS messages, max(unix_micros(ingest_ts)) AS newest_micros)").scalar()
-    records = spark.read.schema(_RECORD).json(progress_path).withColumn("log", extent)
-    batches = records.select(
+    batches = spark.read.schema(_RECORD).json(progress_path).select(
         *named(
             stage="substring_index(name, '/', -1)",
             batch_id="batchId",
@@ -92,9 +90,8 @@ def report(spark: SparkSession, progress_path: str, messages_path: str, max_reje
             duration_ms="batchDuration",
             rows_read="numInputRows",
             rows_per_second="try_divide(1000 * numInputRows, batchDuration)",
-            rejected=f"{intake}.rejected",
-            lag_messages=f"log.messages - {read_so_far}",
-            lag_micros=f"log.newest_micros - {intake}.newest_micros",
+            rejected=f"observedMetrics.{INTAKE_METRICS}.rejected",
+            lag_messages="waiting",
             state_rows="aggregate(stateOperators.numRowsTotal, 0L, (total, rows) -> total + rows)",
             state_bytes="aggregate(stateOperators.memoryUsedBytes, 0L, (total, bytes) -> total + bytes)",
             error="error",

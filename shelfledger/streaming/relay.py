@@ -1,6 +1,6 @@
 """Handing batches from one stage of a job to the next."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,6 +29,15 @@ class Relay:
         """What was sent, as a stream in which every micro-batch consists of whole runs."""
         return self._log.stream()
 
+    def read(self, runs: Iterable[int]) -> DataFrame:
+        """The rows of some recent runs."""
+        return self._log.read_batches(runs).drop("batch")
+
+    @staticmethod
+    def runs_in(rows: DataFrame) -> list[int]:
+        """The numbers of the runs that were waiting for a micro-batch, ascending."""
+        return sorted(row.run for row in rows.select("run").distinct().collect())
+
     def tidying(self, write: Callable[..., None]) -> Callable[..., None]:
         """The following stage's ``write``, extended so that the log does not grow while the job runs.
 

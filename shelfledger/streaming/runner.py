@@ -1,16 +1,18 @@
 """What all streaming jobs share: their make-up from Structured Streaming queries, and ways to run them."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from shelfledger.functions.columns import named
 from shelfledger.session import cached, default_settings, is_local
 from shelfledger.sources.folders import Folder
-from shelfledger.sources.topics import is_topic
+from shelfledger.sources.stores import BatchLog
+from shelfledger.sources.topics import Topic, is_topic
 
 Write = Callable[[DataFrame, int], None]
 
@@ -21,14 +23,6 @@ STATE_SETTINGS = {
     # A commit then uploads what the batch changed instead of a snapshot of the store.
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-# Without Hadoop's native library, the default ways to write checkpoint files on a local disk start
-# several shell commands per file.
-LOCAL_DISK_SETTINGS = {
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
-    ),
-    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
-}
 
 
 @dataclass(frozen=True)
@@ -68,7 +62,7 @@ class Stage:
         spark = self.rows.sparkSession
         settings = dict(STATE_SETTINGS)
         if is_local(spark):
-            settings |= LOCAL_DISK_SETTINGS | {"spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}
+            settings["spark.sql.shuffle.partitions"] = spark.sparkContext.defaultParallelism
         writer = self.rows.writeStream.outputMode("update").foreachBatch(self._handle).trigger(**trigger)
         with default_settings(spark, settings):
             return writer.start(queryName=self.checkpoint_path, checkpointLocation=self.checkpoint_path)
@@ -82,15 +76,31 @@ class Stage:
             self.write(rows, batch_id)
 
 
+class Tally:
+    """The rows that a stage has received and rejected, saved by batch so that a repeated one counts once."""
+
+    def __init__(self, spark: SparkSession, state_path: str, name: str = "tally") -> None:
+        schema = {"input_table": "string", "received": "bigint", "rejected": "bigint"}
+        self.log = BatchLog(spark, f"{state_path}/{name}", schema)
+
+    def record(self, batch_id: int, rows: DataFrame, table: str, rejected: str, received: str = "true") -> None:
+        """Count the ``rows`` that meet each condition, by the name of their input that ``table`` computes."""
+        counts = named(received=f"count_if({received})", rejected=f"count_if({rejected})")
+        self.log.append(batch_id, rows.groupBy(*named(input_table=table)).agg(*counts))
+
+
 class StreamJob(ABC):
     """A job of one or more ``stages``, of which each later one reads what the one before has written.
 
     Output folders recognise a repeated batch by its number, and a job without saved progress counts
     from zero. It therefore refuses ``outputs`` that are in use, where its batches would be ignored.
+    ``inputs`` has the address of each table that the first stage streams.
     """
 
-    def __init__(self, *stages: Stage, outputs: Iterable[str]) -> None:
+    def __init__(self, *stages: Stage, inputs: Mapping[str, str], outputs: Iterable[str]) -> None:
         self.stages = stages
+        self.inputs = inputs
+        self._tally = Tally(self.spark, stages[0].checkpoint_path.rpartition("/")[0])
         if not Folder(self.spark, stages[0].checkpoint_path).names():
             for address in outputs:
                 if not is_topic(address) and Folder(self.spark, address).names():
@@ -105,6 +115,16 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's main output so far, read back from where it is stored."""
 
+    def counts(self) -> DataFrame:
+        """Rows of ``input_table``, ``received`` and ``rejected`` that add up to what the job has processed."""
+        return self._tally.log.read()
+
+    def status(self) -> list[tuple[str, int, int, int]]:
+        """Per input: its name and the rows received, rejected and still waiting. The job may be running or not."""
+        sums = self.counts().groupBy("input_table").sum("received", "rejected").collect()
+        figures = dict.fromkeys(self.inputs, (0, 0)) | {name: (got or 0, bad or 0) for name, got, bad in sums}
+        return [(name, got, bad, self._waiting(self.inputs[name], got)) for name, (got, bad) in figures.items()]
+
     def run_available(self) -> None:
         """Process the input that is there now, then stop. For running the job on a schedule."""
         for stage in self.stages:
@@ -124,6 +144,21 @@ class StreamJob(ABC):
             for query in queries:
                 query.processAllAvailable()
 
+    def _count(self, batch_id: int, rows: DataFrame, rejected: str) -> None:
+        """Tally a batch of the job's only input."""
+        (table,) = self.inputs
+        self._tally.record(batch_id, rows, f"'{table}'", rejected)
+
+    def _waiting(self, address: str, received: int) -> int:
+        """A topic is counted from the saved offsets, a folder from the footers of its files."""
+        if not is_topic(address):
+            files = self.spark.read.schema("seq bigint").option("recursiveFileLookup", "true").parquet(address)
+            return files.count() - received
+        checkpoint = Folder(self.spark, self.stages[0].checkpoint_path)
+        done = [int(name) for name in checkpoint.names("commits") if name.isdigit()]
+        saved = checkpoint.read_text(f"offsets/{max(done)}").splitlines()[-1] if done else None
+        return Topic(self.spark, address).read(saved).count()
+
     @contextmanager
     def _running(self, interval: str) -> Iterator[list[StreamingQuery]]:
         with ExitStack() as stops:

@@ -2,21 +2,26 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfledger.functions.columns import derive
+from shelfledger.functions.columns import derive, named
 from shelfledger.operators import level_log
 from shelfledger.operators.codec import decode_levels
 from shelfledger.session import together
 from shelfledger.sources.stores import BatchLog, KeyedTable
 from shelfledger.sources.tables import STOCK_LEVEL_LOG
 from shelfledger.sources.topics import level_stream
+from shelfledger.streaming import processors
+from shelfledger.streaming.relay import Relay
 from shelfledger.streaming.runner import Stage, StreamJob
 
+_SERVED = {"version": "bigint", "seq": "bigint"}
+
 
 class LevelSubscriber(StreamJob):
     """Keep a serving table current from the levels published in a topic or a folder.
 
     Only a higher version replaces a row, so repeated and stale messages do no harm. A tombstone
-    deletes its key together with the version, and unreadable messages are quarantined.
+    deletes its key together with the version, and unreadable messages are quarantined. Versions are
+    kept in the state store, so a batch writes its changes without looking at the table.
     """
 
     def __init__(
@@ -26,16 +31,30 @@ class LevelSubscriber(StreamJob):
         self.quarantine = BatchLog(spark, quarantine_path, STOCK_LEVEL_LOG.schema)
         decoded = decode_levels(level_stream(spark, source))
         slim = derive(decoded, payload="IF(status = 'unreadable', payload, NULL)")
-        super().__init__(Stage(slim, self._take, f"{state_path}/subscription"), outputs=[serving_path, quarantine_path])
+        self._offers = Relay(spark, f"{state_path}/offers", {**level_log.SERVED_LEVEL, "deletes": "boolean"})
+        claims = self._offers.stream().select("record_key", "run", "deletes", *_SERVED)
+        served = processors.advance(claims, processors.next_served, _SERVED)
+        super().__init__(
+            Stage(slim, self._take, f"{state_path}/subscription"),
+            Stage(served, self._offers.tidying(self._serve), f"{state_path}/versions"),
+            inputs={STOCK_LEVEL_LOG.name: source},
+            outputs=[serving_path, quarantine_path],
+        )
 
     def result(self) -> DataFrame:
         """The serving table; ``seq`` is the message that each row came from."""
         return self._serving.read()
 
     def _take(self, decoded: DataFrame, batch_id: int) -> None:
-        changes = level_log.serving_changes(self._serving.read(before=batch_id, keys_of=decoded), decoded)
         together(
             self.spark,
-            lambda: self._serving.merge(batch_id, changes, delete_where="version IS NULL"),
+            lambda: self._offers.send(batch_id, level_log.best_offers(decoded)),
             lambda: self.quarantine.append(batch_id, decoded.where("status = 'unreadable'")),
+            lambda: self._count(batch_id, decoded, rejected="status = 'unreadable'"),
         )
+
+    def _serve(self, served: DataFrame, batch_id: int) -> None:
+        changed = served.where("seq IS DISTINCT FROM seq_before")
+        winners = changed.groupBy("record_key").agg(*named(seq="max_by(seq, run)"))
+        changes = winners.join(self._offers.read(Relay.runs_in(served)), ["record_key", "seq"], "left")
+        self._serving.merge(batch_id, changes, delete_where="seq IS NULL")

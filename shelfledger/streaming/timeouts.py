@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfledger.domain import KEYED_EVENT, RESERVATION_TYPES
+from shelfledger.domain import RESERVATION_TYPES
+from shelfledger.functions.columns import derive, named
 from shelfledger.functions.times import HOUR
 from shelfledger.operators import reservations
 from shelfledger.operators.reservations import RESERVATION_KEY
 from shelfledger.operators.validation import IS_VALID, correlated
-from shelfledger.sources.stores import KeyedTable
+from shelfledger.sources.stores import BatchLog
 from shelfledger.sources.tables import INVENTORY_EVENTS
 from shelfledger.streaming.journal import Journal
 from shelfledger.streaming.runner import Stage, StreamJob
@@ -17,28 +18,30 @@ class ReservationTimeouts(StreamJob):
     """Issue a RELEASE event for every reservation that still holds units ``hold_hours`` after it was placed.
 
     Time is the log's own clock, so any event can make a reservation fall due. Should an event turn
-    up afterwards with an arrival time before the deadline, the release is corrected under its id.
+    up afterwards with an arrival time before the deadline, a marked correction follows the release.
+    ``releases`` only ever grows, and no event id in it has two contents.
     """
 
     def __init__(
         self, spark: SparkSession, events_path: str, releases_path: str, state_path: str, hold_hours: int = 24
     ) -> None:
         self._hold = hold_hours * HOUR
-        self.releases = KeyedTable(spark, releases_path, KEYED_EVENT, RESERVATION_KEY)
+        self.releases = BatchLog(spark, releases_path, reservations.ISSUE)
         logged = reservations.with_movement(INVENTORY_EVENTS.stream(spark, events_path))
-        is_move = f"{IS_VALID} AND {correlated(RESERVATION_TYPES)}"
-        arrivals = logged.selectExpr(*reservations.MOVEMENT, f"{is_move} AS is_move")
+        marks = named(passed=IS_VALID, is_move=f"passed AND {correlated(RESERVATION_TYPES)}")
+        arrivals = logged.select(*reservations.MOVEMENT, *marks)
         balances = reservations.balances(arrivals.where("is_move"))
         self._journal = Journal(spark, f"{state_path}/journal", reservations.MOVEMENT | dict(balances.dtypes))
         watch = Stage.with_totals(arrivals, balances, self._take, f"{state_path}/reservations")
-        super().__init__(watch, outputs=[releases_path])
+        super().__init__(watch, inputs={INVENTORY_EVENTS.name: events_path}, outputs=[releases_path])
 
     def result(self) -> DataFrame:
         """Every timeout with its deadline and the units that it frees."""
-        releases = self.releases.read()
+        releases = self._standing().where("quantity_delta > 0")
         return releases.selectExpr(*RESERVATION_KEY, "event_ts AS deadline", "quantity_delta AS release_units")
 
     def _take(self, arrivals: DataFrame, balances: DataFrame, batch_id: int) -> None:
+        self._count(batch_id, arrivals, rejected="NOT passed")
         entries = arrivals.where("is_move").unionByName(balances, allowMissingColumns=True)
         tick = self._journal.record(batch_id, entries, arrivals)
         if tick is None:
@@ -47,6 +50,14 @@ class ReservationTimeouts(StreamJob):
         current = reservations.latest_balances(recent.where("balance IS NOT NULL"), self._hold)
         due = current.where(f"deadline >= {tick.horizon}L AND deadline < {tick.now}L")
         held = reservations.held_at_deadline(due, recent.where("balance IS NULL").selectExpr(*reservations.MOVEMENT))
-        # Only a reservation that was due before this batch can have a release to withdraw.
-        changes = held.where(f"held_units > 0 OR deadline < {tick.before}L")
-        self.releases.merge(batch_id, reservations.release_events(changes), delete_where="quantity_delta <= 0")
+        releases = reservations.release_events(derive(held, held_units="greatest(held_units, 0)"))
+        # Only a reservation that was due before this batch can have a release to correct.
+        revisits = tick.horizon < tick.before and not due.where(f"deadline < {tick.before}L").isEmpty()
+        issued = self._standing(f"event_ts >= timestamp_micros({tick.horizon}L)" if revisits else "false")
+        self.releases.append(batch_id, reservations.issues(releases, issued, revision=batch_id))
+
+    def _standing(self, among: str = "true") -> DataFrame:
+        """Each release's deadline and units after its corrections."""
+        issues = self.releases.read_batches(self.releases.ids()).where(among)
+        last = named(event_ts="max_by(event_ts, batch)", quantity_delta="max_by(release_units, batch)")
+        return issues.groupBy(*RESERVATION_KEY).agg(*last)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from shelfledger.operators.skew import SLICE_ROWS_SETTING
-from shelfledger.session import build_session
+from shelfledger.session import LOCAL_DISK_SETTINGS, build_session
 from tests import awkward
 
 
@@ -18,6 +18,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     os.environ["TZ"] = "UTC"
     time.tzset()
     settings = {
+        **LOCAL_DISK_SETTINGS,
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.shuffle.partitions": "2",
@@ -39,6 +40,16 @@ def tiny_slices(spark: SparkSession) -> Iterator[None]:
     spark.conf.unset(SLICE_ROWS_SETTING)
 
 
+@pytest.fixture
+def default_checkpoints(spark: SparkSession) -> Iterator[None]:
+    """Write streaming checkpoints the way a cluster does."""
+    for name in LOCAL_DISK_SETTINGS:
+        spark.conf.unset(name)
+    yield
+    for name, value in LOCAL_DISK_SETTINGS.items():
+        spark.conf.set(name, value)
+
+
 @pytest.fixture(scope="session")
 def data_root() -> str:
     """The folder that holds the data sets sf0.001, sf0.01 and sf0.1."""

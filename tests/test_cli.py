@@ -30,7 +30,7 @@ def test_a_streaming_job_catches_up_and_another_process_can_read_its_state(spark
     write(tmp_path / "events" / "1.parquet", [event(1, "SALE", 9), event(2, "RESERVATION", 2), event(3, quantity=4)])
     paths = (f"--{name}-path={tmp_path}/{name}" for name in ("events", "rejects", "state", "progress"))
     main(["event-stock-service", f"--levels-output={tmp_path}/levels", *paths], spark)
-    assert len(list(tmp_path.glob("progress/*.json"))) == 3
+    assert len(list(tmp_path.glob("progress/*.json"))) == 2
 
     export = ["export-state", f"--state-path={tmp_path}/state", f"--output-path={tmp_path}/out"]
     subprocess.run([sys.executable, "-m", "shelfledger", *export], cwd=Path(__file__).parent.parent, check=True)

@@ -46,6 +46,9 @@ def test_only_estimates_models_and_free_formats_lack_a_statement():
         "encoded_stock_levels",
         "reservation_release_risk",
         "stockout_risk",
+        "stream_feeds_to_log",
+        "stream_job_health",
+        "stream_level_publications",
         "stream_progress_report",
         "unusual_adjustments",
     }

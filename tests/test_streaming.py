@@ -1,6 +1,7 @@
 """Streaming jobs across batches, stops and restarts. Their results on whole logs are compared in test_queries."""
 
 import json
+import os
 from dataclasses import replace
 from itertools import count
 from pathlib import Path
@@ -15,7 +16,7 @@ from shelfledger.streaming.dashboards import HourlyMetrics, SalesWindows
 from shelfledger.streaming.intake import FeedsToLevels, IdempotentIntake
 from shelfledger.streaming.keepers import KEEPERS, saved_levels
 from shelfledger.streaming.matching import TransferMatching
-from shelfledger.streaming.service import EventStockService, StockService
+from shelfledger.streaming.service import EventStockService, StockService, processed_by_type
 from shelfledger.streaming.subscriber import LevelSubscriber
 from shelfledger.streaming.timeouts import ReservationTimeouts
 from tests.support import at, event, frame, rows, write
@@ -51,14 +52,14 @@ def published(seq, key="A:L", **level):
     return {"seq": seq, "record_key": key, "payload": json.dumps(level) if level else None}
 
 
-def test_the_service_takes_each_message_once_across_a_crash(spark, tmp_path):
+def test_the_service_takes_each_message_once_across_a_crash(spark, tmp_path, default_checkpoints):
     rig = Rig(spark, tmp_path, StockService, "levels", "dead", table=tables.EVENT_MESSAGES)
     rig.feed(message(2, "RECEIPT", 5), message(1, "SALE", 10))
     service = rig.feed(message(3, "SALE", 2), message(4, "THEFT"), crash=True)
 
     assert rows(drill.account_by_key(service)) == [("A:L", 3, 3, 0, 0, 1, 0)]
     assert service.stock.sink.read().count() == 2
-    assert rows(service.processed_by_type()) == [("RECEIPT", 1), ("SALE", 2)]
+    assert rows(processed_by_type(spark, f"{tmp_path}/state").where("events > 0")) == [("RECEIPT", 1), ("SALE", 2)]
 
     written = set(tmp_path.rglob("*.parquet"))
     rig.build().run_available()
@@ -67,7 +68,7 @@ def test_the_service_takes_each_message_once_across_a_crash(spark, tmp_path):
 
 def test_a_running_service_removes_the_runs_that_it_is_done_with(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(relay, "TIDY_EVERY", 1)
-    rig = Rig(spark, tmp_path, EventStockService, "levels", "rejects")
+    rig = Rig(spark, tmp_path, EventStockService, "levels", "rejects", keeper="aggregate")
     (tmp_path / "inbox").mkdir()
     service = rig.build()
     for seq, kind in enumerate(["SALE", "RECEIPT", "RECEIPT"]):
@@ -117,6 +118,29 @@ def test_state_is_restored_only_once(spark, tmp_path, keeper):
     assert rows(service.rejects.read(), "seq", "reject_reason") == [(3, "eventType")]
 
 
+@pytest.mark.parametrize("keeper", KEEPERS)
+def test_every_batch_is_published_although_later_stages_fall_behind(spark, tmp_path, keeper):
+    rig = Rig(spark, tmp_path, EventStockService, "levels", "rejects", keeper=keeper)
+    rig.feed(event(1, "SALE", 5 * 10**18, event_ts=at(days=-30_000)))
+    for held_back in (event(2, quantity=5), event(3, "SALE", 5 * 10**18, event_ts=at()), event(4, quantity=2)):
+        rig.deliver([held_back])
+        rig.build().stages[0].start(availableNow=True).awaitTermination()
+    service = rig.build()
+    service.run_available()
+
+    second, fourth = (at(minutes=seq).timestamp() * 1000 for seq in (2, 4))
+    by_seq = rows(service.stock.publications(), "seq", "batch_no", "version", "on_hand", "record_ms")
+    assert [level[1:] for level in by_seq] == [(0, 1, 0, 0), (1, 2, 5, second), (2, 3, 0, second), (3, 4, 2, fourth)]
+
+
+def test_a_backfilled_file_with_an_old_time_is_applied(spark, tmp_path):
+    rig = Rig(spark, tmp_path, HourlyMetrics, "metrics")
+    rig.feed(event(1))
+    os.utime(write(tmp_path / "inbox" / "backfill.parquet", [event(2)]), (0, 0))
+
+    assert rows(rig.feed(event(3)).result(), "received") == [(3,)]
+
+
 def test_a_service_recovers_from_its_own_output_but_will_not_write_over_it(spark, tmp_path):
     Rig(spark, tmp_path / "lost", EventStockService, "levels", "rejects").feed(event(1, quantity=5), event(2, "SALE"))
     published_before = f"{tmp_path}/lost/levels"
@@ -198,12 +222,13 @@ def test_sku_totals_follow_each_batch(spark, tmp_path):
 
 
 def test_sales_with_implausible_times_are_counted_apart(spark, tmp_path):
-    rig = Rig(spark, tmp_path, SalesWindows, "windows", close_after="3 days")
+    rig = Rig(spark, tmp_path, SalesWindows, "windows")
     rig.feed(event(1, "SALE", -2), event(2, "SALE", event_ts=at(days=900)))
     job = rig.feed(event(3, "SALE", 3, event_ts=at(), ingest_ts=at(hours=48)), event(4, "SALE", event_ts=at(days=-3)))
 
     assert rows(job.result(), "window_start", "units") == [(at(hours=hour), 5) for hour in (-18, -12, -6, 0)]
     assert job.left_out() == 2
+    assert job.status() == [("inventory_events", 4, 0, 0)]
 
 
 def test_a_reservation_times_out_unprompted_and_a_straggler_corrects_it(spark, tmp_path):
@@ -221,6 +246,12 @@ def test_a_reservation_times_out_unprompted_and_a_straggler_corrects_it(spark, t
     stragglers = [of_order(5, "FULFILLMENT", 1, "o1", 24), of_order(6, "RELEASE", 2, "o2", 3)]
     job = rig.feed(*stragglers, of_order(7, "FULFILLMENT", 4, "o1", 25), crash=True)
     assert rows(job.result()) == [("o1", "A:L", at(hours=24), 4)]
+    corrections = job.releases.read().join(releases.selectExpr("event_id AS corrects"), "corrects")
+    assert rows(corrections, "correlation_id", "event_type", "quantity_delta", "release_units", "reason") == [
+        ("o1", "RESERVATION", 1, 4, "corrected"),
+        ("o2", "RESERVATION", 2, 0, "withdrawn"),
+    ]
+    assert len(set(rows(job.releases.read(), "event_id"))) == job.releases.read().count() == 4
 
 
 def test_an_overdue_dispatch_is_flagged_until_a_straggler_answers_it(spark, tmp_path):
@@ -236,17 +267,19 @@ def test_an_overdue_dispatch_is_flagged_until_a_straggler_answers_it(spark, tmp_
 
 
 def test_the_progress_report_shows_lag_state_and_alerts(spark, tmp_path):
-    log = [message(1), message(2), message(3, "THEFT"), message(4)]
     rig = Rig(spark, tmp_path, StockService, "levels", "dead", table=tables.EVENT_MESSAGES)
-    rig.deliver(log[:2])
+    rig.deliver([message(1), message(2)])
     with progress.recording(rig.build(), f"{tmp_path}/progress"):
         rig.build().run_available()
-        rig.feed(log[2], crash=True)
-    report = progress.report(spark, f"{tmp_path}/progress", write(tmp_path / "log", log, tables.EVENT_MESSAGES))
-
-    intake = rows(report.where("stage = 'intake'"), "batch_id", "rows_read", "lag_messages", "lag_micros", "alert")
-    assert intake == [(None, None, None, None, "failed"), (0, 2, 2, 120e6, None), (1, 1, 1, 60e6, "rejects")]
-    assert rows(report.where("stage = 'levels' AND error IS NULL"), "state_rows") == [(1,), (1,)]
+    with progress.recording(rig.build(), f"{tmp_path}/progress"):
+        service = rig.feed(message(3, "THEFT"), crash=True)
+    rig.deliver([message(4)])
+    report = progress.report(spark, f"{tmp_path}/progress")
+
+    intake = rows(report.where("stage = 'intake'"), "batch_id", "rows_read", "lag_messages", "alert")
+    assert intake == [(None, None, None, "failed"), (0, 2, 0, None), (1, 1, 0, "rejects")]
+    assert rows(report.where("stage = 'processor' AND error IS NULL"), "state_rows") == [(1,), (1,)]
+    assert service.status() == [("event_messages", 3, 1, 1)]
 
 
 def test_a_replay_delivers_every_row_once_in_consecutive_ranges(spark, awkward_dir):
