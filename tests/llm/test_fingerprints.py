@@ -23,7 +23,8 @@ def test_peeling_recovers_every_difference(spark):
     pairs = [(lines(range(3000)), lines(range(2, 3001))), (lines(range(900)), lines(range(800, 1700))), (None, "")]
     pairs += [(" a\r\n\nb\na", "b\na"), (None, lines(range(200))), *((text, "one") for _, text in ODD_ROWS)]
     pairs += [tuple(lines(chance.sample(range(40), chance.randrange(30))) for _ in "ab") for _ in range(100)]
-    versions = spark.createDataFrame([(n, *pair, "stale") for n, pair in enumerate(pairs)], ["n", "text", "new", "fingerprint"])
+    rows = [(n, *pair, "stale") for n, pair in enumerate(pairs)]
+    versions = spark.createDataFrame(rows, ["n", "text", "new", "fingerprint"])
 
     compared = compare_versions(versions, ["new"])
 

@@ -35,7 +35,9 @@ def test_expressions_follow_precedence(text, postfix, freedom):
     assert Policy(FREEDOM).evaluate(parsed) == pytest.approx(freedom)
 
 
-@pytest.mark.parametrize("text", ["", "OR", "MIT AND", "(MIT", "()", "(A OR B) WITH C", "A WITH B WITH C", "A WITH (B)"])
+@pytest.mark.parametrize(
+    "text", ["", "OR", "MIT AND", "(MIT", "()", "(A OR B) WITH C", "A WITH B WITH C", "A WITH (B)"]
+)
 def test_malformed_expressions_are_refused(text):
     assert parse_expression(text) is None
 

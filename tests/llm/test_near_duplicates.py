@@ -52,7 +52,8 @@ def test_groups_equal_those_of_all_pairs_around_the_threshold(spark):
     # Copies with so many changes that only some are linked, and a chain in which only neighbours are.
     texts = [" ".join(f"x{n % 9}" if chance.random() < 0.03 else word for word in base) for n in range(120)]
     texts += [" ".join(chain[at : at + 74]) for at in range(0, 100, 10)]
-    texts += ["a b c d e f g", "A b C d e f g h", "p q r s t u", "p q r s t u v", "x y", "X\ty", "x y z", "É", "é", ""] * 2
+    texts += ["a b c d e f g", "A b C d e f g h", "p q r s t u", "p q r s t u v"] * 2
+    texts += ["x y", "X\ty", "x y z", "É", "é", ""] * 2
     chance.shuffle(texts)
 
     assert by_id(find_near_duplicates(numbered(spark, texts))) == by_all_pairs(texts)
@@ -60,9 +61,12 @@ def test_groups_equal_those_of_all_pairs_around_the_threshold(spark):
 
 def test_crowds_are_not_compared_pair_by_pair(spark, monkeypatch):
     compared, verify = [], near_duplicates._verified
-    monkeypatch.setattr(
-        near_duplicates, "_verified", lambda pairs, *rest: compared.append(pairs.distinct().count()) or verify(pairs, *rest)
-    )
+
+    def count_and_verify(pairs, *rest):
+        compared.append(pairs.distinct().count())
+        return verify(pairs, *rest)
+
+    monkeypatch.setattr(near_duplicates, "_verified", count_and_verify)
     quoting = [f"{prose(0, 80)} {prose(n, 20)}" for n in range(1, 601)]
     near_copies = [f"{prose(999, 100)} copy {n}" for n in range(600)]
 

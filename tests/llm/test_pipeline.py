@@ -7,7 +7,8 @@ from tests.llm.corpus import ODD_ROWS, by_id, documents, library_ids, prose
 
 def test_junk_and_copies_go_and_secrets_are_masked_before_packing(spark, tmp_path):
     # The password is made up for the test.
-    rows = [*ODD_ROWS, (20, prose(2, 90) + " again"), (21, "buy ### now " * 40), (22, prose(9, 80) + " password=a1b2c3d4e5")]
+    rows = [*ODD_ROWS, (20, prose(2, 90) + " again"), (21, "buy ### now " * 40)]
+    rows.append((22, prose(9, 80) + " password=a1b2c3d4e5"))
     documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
 
     plan = corpus_pipeline.run(spark, str(tmp_path))

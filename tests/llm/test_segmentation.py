@@ -8,7 +8,13 @@ from sentencepiece import SentencePieceProcessor
 
 from shelfledger.llm import queries
 from shelfledger.llm.lattice import Vocabulary
-from shelfledger.llm.segmentation import SCORE_UNITS_PER_NAT, decode_pieces, encode_n_best, expand_segmentations, segment
+from shelfledger.llm.segmentation import (
+    SCORE_UNITS_PER_NAT,
+    decode_pieces,
+    encode_n_best,
+    expand_segmentations,
+    segment,
+)
 from shelfledger.llm.tables import tokenizer_file
 from tests.llm.corpus import ODD_ROWS, by_id, documents, id_order
 
