@@ -50,4 +50,5 @@ def _apply_through(through_seq: int, logged: DataFrame, levels: KeyedTable, reje
     log = EventLog(pending)
     progress = {"through_seq": through_seq}
     rejects.append(run, log.rejects, progress)
-    levels.merge(run, advance_levels(levels.read(keys_of=pending), summarise(log.events, log.groups)), notes=progress)
+    runs = summarise(log.events, log.groups, log.sums)
+    levels.merge(run, advance_levels(levels.read(keys_of=pending), runs), notes=progress)

@@ -37,14 +37,19 @@ class EventLog:
         """How to divide the keys among tasks. Judging by the unvalidated rows means reading only two columns."""
         return OrderedGroups(self.logged)
 
+    @cached_property
+    def sums(self) -> str:
+        """The type in which to add up the quantities. Judging by the unvalidated rows means reading one column."""
+        return fold.sum_type(self.logged)
+
     def levels(self) -> DataFrame:
         """Each key's level after all its events."""
-        return fold.stock_levels(self.events, self.groups)
+        return fold.stock_levels(self.events, self.groups, self.sums)
 
     def ledger(self) -> DataFrame:
         """Every valid event with its effect on its key."""
-        return fold.ledger(self.events, self.groups)
+        return fold.ledger(self.events, self.groups, self.sums)
 
     def sliced_ledger(self) -> DataFrame:
         """The ledger, still divided by ``groups`` so that more running values can follow without a shuffle."""
-        return fold.ledger(self.groups.sliced(self.events), self.groups)
+        return fold.ledger(self.groups.sliced(self.events), self.groups, self.sums)

@@ -5,8 +5,8 @@ result depends on the order, so it is no plain sum. But any run of events acts o
 ``x -> max(floor, x + net)``, and two such runs make another. That lets Spark summarise the slices
 of a busy key in parallel, and apply a batch of events to stored levels without replaying the log.
 
-Huge sales from an empty shelf take a net beyond 64 bits although the level stays 0. Nets are therefore
-decimals, and a job fails only if a counter itself overflows.
+Huge sales from an empty shelf take a net beyond 64 bits although the level stays 0. Such quantities are
+summed as decimals, so a job fails only if a counter itself overflows.
 """
 
 from collections.abc import Sequence
@@ -37,7 +37,15 @@ def with_derived_figures(levels: DataFrame) -> DataFrame:
     return derive(levels, available_to_sell="greatest(on_hand, 0)", total_quantity="on_hand + in_transit")
 
 
-def summarise(events: DataFrame, groups: OrderedGroups | None = None, **tallies: str) -> DataFrame:
+def sum_type(events: DataFrame) -> str:
+    """The type for ``sums`` over any of ``events``. Integers are twice as fast, and exact while the whole fits."""
+    (volume,) = events.selectExpr("sum(abs(DOUBLE(quantity_delta)))").first()
+    return "bigint" if (volume or 0) < 2**60 else running.WIDE
+
+
+def summarise(
+    events: DataFrame, groups: OrderedGroups | None = None, sums: str = running.WIDE, **tallies: str
+) -> DataFrame:
     """One row per key that stands for all its ``events``.
 
     It has ``<counter>_net`` and ``<counter>_floor``, the first event's ``sku`` and ``location_id``,
@@ -48,7 +56,7 @@ def summarise(events: DataFrame, groups: OrderedGroups | None = None, **tallies:
     tallies = {"events": "1L", **tallies}
     single_steps = derive(
         groups.sliced(events),
-        **{f"{counter}_net": _delta(counter, "CAST(quantity_delta AS DECIMAL(19, 0))") for counter in COUNTERS},
+        **{f"{counter}_net": _delta(counter, f"CAST(quantity_delta AS {sums})") for counter in COUNTERS},
         **per_counter("{counter}_floor", "0L"),
         last_updated="event_ts",
         latest_ts="event_ts",
@@ -58,10 +66,12 @@ def summarise(events: DataFrame, groups: OrderedGroups | None = None, **tallies:
     return chain(pieces, groups.keys, [groups.slice_column], list(tallies)) if groups.is_sliced else pieces
 
 
-def stock_levels(events: DataFrame, groups: OrderedGroups | None = None, **tallies: str) -> DataFrame:
+def stock_levels(
+    events: DataFrame, groups: OrderedGroups | None = None, sums: str = running.WIDE, **tallies: str
+) -> DataFrame:
     """Each key's level after all its ``events``, starting from zero, and the sum of each tally."""
     counters = per_counter("{counter}", "BIGINT(greatest({counter}_floor, {counter}_net))")
-    levels = derive(summarise(events, groups, **tallies), **counters, version="events")
+    levels = derive(summarise(events, groups, sums, **tallies), **counters, version="events")
     return with_derived_figures(levels).selectExpr(*LEVEL, *tallies)
 
 
@@ -78,7 +88,7 @@ def advance_levels(opening: DataFrame, runs: DataFrame) -> DataFrame:
     return with_derived_figures(levels).selectExpr(*LEVEL)
 
 
-def ledger(events: DataFrame, groups: OrderedGroups | None = None) -> DataFrame:
+def ledger(events: DataFrame, groups: OrderedGroups | None = None, sums: str = running.WIDE) -> DataFrame:
     """Every event with its effect on its key. Spark prunes the columns that a caller does not use.
 
     Per counter there are the delta ``d_<counter>``, the value ``<counter>_before``, the value
@@ -89,7 +99,7 @@ def ledger(events: DataFrame, groups: OrderedGroups | None = None) -> DataFrame:
     """
     rows = (groups or OrderedGroups(events)).running(
         with_deltas(events),
-        **{f"{counter}_before": running.level_before(f"d_{counter}") for counter in COUNTERS},
+        **{f"{counter}_before": running.level_before(f"d_{counter}", sums) for counter in COUNTERS},
         version=running.total("1L"),
         posted_ts=running.maximum("ingest_ts"),
         next_ingest_ts=running.following("ingest_ts"),

@@ -16,6 +16,8 @@ from shelfledger.functions.columns import derive, named, struct_of, with_rank_am
 from shelfledger.operators import skew
 from shelfledger.session import cached, checkpointed
 
+WIDE = "decimal(19,0)"
+
 # Slices reach their tasks by hash. Cutting them this much finer than necessary evens out the collisions.
 _FINENESS = 4
 
@@ -105,15 +107,15 @@ def following(value: str) -> Measure:
     )
 
 
-def level_before(delta: str) -> Measure:
+def level_before(delta: str, sums: str = WIDE) -> Measure:
     """Just before the row, a counter that starts at 0, adds each ``delta`` and never falls below 0.
 
     Such a counter equals the plain running sum minus the lowest point that this sum has reached.
     A slice turns an opening level x into ``max(floor, x + net)``, and slices chain by the same rule.
-    The sums are decimals, because they may leave the 64 bits that the counter stays within.
+    The ``sums`` are decimals by default, because they may leave the 64 bits that the counter stays within.
     """
     return Measure(
-        f"CAST({delta} AS DECIMAL(19, 0))",
+        f"CAST({delta} AS {sums})",
         prefix="sum({value}) OVER {through} - {value}",
         local="BIGINT({prefix} - min({prefix}) OVER {through})",
         summary="struct(sum({value}) AS net, sum({value}) - min({prefix} + {value}) AS floor)",

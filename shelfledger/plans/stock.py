@@ -26,7 +26,7 @@ def stock_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 def stock_levels_chunked(spark: SparkSession, data_dir: str, slice_rows: int = 2_000) -> DataFrame:
     """The same levels with busy keys cut much finer than the session would cut them."""
     log = event_log(spark, data_dir)
-    return fold.stock_levels(log.events, OrderedGroups(log.logged, slice_rows=slice_rows))
+    return fold.stock_levels(log.events, OrderedGroups(log.logged, slice_rows=slice_rows), log.sums)
 
 
 def resume_from_state(spark: SparkSession, data_dir: str, runs: int = 3) -> DataFrame:
