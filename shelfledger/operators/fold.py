@@ -38,7 +38,7 @@ def with_derived_figures(levels: DataFrame) -> DataFrame:
 
 
 def sum_type(events: DataFrame) -> str:
-    """The type for ``sums`` over any of ``events``. Integers are twice as fast, and exact while the whole fits."""
+    """The type for ``sums`` over any of ``events``. Integers cost less, and are exact while the whole fits."""
     (volume,) = events.selectExpr("sum(abs(DOUBLE(quantity_delta)))").first()
     return "bigint" if (volume or 0) < 2**60 else running.WIDE
 
