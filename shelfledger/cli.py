@@ -107,13 +107,22 @@ def _run_batch(spark: SparkSession, job: Callable[..., DataFrame | None], show:
 
 
 def _run_stream(
-    spark: SparkSession, name: str, every: str | None, progress_path: str | None, check: str | None, **options: Any
+    spark: SparkSession,
+    name: str,
+    every: str | None,
+    progress_path: str | None,
+    check: str | None,
+    backlog: str | None,
+    batch_rows: int,
+    **options: Any,
 ) -> None:
     job = STREAM_JOBS[name](spark, **options)
     if check:
         health.Monitor(spark, f"{check}/checks", f"{check}/alerts").check({name: job}).show()
         return
     with progress.recording(job, progress_path) if progress_path else nullcontext():
+        if backlog:
+            job.work_off(backlog, batch_rows)
         if every:
             job.run_forever(every)
         else:
@@ -133,6 +142,8 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument("--every", help="such as '10 seconds'; without it, process what is there and stop")
             command.add_argument("--progress-path", help="a folder in which to record every batch's progress")
             command.add_argument("--check", help="do not run; record the job's counts, lag and alerts in this folder")
+            command.add_argument("--backlog", help="first move this folder's deliveries to the input, batch by batch")
+            command.add_argument("--batch-rows", type=int, default=500_000_000, help="rows per batch of the backlog")
         else:
             command.add_argument("--show", action="store_true", help="print the first rows of the result")
     return parser

@@ -2,7 +2,7 @@
 
 import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from typing import Any
 
@@ -21,6 +21,11 @@ class Folder:
         self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
         self._published: set[str] = set()
 
+    @property
+    def depth(self) -> int:
+        """How many steps lead from the root of the file system to this folder."""
+        return self._files.makeQualified(self._hadoop_path(self.path)).depth()
+
     def child(self, name: str) -> str:
         """The full path of an entry."""
         return f"{self.path}/{name}"
@@ -63,14 +68,15 @@ class Folder:
         finally:
             stream.close()
 
-    def move(self, name: str, new_name: str) -> None:
-        """Rename an entry in one step. Fails if the new name is taken."""
-        target = self._entry(new_name)
+    def move(self, name: str, new_name: str, into: "Folder | None" = None) -> None:
+        """Rename an entry in one step, here or ``into`` a folder on the same file system. Fails on a taken name."""
+        destination = into or self
+        target = destination._entry(new_name)
         self._files.mkdirs(target.getParent())
         if self._files.exists(target):
-            raise FileExistsError(f"another writer has published {self.child(new_name)}")
+            raise FileExistsError(f"another writer has published {destination.child(new_name)}")
         if not self._files.rename(self._entry(name), target):
-            raise OSError(f"cannot rename {self.child(name)} to {self.child(new_name)}")
+            raise OSError(f"cannot rename {self.child(name)} to {destination.child(new_name)}")
 
     @contextmanager
     def publishing(self, name: str) -> Iterator[str]:
@@ -84,6 +90,13 @@ class Folder:
             raise
         self._published.add(name)
 
+    @contextmanager
+    def adding(self, names: Iterable[str]) -> Iterator[None]:
+        """Count those of the subfolders ``names`` that the block creates as published by this object."""
+        missing = [name for name in names if not self.has(name)]
+        yield
+        self._published.update(filter(self.has, missing))
+
     def discard_own(self, name: str) -> None:
         """Remove a subfolder that this very object published, or a part of one. Anything else stays."""
         if name.partition("/")[0] in self._published:

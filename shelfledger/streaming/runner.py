@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfledger.functions.columns import named
 from shelfledger.session import cached, default_settings, is_local
+from shelfledger.sources.backlog import admit
 from shelfledger.sources.folders import Folder
 from shelfledger.sources.stores import BatchLog
 from shelfledger.sources.topics import Topic, is_topic
@@ -35,6 +36,7 @@ class Stage:
     rows: DataFrame
     write: Write
     checkpoint_path: str
+    output_mode: str = "update"
 
     @classmethod
     def with_totals(
@@ -63,7 +65,7 @@ class Stage:
         settings = dict(STATE_SETTINGS)
         if is_local(spark):
             settings["spark.sql.shuffle.partitions"] = spark.sparkContext.defaultParallelism
-        writer = self.rows.writeStream.outputMode("update").foreachBatch(self._handle).trigger(**trigger)
+        writer = self.rows.writeStream.outputMode(self.output_mode).foreachBatch(self._handle).trigger(**trigger)
         with default_settings(spark, settings):
             return writer.start(queryName=self.checkpoint_path, checkpointLocation=self.checkpoint_path)
 
@@ -76,6 +78,16 @@ class Stage:
             self.write(rows, batch_id)
 
 
+def fix_settings(spark: SparkSession, state_path: str, **settings: int) -> None:
+    """Save the settings that a job's state depends on, and refuse to go on from that state with other ones."""
+    folder = Folder(spark, state_path)
+    if not folder.has("settings"):
+        with folder.publishing("settings") as draft:
+            folder.write_json(f"{draft}/values.json", settings)
+    if (saved := folder.read_json("settings/values.json")) != settings:
+        raise ValueError(f"the state in {state_path} was built with {saved}, not with {settings}")
+
+
 class Tally:
     """The rows that a stage has received and rejected, saved by batch so that a repeated one counts once."""
 
@@ -130,6 +142,14 @@ class StreamJob(ABC):
         for stage in self.stages:
             stage.start(availableNow=True).awaitTermination()
 
+    def work_off(self, backlog_path: str, batch_rows: int) -> None:
+        """Move a backlog into the job's input folder and process it, in order and about ``batch_rows`` at a time."""
+        inbox, *others = self.inputs.values()
+        if others or is_topic(inbox):
+            raise ValueError("a backlog needs a job that reads one folder; a topic takes maxOffsetsPerTrigger")
+        for _ in admit(self.spark, backlog_path, inbox, batch_rows):
+            self.run_available()
+
     def run_forever(self, interval: str) -> None:
         """Look for new input every ``interval``, such as '10 seconds', until a stage fails or is stopped."""
         self.spark.streams.resetTerminated()
