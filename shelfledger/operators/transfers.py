@@ -1,7 +1,5 @@
 """Transfers between locations. A transfer is the dispatches and arrivals of one correlation id and SKU."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 
 from shelfledger.domain import TRANSFER_TYPES
@@ -9,7 +7,6 @@ from shelfledger.functions.columns import derive, named, sum_where
 from shelfledger.functions.times import floor_div, utc_date
 from shelfledger.operators.dedup import first_copies
 from shelfledger.operators.history import carried_forward
-from shelfledger.operators.skew import HotGroups
 from shelfledger.operators.validation import correlated
 
 TRANSFER_KEY = ["correlation_id", "sku"]
@@ -73,23 +70,22 @@ def on_the_road(legs: DataFrame, now: Column) -> DataFrame:
     return daily.select("sku", "stock_day", "units", "open_transfers")
 
 
-def pair_legs(
-    dispatches: DataFrame, arrivals: DataFrame, early_micros: int, late_micros: int, also_on: Sequence[str] = ()
-) -> DataFrame:
+def pair_legs(dispatches: DataFrame, arrivals: DataFrame, early_micros: int, late_micros: int, salts: int) -> DataFrame:
     """Each dispatch with the arrivals of its transfer from ``early_micros`` before to ``late_micros`` after it.
 
-    Dispatches need ``out_seq`` and ``out_micros``, arrivals ``in_seq`` and ``in_micros``. Time is
-    cut into periods as long as that range, so a dispatch meets only the arrivals of two periods.
-    A transfer with very many legs on either side is spread over several tasks.
+    Dispatches need ``out_seq`` and ``out_micros``, arrivals ``in_seq`` and ``in_micros``; both may be streams.
+    Time is cut into periods as long as that range, so a dispatch meets only the arrivals of two periods.
+    A transfer is spread over a grid of ``salts`` by ``salts`` cells. Each dispatch fills one row of it and
+    each arrival one column, so a pair meets exactly once, and whichever side is busy gets divided.
     """
     span = early_micros + late_micros + 1
     first_period = floor_div(f"(out_micros - {early_micros})", span)
     outs = derive(dispatches, period=f"explode(array({first_period}, {first_period} + 1))")
     ins = derive(arrivals, period=floor_div("in_micros", span))
 
-    keys = [*TRANSFER_KEY, *also_on, "period"]
-    busy_outs, busy_ins = HotGroups.of(outs, keys), HotGroups.of(ins, keys)
-    outs = busy_ins.repeat(busy_outs.deal_out(outs, "out_seq", "out_salt"), "in_salt")
-    ins = busy_outs.repeat(busy_ins.deal_out(ins, "in_seq", "in_salt"), "out_salt")
-    pairs = outs.join(ins, [*keys, "out_salt", "in_salt"]).drop("period", "out_salt", "in_salt")
-    return pairs.where(f"in_micros - out_micros BETWEEN {-early_micros} AND {late_micros}")
+    every_salt = f"explode(sequence(0, {salts - 1}))"
+    outs = derive(outs, out_salt=f"pmod(hash(out_seq), {salts})", in_salt=every_salt)
+    ins = derive(ins, in_salt=f"pmod(hash(in_seq), {salts})", out_salt=every_salt)
+    cell = ["period", "out_salt", "in_salt"]
+    pairs = outs.join(ins, [*TRANSFER_KEY, *cell]).drop(*cell)
+    return pairs.where(f"in_micros - out_micros >= {-early_micros} AND in_micros - out_micros <= {late_micros}")

@@ -7,11 +7,12 @@ from shelfledger.functions.columns import derive, named
 from shelfledger.functions.times import DAY
 from shelfledger.operators.transfers import IS_ARRIVAL, IS_DISPATCH, TRANSFER_KEY, pair_legs
 from shelfledger.operators.validation import IS_VALID, correlated, with_defaults
-from shelfledger.session import cached
+from shelfledger.session import together
 from shelfledger.sources.stores import KeyedTable
 from shelfledger.sources.tables import INVENTORY_EVENTS
-from shelfledger.streaming.journal import Journal, Tick
-from shelfledger.streaming.runner import Stage, StreamJob
+from shelfledger.streaming.deadlines import Deadlines
+from shelfledger.streaming.relay import Relay
+from shelfledger.streaming.runner import Stage, StreamJob, fix_settings
 
 MATCH: Schema = {
     "out_seq": "bigint",
@@ -39,6 +40,9 @@ class TransferMatching(StreamJob):
 
     A dispatch that has none when that time has passed on the log's clock gets a row without an
     arrival. Should an arrival with a time inside the range turn up afterwards, the row is withdrawn.
+
+    Legs meet in a stream-stream join, which spreads a transfer over ``salts`` squared tasks. A dispatch
+    enters it once more when it falls due, and is overdue for as long as that entry finds no partner.
     """
 
     def __init__(
@@ -49,65 +53,59 @@ class TransferMatching(StreamJob):
         state_path: str,
         early_days: int = 1,
         late_days: int = 7,
+        salts: int = 4,
     ) -> None:
-        self._early, self._late = early_days * DAY, late_days * DAY
+        self._late = late_days * DAY
         self._matches = KeyedTable(spark, matches_path, MATCH, ["out_seq", "in_seq"])
-        self._journal = Journal(spark, f"{state_path}/journal", _LEG)
+        self._deadlines = Deadlines(spark, f"{state_path}/deadlines", _LEG | {"deadline": "bigint"}, self._late)
+        self._legs = Relay(spark, f"{state_path}/legs", _LEG | {"is_new": "boolean", "is_due": "boolean"})
         logged = derive(with_defaults(INVENTORY_EVENTS.stream(spark, events_path)), arrival="unix_micros(ingest_ts)")
         marked = logged.select(*_LEG, *named(passed=IS_VALID, is_leg=f"passed AND {correlated(TRANSFER_TYPES)}"))
-        pairing = Stage(marked, self._take, f"{state_path}/legs")
-        super().__init__(pairing, inputs={INVENTORY_EVENTS.name: events_path}, outputs=[matches_path])
+
+        legs = self._legs.stream()
+        pairs = pair_legs(_dispatches(legs), _arrivals(legs), early_days * DAY, self._late, salts)
+        with_due = pairs.unionByName(_dispatches(legs).where("is_due"), allowMissingColumns=True)
+        findings = derive(with_due, run="greatest(out_run, in_run)")
+        super().__init__(
+            Stage(marked, self._take, f"{state_path}/intake"),
+            Stage(findings, self._legs.tidying(self._store), f"{state_path}/pairs", output_mode="append"),
+            inputs={INVENTORY_EVENTS.name: events_path},
+            outputs=[matches_path],
+        )
+        fix_settings(spark, state_path, early_days=early_days, late_days=late_days, salts=salts)
 
     def result(self) -> DataFrame:
         """All pairs and overdue dispatches."""
         return self._matches.read()
 
     def _take(self, logged: DataFrame, batch_id: int) -> None:
-        self._count(batch_id, logged, rejected="NOT passed")
-        tick = self._journal.record(batch_id, logged.where("is_leg"), logged)
-        if tick is None:
-            return
-        legs = derive(self._journal.since(tick.horizon - self._late - self._early), is_new=f"batch = {batch_id}")
-        dispatches = self._dispatches(legs, tick)
-        with cached(pair_legs(dispatches, _arrivals(legs), self._early, self._late, also_on=["scope"])) as pairs:
-            found = pairs.where("out_is_new OR in_is_new")
-            overdue = dispatches.where("falls_due").join(pairs.select("out_seq").distinct(), "out_seq", "left_anti")
-            withdrawn = found.where("was_due").select("out_seq").distinct()
-            added = found.unionByName(overdue, allowMissingColumns=True)
-            changes = added.unionByName(withdrawn, allowMissingColumns=True)
-            self._matches.merge(batch_id, changes, delete_where="sent IS NULL")
-
-    def _dispatches(self, legs: DataFrame, tick: Tick) -> DataFrame:
-        """The dispatches that the batch can concern, each with the ``scope`` of arrivals to compare it with.
-
-        One that is new or falls due needs all arrivals. The others have met the old ones before.
-        """
-        open_legs = derive(legs.where(IS_DISPATCH), deadline=f"arrival + {self._late}")
-        return open_legs.where(f"deadline >= {tick.horizon}L").select(
-            *TRANSFER_KEY,
-            *named(
-                out_seq="seq",
-                out_micros="arrival",
-                origin="location_id",
-                sent="abs(quantity_delta)",
-                out_is_new="is_new",
-                was_due=f"NOT is_new AND deadline < {tick.before}L",
-                falls_due=f"NOT was_due AND deadline < {tick.now}L",
-                scope="IF(is_new OR falls_due, 'all', 'new')",
-            ),
+        together(
+            self.spark,
+            lambda: self._send_legs(logged, batch_id),
+            lambda: self._count(batch_id, logged, rejected="NOT passed"),
         )
 
+    def _send_legs(self, logged: DataFrame, batch_id: int) -> None:
+        legs = derive(logged.where("is_leg").select(*_LEG), deadline=f"IF({IS_DISPATCH}, arrival + {self._late}, NULL)")
+        elapsed = self._deadlines.advance(batch_id, legs.where(IS_DISPATCH), logged)
+        new = derive(legs, is_new="true", is_due=f"deadline < {elapsed.now}L")
+        self._legs.send(batch_id, new.unionByName(derive(elapsed.due, is_new="false", is_due="true")))
+
+    def _store(self, findings: DataFrame, batch_id: int) -> None:
+        """``findings`` has the new pairs, and a row without an arrival for each dispatch that falls due."""
+        by_dispatch = findings.where("is_due").groupBy("out_seq", *TRANSFER_KEY, "origin", "sent")
+        due = by_dispatch.agg(*named(falls_due="any(in_seq IS NULL)", answered="any(in_seq IS NOT NULL)"))
+        overdue_or_withdrawn = due.where("falls_due != answered")
+        pairs = findings.where("is_new AND in_seq IS NOT NULL")
+        changes = pairs.unionByName(overdue_or_withdrawn, allowMissingColumns=True)
+        self._matches.merge(batch_id, changes, delete_where="answered IS TRUE")
+
+
+def _dispatches(legs: DataFrame) -> DataFrame:
+    own = named(out_seq="seq", out_micros="arrival", out_run="run", origin="location_id", sent="abs(quantity_delta)")
+    return legs.where(IS_DISPATCH).select(*TRANSFER_KEY, *own, "is_new", "is_due")
+
 
 def _arrivals(legs: DataFrame) -> DataFrame:
-    """The arrivals, once for each ``scope`` that they belong to."""
-    return legs.where(IS_ARRIVAL).select(
-        *TRANSFER_KEY,
-        *named(
-            in_seq="seq",
-            in_micros="arrival",
-            destination="location_id",
-            received="quantity_delta",
-            in_is_new="is_new",
-            scope="explode(IF(is_new, array('all', 'new'), array('all')))",
-        ),
-    )
+    own = named(in_seq="seq", in_micros="arrival", in_run="run", destination="location_id", received="quantity_delta")
+    return legs.where(IS_ARRIVAL).select(*TRANSFER_KEY, *own)

@@ -5,7 +5,7 @@ so the library need not be installed there.
 """
 
 import sys
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from operator import attrgetter
 
 from pyspark import cloudpickle
@@ -24,12 +24,12 @@ Step = Callable[[dict, Row], dict]
 """From a key's state and its next run, its new state. An empty state is none."""
 
 
-def advance(runs: DataFrame, step: Step, state: Schema) -> DataFrame:
-    """Per row of the stream ``runs``: ``record_key``, ``run``, the new state's fields and each ``<field>_before``."""
+def advance(runs: DataFrame, step: Step, state: Schema, keys: Sequence[str] = ("record_key",)) -> DataFrame:
+    """Per row of the stream ``runs``: its ``keys``, ``run``, the new state's fields and each ``<field>_before``."""
     before = {f"{name}_before": kind for name, kind in state.items()}
-    output = {"record_key": "string", "run": "bigint", **state, **before}
-    processor = _Stepper(step, StructType.fromDDL(ddl(state)))
-    return runs.groupBy("record_key").transformWithState(processor, ddl(output), outputMode="Update", timeMode="None")
+    output = {**dict.fromkeys(keys, "string"), "run": "bigint", **state, **before}
+    processor = _Stepper(step, StructType.fromDDL(ddl(state)), keys)
+    return runs.groupBy(*keys).transformWithState(processor, ddl(output), outputMode="Update", timeMode="None")
 
 
 def next_level(level: dict, run: Row) -> dict:
@@ -61,6 +61,14 @@ def next_served(served: dict, offer: Row) -> dict:
     return {"version": offer.version, "seq": offer.seq} if replaces else standing
 
 
+def next_release(release: dict, held: Row) -> dict:
+    """What a timeout frees once its reservation has been added up. One that never held units has no release."""
+    if not release and held.held_units <= 0:
+        return {}
+    item = {"sku": held.sku, "location_id": held.location_id}
+    return {**item, "deadline": held.deadline, "held_units": max(held.held_units, 0)}
+
+
 def _counter_after(state: dict, run: Row, counter: str) -> int:
     value = max(run[f"{counter}_floor"], state.get(counter, 0) + int(run[f"{counter}_net"]))
     if value >= 2**63:
@@ -69,20 +77,21 @@ def _counter_after(state: dict, run: Row, counter: str) -> int:
 
 
 class _Stepper(StatefulProcessor):
-    def __init__(self, step: Step, schema: StructType) -> None:
+    def __init__(self, step: Step, schema: StructType, keys: Sequence[str]) -> None:
         self._step = step
         self._schema = schema
+        self._keys = keys
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self._state = handle.getValueState(STATE_NAME, self._schema)
 
-    def handleInputRows(self, key: tuple[str], rows: Iterator[Row], timerValues: TimerValues) -> Iterator[Row]:
-        names = self._schema.names
+    def handleInputRows(self, key: tuple[str, ...], rows: Iterator[Row], timerValues: TimerValues) -> Iterator[Row]:
+        names, named_key = self._schema.names, dict(zip(self._keys, key))
         state = dict(zip(names, self._state.get() or ()))
         for run in sorted(rows, key=attrgetter("run")):
             before = {f"{name}_before": state.get(name) for name in names}
             state = self._step(state, run)
-            yield Row(record_key=key[0], run=run.run, **{name: state.get(name) for name in names}, **before)
+            yield Row(**named_key, run=run.run, **{name: state.get(name) for name in names}, **before)
         if state:
             self._state.update(tuple(state[name] for name in names))
         else:

@@ -1,17 +1,34 @@
-"""Timing out reservations that were neither shipped nor released."""
+"""Timing out reservations that were neither shipped nor released.
+
+Three stages keep their state in Spark's state store:
+
+1. An aggregation knows each reservation's deadline. Movements up to it are passed on, and so is a request
+   to add them up, once the deadline has passed and again whenever a straggler follows.
+2. A stream-stream join holds the movements and answers each request.
+3. A processor remembers the release of each timeout, so that a change becomes a correction.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfledger.domain import RESERVATION_TYPES
-from shelfledger.functions.columns import derive, named
+from shelfledger.domain import RESERVATION_TYPES, Schema
+from shelfledger.functions.columns import derive, named, struct_of
 from shelfledger.functions.times import HOUR
 from shelfledger.operators import reservations
-from shelfledger.operators.reservations import RESERVATION_KEY
+from shelfledger.operators.reservations import MOVEMENT, PLACED, RESERVATION_KEY, RESERVED_ITEM
+from shelfledger.operators.skew import look_up
 from shelfledger.operators.validation import IS_VALID, correlated
+from shelfledger.session import cached, together
 from shelfledger.sources.stores import BatchLog
 from shelfledger.sources.tables import INVENTORY_EVENTS
-from shelfledger.streaming.journal import Journal
-from shelfledger.streaming.runner import Stage, StreamJob
+from shelfledger.streaming import processors
+from shelfledger.streaming.deadlines import Deadlines
+from shelfledger.streaming.relay import Relay
+from shelfledger.streaming.runner import Stage, StreamJob, fix_settings
+
+_KEY: Schema = dict.fromkeys(RESERVATION_KEY, "string")
+_REQUEST: Schema = _KEY | {"deadline": "bigint", "salts": "bigint"}
+_ENTRY: Schema = MOVEMENT | {"salt": "bigint", "deadline": "bigint", "was_due": "boolean"}
+_RELEASE: Schema = {"sku": "string", "location_id": "string", "deadline": "bigint", "held_units": "bigint"}
 
 
 class ReservationTimeouts(StreamJob):
@@ -19,45 +36,79 @@ class ReservationTimeouts(StreamJob):
 
     Time is the log's own clock, so any event can make a reservation fall due. Should an event turn
     up afterwards with an arrival time before the deadline, a marked correction follows the release.
-    ``releases`` only ever grows, and no event id in it has two contents.
+    ``releases`` only ever grows, and no event id in it has two contents. A busy reservation is spread
+    over one more task for every ``moves_per_salt`` of its events.
     """
 
     def __init__(
-        self, spark: SparkSession, events_path: str, releases_path: str, state_path: str, hold_hours: int = 24
+        self,
+        spark: SparkSession,
+        events_path: str,
+        releases_path: str,
+        state_path: str,
+        hold_hours: int = 24,
+        moves_per_salt: int = 20_000,
     ) -> None:
         self._hold = hold_hours * HOUR
         self.releases = BatchLog(spark, releases_path, reservations.ISSUE)
+        self._deadlines = Deadlines(spark, f"{state_path}/deadlines", _REQUEST, self._hold)
+        self._entries = Relay(spark, f"{state_path}/entries", _ENTRY)
+        self._held = Relay(spark, f"{state_path}/held", _KEY | _RELEASE)
+
         logged = reservations.with_movement(INVENTORY_EVENTS.stream(spark, events_path))
         marks = named(passed=IS_VALID, is_move=f"passed AND {correlated(RESERVATION_TYPES)}")
-        arrivals = logged.select(*reservations.MOVEMENT, *marks)
-        balances = reservations.balances(arrivals.where("is_move"))
-        self._journal = Journal(spark, f"{state_path}/journal", reservations.MOVEMENT | dict(balances.dtypes))
-        watch = Stage.with_totals(arrivals, balances, self._take, f"{state_path}/reservations")
-        super().__init__(watch, inputs={INVENTORY_EVENTS.name: events_path}, outputs=[releases_path])
+        arrivals = logged.select(*MOVEMENT, *marks)
+        so_far = named(deadline=f"{PLACED} + {self._hold}", salts=f"count(*) DIV {moves_per_salt} + 1")
+        terms = arrivals.where("is_move").groupBy(*RESERVATION_KEY).agg(*so_far)
+        requested = _requested_moves(self._entries.stream())
+        released = processors.advance(self._held.stream(), processors.next_release, _RELEASE, RESERVATION_KEY)
+        super().__init__(
+            Stage.with_totals(arrivals, terms, self._take, f"{state_path}/intake"),
+            Stage(requested, self._entries.tidying(self._add_up), f"{state_path}/movements", output_mode="append"),
+            Stage(released, self._held.tidying(self._issue), f"{state_path}/releases"),
+            inputs={INVENTORY_EVENTS.name: events_path},
+            outputs=[releases_path],
+        )
+        fix_settings(spark, state_path, hold_hours=hold_hours, moves_per_salt=moves_per_salt)
 
     def result(self) -> DataFrame:
-        """Every timeout with its deadline and the units that it frees."""
-        releases = self._standing().where("quantity_delta > 0")
-        return releases.selectExpr(*RESERVATION_KEY, "event_ts AS deadline", "quantity_delta AS release_units")
-
-    def _take(self, arrivals: DataFrame, balances: DataFrame, batch_id: int) -> None:
-        self._count(batch_id, arrivals, rejected="NOT passed")
-        entries = arrivals.where("is_move").unionByName(balances, allowMissingColumns=True)
-        tick = self._journal.record(batch_id, entries, arrivals)
-        if tick is None:
-            return
-        recent = self._journal.since(tick.horizon - self._hold)
-        current = reservations.latest_balances(recent.where("balance IS NOT NULL"), self._hold)
-        due = current.where(f"deadline >= {tick.horizon}L AND deadline < {tick.now}L")
-        held = reservations.held_at_deadline(due, recent.where("balance IS NULL").selectExpr(*reservations.MOVEMENT))
-        releases = reservations.release_events(derive(held, held_units="greatest(held_units, 0)"))
-        # Only a reservation that was due before this batch can have a release to correct.
-        revisits = tick.horizon < tick.before and not due.where(f"deadline < {tick.before}L").isEmpty()
-        issued = self._standing(f"event_ts >= timestamp_micros({tick.horizon}L)" if revisits else "false")
-        self.releases.append(batch_id, reservations.issues(releases, issued, revision=batch_id))
-
-    def _standing(self, among: str = "true") -> DataFrame:
-        """Each release's deadline and units after its corrections."""
-        issues = self.releases.read_batches(self.releases.ids()).where(among)
-        last = named(event_ts="max_by(event_ts, batch)", quantity_delta="max_by(release_units, batch)")
-        return issues.groupBy(*RESERVATION_KEY).agg(*last)
+        """Every timeout with its deadline and the units that it frees, after all corrections."""
+        last = named(deadline="max_by(event_ts, revision)", release_units="max_by(release_units, revision)")
+        return self.releases.read().groupBy(*RESERVATION_KEY).agg(*last).where("release_units > 0")
+
+    def _take(self, arrivals: DataFrame, terms: DataFrame, batch_id: int) -> None:
+        together(
+            self.spark,
+            lambda: self._send_entries(arrivals, terms, batch_id),
+            lambda: self._count(batch_id, arrivals, rejected="NOT passed"),
+        )
+
+    def _send_entries(self, arrivals: DataFrame, terms: DataFrame, batch_id: int) -> None:
+        dated = look_up(arrivals.where("is_move"), terms, RESERVATION_KEY, row_id="seq")
+        # A deadline only ever moves back, so a movement that lies after it will never count.
+        with cached(dated.where("deadline IS NULL OR arrival <= deadline")) as counting:
+            wanted = counting.select(*_REQUEST).distinct()
+            elapsed = self._deadlines.advance(batch_id, wanted, arrivals)
+            due = wanted.where(f"deadline < {elapsed.now}L").unionByName(elapsed.due)
+            once = due.groupBy(*RESERVATION_KEY, "deadline").agg(*named(salts="max(salts)"))
+            requests = derive(once, was_due=f"deadline < {elapsed.before}L", salt="explode(sequence(0L, salts - 1))")
+            moves = counting.selectExpr(*MOVEMENT, "pmod(xxhash64(seq), salts) AS salt")
+            self._entries.send(batch_id, moves.unionByName(requests, allowMissingColumns=True))
+
+    def _add_up(self, requested: DataFrame, batch_id: int) -> None:
+        by_request = requested.groupBy(*RESERVATION_KEY, "run", "deadline", "was_due")
+        totals = by_request.agg(*named(held_units="sum(units)", placed=PLACED, item=RESERVED_ITEM))
+        # A request is void if an earlier reservation has turned up while it waited.
+        in_force = totals.where(f"deadline = placed + {self._hold}").select("*", "item.*")
+        last = in_force.groupBy(*RESERVATION_KEY).agg(*named(last=f"max_by({struct_of([*_RELEASE, 'was_due'])}, run)"))
+        self._held.send(batch_id, last.select(*RESERVATION_KEY, "last.*").where("held_units > 0 OR was_due"))
+
+    def _issue(self, released: DataFrame, batch_id: int) -> None:
+        self.releases.append(batch_id, reservations.issues(released.withColumnRenamed("run", "revision")))
+
+
+def _requested_moves(entries: DataFrame) -> DataFrame:
+    """Each request, which is an entry with a deadline, with the movements that count for it as of its ``run``."""
+    requests = entries.where("deadline IS NOT NULL").select(*RESERVATION_KEY, "salt", "run", "deadline", "was_due")
+    moves = entries.where("deadline IS NULL").selectExpr(*MOVEMENT, "salt", "run AS move_run")
+    return requests.join(moves, [*RESERVATION_KEY, "salt"]).where("move_run <= run AND arrival <= deadline")

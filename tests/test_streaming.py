@@ -254,6 +254,61 @@ def test_a_reservation_times_out_unprompted_and_a_straggler_corrects_it(spark, t
     assert len(set(rows(job.releases.read(), "event_id"))) == job.releases.read().count() == 4
 
 
+def test_an_earlier_reservation_moves_the_deadline_of_a_busy_order_back(spark, tmp_path):
+    def of_order(seq, kind, units, hour):
+        return event(seq, kind, units, correlation_id="o", ingest_ts=at(hours=hour))
+
+    first = [of_order(1, "RESERVATION", 5, 10), of_order(2, "RELEASE", 1, 20), of_order(3, "FULFILLMENT", 4, 30)]
+    second = [of_order(4, "RESERVATION", 2, 0), event(5, ingest_ts=at(days=2))]
+    rig = Rig(spark, tmp_path, ReservationTimeouts, "releases", moves_per_salt=1)
+    (tmp_path / "inbox").mkdir()
+    job = rig.build()
+    job.run_through(map(rig.deliver, [first, second]))
+
+    assert rows(job.releases.read(), "event_ts", "quantity_delta", "corrects") == [(at(hours=24), 6, None)]
+    with pytest.raises(ValueError, match="moves_per_salt"):
+        Rig(spark, tmp_path, ReservationTimeouts, "releases").build()
+
+
+@pytest.mark.parametrize(
+    "job_type, outputs, table",
+    [
+        (StockoutAlerts, ["output"], tables.INVENTORY_EVENTS),
+        (SkuAvailability, ["output"], tables.INVENTORY_EVENTS),
+        (LevelSubscriber, ["output", "quarantine"], tables.STOCK_LEVEL_LOG),
+    ],
+)
+def test_a_batch_of_ten_keys_touches_ten_of_a_thousand(spark, tmp_path, job_type, outputs, table):
+    def record(seq):
+        key = f"K{seq % 1000}"
+        return published(seq, key, version=seq + 1) if job_type is LevelSubscriber else event(seq, sku=key)
+
+    def deliveries():
+        yield rig.deliver(map(record, range(1000)))
+        catch_up()
+        # Stored rows are corrupted on purpose, so that the next batch would fail if it read any of them.
+        for stored in [*tmp_path.glob("output/**/*.parquet"), *tmp_path.glob("state/**/*.parquet")]:
+            stored.write_bytes(b"no longer Parquet")
+        yield rig.deliver(map(record, range(1000, 1010)))
+        last_batches.extend(catch_up())
+
+    def catch_up():
+        running = {query.name: query for query in spark.streams.active}
+        queries = [running[stage.checkpoint_path] for stage in job.stages]
+        for query in queries:
+            query.processAllAvailable()
+        return [batch for query in queries for batch in query.recentProgress if batch.batchId and batch.numInputRows]
+
+    rig, last_batches = Rig(spark, tmp_path, job_type, *outputs, table=table), []
+    (tmp_path / "inbox").mkdir()
+    job = rig.build()
+    job.run_through(deliveries())
+
+    assert [batch.numInputRows for batch in last_batches] == [10] * len(job.stages)
+    states = {(state.numRowsUpdated, state.numRowsTotal) for batch in last_batches for state in batch.stateOperators}
+    assert states == {(10, 1000)}
+
+
 def test_an_overdue_dispatch_is_flagged_until_a_straggler_answers_it(spark, tmp_path):
     def leg(seq, kind, day):
         return event(seq, kind, correlation_id="t", ingest_ts=at(days=day))
