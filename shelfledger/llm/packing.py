@@ -15,11 +15,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfledger.functions.columns import derive
 from shelfledger.llm.frames import Stored
 from shelfledger.llm.ragged import Ragged, offsets_of
 from shelfledger.llm.runtime import Columns, map_batches, ship_library
 from shelfledger.llm.tables import texts_of, whole_text
 from shelfledger.llm.tokenizing import BATCH_BYTES, encoder_for
+from shelfledger.operators.running import OrderedGroups, total
 
 _PIECES = (
     "doc_id bigint, start bigint, length bigint, loss_tokens bigint, doc_tokens bigint, ids binary, loss_mask binary"
@@ -64,8 +66,9 @@ def conversation_pieces(
     """The pieces of instruction data, with ``conv_id`` as ``doc_id``. Only turns in ``loss_roles`` bear loss.
 
     A conversation is its turns in the order of ``turn``, ``role`` and ``text``, nulls first, each followed by the end
-    id. A repeated row counts once. Each further ``turns_per_example`` turn numbers begin an example of their own, so
-    that no endless conversation has to fit into one row.
+    id. A repeated row counts once. Each further ``turns_per_example`` turns begin an example of their own, however
+    they are numbered, so that no endless conversation has to fit into one row or one task. Where such a border
+    falls among turns of the same number and role, a digest of their texts decides the side.
     """
 
     def cut(batch: pa.RecordBatch) -> Columns:
@@ -76,9 +79,8 @@ def conversation_pieces(
 
     rows = turns.selectExpr("CAST(conv_id AS bigint) AS conv_id", "turn", "role", f"{whole_text()} AS text").distinct()
     bears_loss = F.coalesce(F.col("role").isin(*loss_roles), F.lit(False)).alias("bears_loss")
-    examples = rows.groupBy("conv_id", F.expr(f"coalesce(turn, 0) DIV {turns_per_example}")).agg(
-        F.sort_array(F.collect_list(F.struct("turn", "role", "text", bears_loss))).alias("turns")
-    )
+    in_order = F.sort_array(F.collect_list(F.struct("turn", "role", "text", bears_loss))).alias("turns")
+    examples = _numbered(rows).groupBy("conv_id", F.expr(f"(ordinal - 1) DIV {turns_per_example}")).agg(in_order)
     return map_batches(examples.select("conv_id", "turns"), cut, _PIECES, by="turns", size=4096)
 
 
@@ -159,6 +161,13 @@ def dot_product_packing(demands: np.ndarray, capacity: tuple[int, ...]) -> tuple
     return bins, offsets
 
 
+def _numbered(turns: DataFrame) -> DataFrame:
+    """Distinct ``turns`` with their ``ordinal`` in their conversation, from 1. A long one is counted in slices."""
+    keyed = derive(turns, conversation="coalesce(string(conv_id), '')")
+    order = ["INT(turn IS NOT NULL)", "coalesce(turn, 0)", "coalesce(concat('=', role), '')", "sha2(text, 256)"]
+    return OrderedGroups(keyed, ["conversation"], order).running(keyed, ordinal=total("1L"))
+
+
 def _cut(doc_ids: pa.Array, ids: Ragged, mask: np.ndarray, limits: Limits) -> Columns:
     """Cut each example, none of which is empty, into the longest pieces that fit a sequence."""
     loss_before = offsets_of(mask)

@@ -83,6 +83,17 @@ def test_only_answers_bear_loss_and_the_loss_limit_cuts(spark):
     assert found == [(None, 0, [1, 1]), (1, 0, [0, 0, 0, 1, 1, 1]), (1, 6, [1, 0])]
 
 
+def test_examples_are_bounded_by_their_turns_however_these_are_numbered(spark, tiny_slices):
+    # The turns are made up for the test. Each is one letter, which with the end id makes two tokens.
+    unnumbered = [(1, None, "user", letter) for letter in "abcdefghijklmnopqrstuvwxyz"]
+    far_apart = [(2, 10**6 * number, "user", "a") for number in range(-1, 2)]
+    table = spark.createDataFrame(unnumbered + far_apart, "conv_id long, turn int, role string, text string")
+
+    pieces = packing.conversation_pieces(table, tokenizer_file(queries.WORD_TOKENIZER), 2, turns_per_example=10)
+
+    assert sorted((row.doc_id, row.doc_tokens) for row in pieces.collect()) == [(1, 12), (1, 20), (1, 20), (2, 6)]
+
+
 def test_no_documents_give_no_pieces(spark):
     assert queries.packing_plan(documents(spark, [])).isEmpty()
 
