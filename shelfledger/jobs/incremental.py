@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfledger.domain import LEVEL, REJECTED_EVENT
 from shelfledger.operators.event_log import EventLog
 from shelfledger.operators.fold import advance_levels, summarise, with_derived_figures
+from shelfledger.session import cached
 from shelfledger.sources.stores import BatchLog, KeyedTable
 from shelfledger.sources.tables import INVENTORY_EVENTS, STOCK_SNAPSHOT
 
@@ -50,5 +51,5 @@ def _apply_through(through_seq: int, logged: DataFrame, levels: KeyedTable, reje
     log = EventLog(pending)
     progress = {"through_seq": through_seq}
     rejects.append(run, log.rejects, progress)
-    runs = summarise(log.events, log.groups, log.sums)
-    levels.merge(run, advance_levels(levels.read(keys_of=pending), runs), notes=progress)
+    with cached(summarise(log.events, log.groups, log.sums)) as runs:
+        levels.merge(run, advance_levels(levels.read(keys_of=runs), runs), notes=progress)
