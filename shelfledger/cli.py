@@ -41,6 +41,12 @@ def export_state(spark: SparkSession, state_path: str, output_path: str) -> Data
     return spark.read.parquet(output_path)
 
 
+def export_expired(spark: SparkSession, logs_path: str, output_path: str) -> DataFrame:
+    """Write the list of folders that have left the stored logs, and may be deleted, to a new Parquet folder."""
+    upkeep.expired_folders(spark, logs_path).coalesce(1).write.parquet(output_path)
+    return spark.read.parquet(output_path)
+
+
 BATCH_JOBS: dict[str, Callable[..., DataFrame | None]] = {
     "query": run_query,
     "rebuild-levels": levels.rebuild_levels,
@@ -57,6 +63,7 @@ BATCH_JOBS: dict[str, Callable[..., DataFrame | None]] = {
     "compact-level-log": upkeep.compact_level_log,
     "merge-published-levels": upkeep.merge_published_levels,
     "enforce-retention": upkeep.enforce_retention,
+    "export-expired": export_expired,
     "sketch-activity": activity.sketch_activity,
     "estimate-activity": activity.estimate_activity,
     "report-progress": progress.report,

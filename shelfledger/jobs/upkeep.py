@@ -65,9 +65,9 @@ def enforce_retention(spark: SparkSession, logs_path: str, data_dir: str | None
     With ``data_dir``, its canonical log, dead letters and raw feeds are first copied in, divided by
     day. The latest canonical arrival counts as now. Whole days expire without being read, and only
     the day in which a log's limit falls is written again. Expired files of this run are deleted;
-    those of earlier runs leave the table and are logged, for their owner to delete.
+    those of earlier runs leave the table, and ``expired_folders`` lists them for their owner to delete.
     """
-    stored = {log.name: DailyTable(spark, f"{logs_path}/{log.name}", "log_day") for log in RETAINED_LOGS}
+    stored = _stored_logs(spark, logs_path)
 
     def copy(log: RetainedLog) -> None:
         rows = log.part(log.table.load(spark, data_dir))
@@ -86,6 +86,16 @@ def enforce_retention(spark: SparkSession, logs_path: str, data_dir: str | None
     return reduce(DataFrame.unionByName, together(spark, *(partial(sweep, log, latest) for log in RETAINED_LOGS)))
 
 
+def expired_folders(spark: SparkSession, logs_path: str) -> DataFrame:
+    """The ``log_name`` and ``folder`` of everything that has left the stored logs but is still on disk."""
+    found = [(name, path) for name, table in _stored_logs(spark, logs_path).items() for path in table.superseded()]
+    return spark.createDataFrame(found, "log_name string, folder string")
+
+
+def _stored_logs(spark: SparkSession, logs_path: str) -> dict[str, DailyTable]:
+    return {log.name: DailyTable(spark, f"{logs_path}/{log.name}", "log_day") for log in RETAINED_LOGS}
+
+
 def _expire(table: DailyTable, time_column: str, limit_micros: int) -> None:
     boundary = EPOCH + timedelta(days=limit_micros // DAY)
     survivors = table.read([boundary]).where(f"{time_column} >= timestamp_micros({limit_micros})")

@@ -1,9 +1,10 @@
-"""Stored outputs: plain Parquet in numbered ``batch=N`` folders, each of which appears whole or not at all.
+"""Stored outputs: plain Parquet in numbered folders, each of which appears whole or not at all.
 
 Nothing is overwritten in place. A reader therefore sees a table before or after a write, never a
 mix, and a job that dies half way can simply run again.
 """
 
+import re
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import date
@@ -22,6 +23,7 @@ Notes = Mapping[str, Any]
 OPENING_BATCH = -1
 
 _NOTES_FILE = "_notes.json"
+_VERSION = "version-"
 
 
 def _batch_name(batch_id: int) -> str:
@@ -105,7 +107,10 @@ class BatchLog:
 
 
 class SnapshotTable:
-    """A table that is replaced as a whole: its content is the batch with the highest number."""
+    """A table that is replaced as a whole: its content is the ``version-N`` folder with the highest number.
+
+    Spark does not take these folders for partitions, so a plain read of the table's path cannot mix versions.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
@@ -113,28 +118,29 @@ class SnapshotTable:
 
     def exists(self) -> bool:
         """Whether the table was ever written."""
-        return bool(self._folder.partitions("batch"))
+        return bool(self._versions())
 
-    def replace(self, rows: DataFrame, notes: Notes | None = None) -> DataFrame:
+    def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows``, which may be computed from the table itself, its content, and return it as stored."""
-        versions = BatchLog(self._spark, self._folder.path, dict(rows.dtypes))
-        version = versions.next_id()
-        versions.append(version, rows, notes or {})
-        return versions.read_batches([version]).drop("batch")
+        name = f"{_VERSION}{max(self._versions(), default=-1) + 1}"
+        with self._folder.publishing(name) as draft:
+            rows.write.parquet(self._folder.child(draft))
+        return self._spark.read.schema(rows.schema).parquet(self._folder.child(name))
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._spark.read.parquet(self._folder.child(self._current()))
+        if not (versions := self._versions()):
+            raise FileNotFoundError(f"no table has been written to {self._folder.path}")
+        return self._spark.read.parquet(versions[max(versions)])
 
-    def notes(self) -> Notes:
-        """The notes stored with the current rows."""
-        return self._folder.read_json(f"{self._current()}/{_NOTES_FILE}")
+    def superseded(self) -> list[str]:
+        """The folders of earlier versions, which their owner may delete once no reader is under way."""
+        return [path for _, path in sorted(self._versions().items())[:-1]]
 
-    def _current(self) -> str:
-        versions = self._folder.partitions("batch")
-        if not versions:
-            raise FileNotFoundError(f"no table has been written to {self._folder.path}")
-        return _batch_name(max(map(int, versions)))
+    def _versions(self) -> dict[int, str]:
+        """Each version's folder. Older tables call them ``batch=N``."""
+        found = filter(None, (re.fullmatch(rf"(?:{_VERSION}|batch=)(\d+)", name) for name in self._folder.names()))
+        return {int(match[1]): self._folder.child(match[0]) for match in found}
 
 
 class KeyedTable:
@@ -226,7 +232,6 @@ class DailyTable:
         self.day_column = day_column
         self._spark = spark
         self._folder = Folder(spark, path)
-        self._versions = SnapshotTable(spark, path)
 
     def days(self) -> list[date]:
         """The days that have rows, ascending."""
@@ -236,7 +241,7 @@ class DailyTable:
         """Replace the days that occur in ``rows``, and empty those of ``clear`` that do not."""
         cleared = {day.isoformat() for day in clear}
         kept = {day: batch for day, batch in self._batch_by_day().items() if day not in cleared}
-        batch_id = max(map(int, self._folder.partitions("batch")), default=-1) + 1
+        batch_id = self._last_batch() + 1
         with self._folder.publishing(_batch_name(batch_id)) as draft:
             # Rebalancing gives a small day one file and still spreads a large day over many tasks.
             writer = rows.hint("rebalance", self.day_column).write.partitionBy(self.day_column)
@@ -247,31 +252,41 @@ class DailyTable:
 
     def read(self, days: Iterable[date] | None = None) -> DataFrame:
         """The current rows of all days, or of the given ones."""
-        notes = self._versions.notes()
+        notes = self._notes()
         wanted = notes["days"].keys() if days is None else {day.isoformat() for day in days}
         names = [self._day_name(batch, day) for day, batch in notes["days"].items() if day in wanted]
         return _read_parts(self._spark, self._folder, names, notes["schema"]).selectExpr(*notes["schema"])
 
     def vacuum(self) -> list[str]:
-        """Remove the replaced day folders that this object wrote.
-
-        Returns the replaced folders of earlier runs, which no reader uses and their owner may delete.
-        """
+        """Remove the replaced day folders that this object wrote, and return those that stay ``superseded``."""
         for name in self._replaced():
             self._folder.discard_own(name)
+        return self.superseded()
+
+    def superseded(self) -> list[str]:
+        """The folders of replaced and cleared days, which no reader uses and their owner may delete."""
         return [self._folder.child(name) for name in self._replaced()]
 
     def _replaced(self) -> list[str]:
-        current = self._batch_by_day()
+        # Listing first keeps a batch that is published meanwhile from looking replaced.
+        batches, current = self._folder.partitions("batch"), self._batch_by_day()
         return sorted(
             self._day_name(batch, day)
-            for batch in map(int, self._folder.partitions("batch"))
+            for batch in map(int, batches)
             for day in self._folder.partitions(self.day_column, inside=_batch_name(batch))
             if current.get(day) != batch
         )
 
     def _batch_by_day(self) -> dict[str, int]:
-        return self._versions.notes()["days"] if self._versions.exists() else {}
+        return self._notes()["days"] if self._last_batch() >= 0 else {}
+
+    def _notes(self) -> Notes:
+        if (batch_id := self._last_batch()) < 0:
+            raise FileNotFoundError(f"no table has been written to {self._folder.path}")
+        return self._folder.read_json(f"{_batch_name(batch_id)}/{_NOTES_FILE}")
+
+    def _last_batch(self) -> int:
+        return max(map(int, self._folder.partitions("batch")), default=-1)
 
     def _day_name(self, batch_id: int, day: str) -> str:
         return f"{_batch_name(batch_id)}/{self.day_column}={day}"

@@ -40,11 +40,22 @@ def test_readers_see_the_old_table_or_the_new_one(spark, tmp_path, pairs):
     with pytest.raises((PySparkException, Py4JJavaError)):
         table.replace(spark.range(4).selectExpr("'b' AS key", "int(IF(id = 3, raise_error('lost'), id)) AS value"))
     assert rows(table.read()) == [("a", 1)]
-    assert [path.name for path in tmp_path.iterdir()] == ["batch=0"]
+    assert [path.name for path in tmp_path.iterdir()] == ["version-0"]
 
     table.replace(pairs(c=3))
     assert rows(table.read()) == [("c", 3)]
     assert rows(under_way) == [("a", 1)]
+    assert table.superseded() == [f"{tmp_path}/version-0"]
+    with pytest.raises(PySparkException, match="UNABLE_TO_INFER_SCHEMA"):
+        spark.read.parquet(str(tmp_path))
+
+
+def test_a_table_whose_versions_are_called_batches_goes_on(spark, tmp_path, pairs):
+    BatchLog(spark, tmp_path, PAIR).append(4, pairs(a=1))
+    table = SnapshotTable(spark, tmp_path)
+
+    assert rows(table.replace(table.read().union(pairs(b=2)))) == [("a", 1), ("b", 2)]
+    assert table.superseded() == [f"{tmp_path}/batch=4"]
 
 
 def test_upserts_and_deletes_survive_compaction(spark, tmp_path, pairs):
