@@ -30,9 +30,15 @@ def _batch_name(batch_id: int) -> str:
     return f"batch={batch_id}"
 
 
+def _versions(folder: Folder) -> dict[int, str]:
+    """The name of each version's subfolder. Older tables call them ``batch=N``."""
+    found = filter(None, (re.fullmatch(rf"(?:{_VERSION}|batch=)(\d+)", name) for name in folder.names()))
+    return {int(match[1]): match[0] for match in found}
+
+
 def _read_parts(spark: SparkSession, folder: Folder, names: Iterable[str], schema: Schema) -> DataFrame:
-    """The rows of some subfolders, with the ``batch`` that each came from."""
-    reader = spark.read.schema(ddl({**schema, "batch": "bigint"}))
+    """The rows of some subfolders, which may lie in different versions, with the ``batch`` that their path names."""
+    reader = spark.read.schema(ddl({**schema, "batch": "bigint"})).option("ignoreInvalidPartitionPaths", "true")
     paths = [folder.child(name) for name in names]
     return reader.option("basePath", folder.path).parquet(*paths) if paths else reader.parquet().limit(0)
 
@@ -118,29 +124,24 @@ class SnapshotTable:
 
     def exists(self) -> bool:
         """Whether the table was ever written."""
-        return bool(self._versions())
+        return bool(_versions(self._folder))
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows``, which may be computed from the table itself, its content, and return it as stored."""
-        name = f"{_VERSION}{max(self._versions(), default=-1) + 1}"
+        name = f"{_VERSION}{max(_versions(self._folder), default=-1) + 1}"
         with self._folder.publishing(name) as draft:
             rows.write.parquet(self._folder.child(draft))
         return self._spark.read.schema(rows.schema).parquet(self._folder.child(name))
 
     def read(self) -> DataFrame:
         """The current rows."""
-        if not (versions := self._versions()):
+        if not (versions := _versions(self._folder)):
             raise FileNotFoundError(f"no table has been written to {self._folder.path}")
-        return self._spark.read.parquet(versions[max(versions)])
+        return self._spark.read.parquet(self._folder.child(versions[max(versions)]))
 
     def superseded(self) -> list[str]:
         """The folders of earlier versions, which their owner may delete once no reader is under way."""
-        return [path for _, path in sorted(self._versions().items())[:-1]]
-
-    def _versions(self) -> dict[int, str]:
-        """Each version's folder. Older tables call them ``batch=N``."""
-        found = filter(None, (re.fullmatch(rf"(?:{_VERSION}|batch=)(\d+)", name) for name in self._folder.names()))
-        return {int(match[1]): self._folder.child(match[0]) for match in found}
+        return [self._folder.child(name) for _, name in sorted(_versions(self._folder).items())[:-1]]
 
 
 class KeyedTable:
@@ -225,7 +226,8 @@ class KeyedTable:
 class DailyTable:
     """A table divided by day, in which a write replaces whole days and leaves the others alone.
 
-    Each write notes which batch holds the current rows of every day.
+    Each write is a ``version-N`` folder and notes which version holds the current rows of every day. A plain
+    read of the table's path fails once there are several, instead of mixing a day's old and new rows.
     """
 
     def __init__(self, spark: SparkSession, path: str, day_column: str) -> None:
@@ -235,27 +237,30 @@ class DailyTable:
 
     def days(self) -> list[date]:
         """The days that have rows, ascending."""
-        return sorted(map(date.fromisoformat, self._batch_by_day()))
+        return sorted(map(date.fromisoformat, self._version_by_day()))
 
     def replace_days(self, rows: DataFrame, clear: Iterable[date] = ()) -> None:
         """Replace the days that occur in ``rows``, and empty those of ``clear`` that do not."""
         cleared = {day.isoformat() for day in clear}
-        kept = {day: batch for day, batch in self._batch_by_day().items() if day not in cleared}
-        batch_id = self._last_batch() + 1
-        with self._folder.publishing(_batch_name(batch_id)) as draft:
+        kept = {day: version for day, version in self._version_by_day().items() if day not in cleared}
+        version = max(_versions(self._folder), default=-1) + 1
+        with self._folder.publishing(f"{_VERSION}{version}") as draft:
             # Rebalancing gives a small day one file and still spreads a large day over many tasks.
             writer = rows.hint("rebalance", self.day_column).write.partitionBy(self.day_column)
             writer.parquet(self._folder.child(draft))
-            written = dict.fromkeys(self._folder.partitions(self.day_column, inside=draft), batch_id)
+            written = dict.fromkeys(self._folder.partitions(self.day_column, inside=draft), version)
             notes = {"schema": dict(rows.dtypes), "days": kept | written}
             self._folder.write_json(f"{draft}/{_NOTES_FILE}", notes)
 
     def read(self, days: Iterable[date] | None = None) -> DataFrame:
         """The current rows of all days, or of the given ones."""
-        notes = self._notes()
+        notes, versions = self._notes(), _versions(self._folder)
         wanted = notes["days"].keys() if days is None else {day.isoformat() for day in days}
-        names = [self._day_name(batch, day) for day, batch in notes["days"].items() if day in wanted]
-        return _read_parts(self._spark, self._folder, names, notes["schema"]).selectExpr(*notes["schema"])
+        names = [self._day_name(versions[version], day) for day, version in notes["days"].items() if day in wanted]
+        # To Spark, a version that is called ``batch=N`` has one more partition column, so it needs its own scan.
+        layouts = ([name for name in names if name.startswith(_VERSION) == plain] for plain in (True, False))
+        newer, older = (_read_parts(self._spark, self._folder, own, notes["schema"]) for own in layouts)
+        return newer.unionByName(older).selectExpr(*notes["schema"])
 
     def vacuum(self) -> list[str]:
         """Remove the replaced day folders that this object wrote, and return those that stay ``superseded``."""
@@ -268,25 +273,22 @@ class DailyTable:
         return [self._folder.child(name) for name in self._replaced()]
 
     def _replaced(self) -> list[str]:
-        # Listing first keeps a batch that is published meanwhile from looking replaced.
-        batches, current = self._folder.partitions("batch"), self._batch_by_day()
+        # Listing first keeps a version that is published meanwhile from looking replaced.
+        versions, current = _versions(self._folder), self._version_by_day()
         return sorted(
-            self._day_name(batch, day)
-            for batch in map(int, batches)
-            for day in self._folder.partitions(self.day_column, inside=_batch_name(batch))
-            if current.get(day) != batch
+            self._day_name(name, day)
+            for version, name in versions.items()
+            for day in self._folder.partitions(self.day_column, inside=name)
+            if current.get(day) != version
         )
 
-    def _batch_by_day(self) -> dict[str, int]:
-        return self._notes()["days"] if self._last_batch() >= 0 else {}
+    def _version_by_day(self) -> dict[str, int]:
+        return self._notes()["days"] if _versions(self._folder) else {}
 
     def _notes(self) -> Notes:
-        if (batch_id := self._last_batch()) < 0:
+        if not (versions := _versions(self._folder)):
             raise FileNotFoundError(f"no table has been written to {self._folder.path}")
-        return self._folder.read_json(f"{_batch_name(batch_id)}/{_NOTES_FILE}")
-
-    def _last_batch(self) -> int:
-        return max(map(int, self._folder.partitions("batch")), default=-1)
+        return self._folder.read_json(f"{versions[max(versions)]}/{_NOTES_FILE}")
 
-    def _day_name(self, batch_id: int, day: str) -> str:
-        return f"{_batch_name(batch_id)}/{self.day_column}={day}"
+    def _day_name(self, version_name: str, day: str) -> str:
+        return f"{version_name}/{self.day_column}={day}"

@@ -86,7 +86,7 @@ def test_sweeping_keeps_the_row_on_the_limit_and_can_be_repeated(spark, tmp_path
     assert tables.INVENTORY_EVENTS.load(spark, tmp_path).count() == len(arrivals)
     # The second sweep has written the day of the limit again, and must leave the first sweep's copy to its owner.
     ((log_name, folder),) = rows(upkeep.expired_folders(spark, tmp_path / "logs"))
-    assert log_name == "canonical" and folder.startswith(f"{tmp_path}/logs/canonical/batch=1/log_day=")
+    assert log_name == "canonical" and folder.startswith(f"{tmp_path}/logs/canonical/version-1/log_day=")
 
 
 def test_merging_the_same_levels_again_changes_no_value(spark, tmp_path, awkward_dir):

@@ -1,5 +1,6 @@
 """Stored outputs appear whole, survive repeats, and never lose what another run wrote."""
 
+import json
 from datetime import date
 
 import pytest
@@ -92,6 +93,21 @@ def test_replacing_a_day_leaves_the_others(spark, tmp_path, pairs):
     assert rows(table.read()) == [("a", 1, MONDAY), ("c", 3, TUESDAY)]
 
     table.replace_days(on(MONDAY, d=4), clear=[TUESDAY])
-    assert table.vacuum() == [f"{tmp_path}/batch=0/day={day}" for day in (MONDAY, TUESDAY)]
-    assert not (tmp_path / "batch=1" / f"day={TUESDAY}").exists()
+    assert table.vacuum() == [f"{tmp_path}/version-0/day={day}" for day in (MONDAY, TUESDAY)]
+    assert not (tmp_path / "version-1" / f"day={TUESDAY}").exists()
     assert rows(table.read()) == [("d", 4, MONDAY)]
+    assert rows(table.read([TUESDAY])) == []
+    with pytest.raises((PySparkException, Py4JJavaError), match="CONFLICTING_DIRECTORY_STRUCTURES"):
+        spark.read.parquet(str(tmp_path))
+
+
+def test_a_daily_table_whose_versions_are_called_batches_goes_on(spark, tmp_path, pairs):
+    pairs(a=1).write.parquet(f"{tmp_path}/batch=3/day={MONDAY}")
+    notes = {"schema": {**PAIR, "day": "date"}, "days": {str(MONDAY): 3}}
+    (tmp_path / "batch=3" / "_notes.json").write_text(json.dumps(notes))
+    table = DailyTable(spark, tmp_path, "day")
+    assert rows(table.read()) == [("a", 1, MONDAY)]
+
+    table.replace_days(pairs(b=2).selectExpr("*", f"DATE '{TUESDAY}' AS day"))
+
+    assert rows(table.read()) == [("a", 1, MONDAY), ("b", 2, TUESDAY)]
