@@ -25,7 +25,7 @@ from shelfledger.sources.tables import (
 from shelfledger.streaming import drill, health, progress
 from shelfledger.streaming.channels import SkuAvailability, StockoutAlerts
 from shelfledger.streaming.dashboards import HourlyMetrics, SalesWindows
-from shelfledger.streaming.intake import FeedsToLevels, FeedsToLog, IdempotentIntake
+from shelfledger.streaming.intake import FeedIntake, FeedsToLevels, FeedsToLog, IdempotentIntake
 from shelfledger.streaming.keepers import saved_levels
 from shelfledger.streaming.matching import TransferMatching
 from shelfledger.streaming.runner import StreamJob
@@ -73,7 +73,7 @@ def stream_level_publications(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_feeds_to_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON event log that the three live feeds become and the service consumes, numbered within each key."""
     outputs = _folders(spark, "log", "quarantine", "levels", "dead-letters", "state")
-    with Replay(spark, data_dir, FEEDS, position="unix_micros(received_ts)") as replay:
+    with Replay(spark, data_dir, FEEDS, position=FeedIntake.position) as replay:
         job = FeedsToLog(spark, *map(replay.inbox, FEEDS), LOCATIONS.path(data_dir), *outputs)
         job.run_through(replay.deliveries())
     numbered = OrderedGroups(job.result()).running(job.result(), key_position=running.total("1L"))
@@ -104,7 +104,7 @@ def stream_job_health(spark: SparkSession, data_dir: str) -> DataFrame:
             replay = copies.enter_context(Replay(spark, data_dir, [table], cuts=cuts))
             jobs[name] = job_type(spark, replay.inbox(table), *_folders(spark, *outputs, "state"))
             deliveries.append(replay.deliveries())
-        replay = copies.enter_context(Replay(spark, data_dir, FEEDS, "unix_micros(received_ts)", cuts=[outage]))
+        replay = copies.enter_context(Replay(spark, data_dir, FEEDS, FeedIntake.position, cuts=[outage]))
         places = [LOCATIONS.path(data_dir), *_folders(spark, "canonical", "quarantine", "levels", "state")]
         jobs["stream_feeds_to_levels"] = FeedsToLevels(spark, *map(replay.inbox, FEEDS), *places)
         deliveries.append(replay.deliveries())
@@ -146,7 +146,7 @@ def stream_dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_feeds_to_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each key's last published level after the three raw feeds have streamed in side by side."""
     outputs = _folders(spark, "canonical", "quarantine", "levels", "state")
-    with Replay(spark, data_dir, FEEDS, position="unix_micros(received_ts)") as replay:
+    with Replay(spark, data_dir, FEEDS, position=FeedIntake.position) as replay:
         job = FeedsToLevels(spark, *map(replay.inbox, FEEDS), LOCATIONS.path(data_dir), *outputs)
         job.run_through(replay.deliveries())
     return job.result()

@@ -4,8 +4,9 @@ Spark's own bounds on a trigger take files by their modification time. That can
 delivery, or let a later event overtake an earlier one, and either would change the stock.
 """
 
+import re
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -14,6 +15,10 @@ from pyspark.sql import SparkSession
 from shelfledger.functions.columns import named
 from shelfledger.sources.folders import Folder
 
+# Logs are in the order of the first of these columns, and raw feeds in that of the second.
+_POSITION_COLUMNS = "seq bigint, received_ts timestamp"
+_DELIVERY = re.compile(r"from--?\d+-[0-9a-f]{32}")
+
 
 class Stretch(NamedTuple):
     """Entries of a folder that hold ``rows`` rows between two positions of the log."""
@@ -28,19 +33,31 @@ class Stretch(NamedTuple):
         return Stretch(self.first, max(self.last, later.last), self.rows + later.rows, self.names + later.names)
 
 
-def admit(spark: SparkSession, backlog_path: str, inbox_path: str, batch_rows: int) -> Iterator[Stretch]:
-    """Each step moves the next files and folders of the backlog into the inbox, as one delivery.
+def admit(
+    spark: SparkSession, backlog_path: str, inbox_paths: Mapping[str, str], position: str, batch_rows: int
+) -> Iterator[str]:
+    """Each step moves the next range of ``position`` from the backlog into the inboxes, and yields that delivery.
 
-    They are gathered inside the backlog first, so after a failure at any point the rest is a backlog
-    again. Entries without rows stay where they are.
+    ``inbox_paths`` has the inbox for each subfolder of the backlog, or under the empty name for the backlog itself.
+    A delivery is gathered inside the backlog first, so after a failure the rest is a backlog again; one that had
+    reached only some inboxes is completed before all else. Entries without rows stay where they are.
     """
-    backlog, inbox = Folder(spark, backlog_path), Folder(spark, inbox_path)
-    for batch in plan_batches(_stretches(spark, backlog), batch_rows):
+    parts = {name: Folder(spark, Folder(spark, backlog_path).child(name)) for name in inbox_paths}
+    inboxes = {name: Folder(spark, path) for name, path in inbox_paths.items()}
+
+    def hand_over(delivery: str) -> str:
+        for name, part in parts.items():
+            if part.has(delivery):
+                part.move(delivery, delivery, into=inboxes[name])
+        return delivery
+
+    yield from map(hand_over, _deliveries(parts.values()) & _deliveries(inboxes.values()))
+    stretches = [stretch for name, part in parts.items() for stretch in _stretches(spark, name, part, position)]
+    for batch in plan_batches(stretches, batch_rows):
         delivery = f"from-{batch.first}-{uuid.uuid4().hex}"
-        for name in batch.names:
-            backlog.move(name, f"{delivery}/{name}")
-        backlog.move(delivery, delivery, into=inbox)
-        yield batch
+        for name, entry in (path.split("/") for path in batch.names):
+            parts[name].move(entry, f"{delivery}/{entry}")
+        yield hand_over(delivery)
 
 
 def plan_batches(stretches: Iterable[Stretch], batch_rows: int) -> list[Stretch]:
@@ -59,10 +76,16 @@ def plan_batches(stretches: Iterable[Stretch], batch_rows: int) -> list[Stretch]
     return batches
 
 
-def _stretches(spark: SparkSession, backlog: Folder) -> list[Stretch]:
-    """One for each entry of the backlog, from a scan of ``seq`` alone."""
-    positions = spark.read.schema("seq bigint").option("recursiveFileLookup", "true").parquet(backlog.path)
+def _deliveries(folders: Iterable[Folder]) -> set[str]:
+    return {name for folder in folders for name in folder.names() if _DELIVERY.fullmatch(name)}
+
+
+def _stretches(spark: SparkSession, name: str, part: Folder, position: str) -> list[Stretch]:
+    """One for each entry of a part of the backlog, listed as ``name/entry``, from a scan of the position alone."""
+    if not part.names():
+        return []
+    positions = spark.read.schema(_POSITION_COLUMNS).option("recursiveFileLookup", "true").parquet(part.path)
     steps = "split(regexp_replace(_metadata.file_path, '^[^/]*(//[^/]*)?/', ''), '/')"
-    by_entry = positions.groupBy(*named(entry=f"{steps}[{backlog.depth}]"))
-    figures = by_entry.agg(*named(first="min(seq)", last="max(seq)", rows="count(*)")).collect()
-    return [Stretch(first, last, rows, (unquote(entry),)) for entry, first, last, rows in figures]
+    by_entry = positions.groupBy(*named(entry=f"{steps}[{part.depth}]"))
+    figures = by_entry.agg(*named(first=f"min({position})", last=f"max({position})", rows="count(*)")).collect()
+    return [Stretch(first, last, rows, (f"{name}/{unquote(entry)}",)) for entry, first, last, rows in figures]

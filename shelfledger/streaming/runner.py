@@ -106,9 +106,11 @@ class StreamJob(ABC):
 
     Output folders recognise a repeated batch by its number, and a job without saved progress counts
     from zero. It therefore refuses ``outputs`` that are in use, where its batches would be ignored.
-    ``inputs`` has the address of each table that the first stage streams.
+    ``inputs`` has the address of each table that the first stage streams, and ``position`` orders their rows.
     """
 
+    position = "seq"
+
     def __init__(self, *stages: Stage, inputs: Mapping[str, str], outputs: Iterable[str]) -> None:
         self.stages = stages
         self.inputs = inputs
@@ -143,11 +145,14 @@ class StreamJob(ABC):
             stage.start(availableNow=True).awaitTermination()
 
     def work_off(self, backlog_path: str, batch_rows: int) -> None:
-        """Move a backlog into the job's input folder and process it, in order and about ``batch_rows`` at a time."""
-        inbox, *others = self.inputs.values()
-        if others or is_topic(inbox):
-            raise ValueError("a backlog needs a job that reads one folder; a topic takes maxOffsetsPerTrigger")
-        for _ in admit(self.spark, backlog_path, inbox, batch_rows):
+        """Move a backlog into the job's input folders and process it, in order and about ``batch_rows`` at a time.
+
+        For a job with several inputs, the backlog has a subfolder named after each one's table.
+        """
+        if any(map(is_topic, self.inputs.values())):
+            raise ValueError("a backlog needs a job that reads folders; a topic takes maxOffsetsPerTrigger")
+        inboxes = {name if len(self.inputs) > 1 else "": address for name, address in self.inputs.items()}
+        for _ in admit(self.spark, backlog_path, inboxes, self.position, batch_rows):
             self.run_available()
 
     def run_forever(self, interval: str) -> None:

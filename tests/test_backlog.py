@@ -1,7 +1,11 @@
 """A backlog is worked off in bounded batches, in the order of the log and without losing a row."""
 
-from shelfledger.sources.backlog import Stretch, plan_batches
-from shelfledger.sources.tables import EVENT_MESSAGES
+import pytest
+
+from shelfledger.sources.backlog import Stretch, admit, plan_batches
+from shelfledger.sources.folders import Folder
+from shelfledger.sources.tables import EVENT_MESSAGES, FEEDS, LOCATIONS, STORE_FEED, WAREHOUSE_FEED
+from shelfledger.streaming.intake import FeedsToLevels
 from shelfledger.streaming.service import DeadLetterRouter
 from tests.support import at, rows, write
 
@@ -27,3 +31,45 @@ def test_a_job_takes_a_backlog_by_position_whatever_its_files_are_called(spark,
     batches = rows(spark.read.parquet(f"{tmp_path}/dead"), "seq", "batch")
     assert batches == [(1, 0), (2, 0), (3, 1), (4, 1), (5, 1), (6, 1), (7, 2), (8, 2)]
     assert [path.name for path in backlog.iterdir()] == ["none.parquet"]
+
+
+def test_no_feed_of_a_backlog_overtakes_another(spark, tmp_path):
+    backlog, inboxes = tmp_path / "backlog", [tmp_path / feed.name for feed in FEEDS]
+    for minute, packs in [(1, 5), (3, 2)]:
+        receipt = {"movement_id": minute, "site_no": 1, "movement_code": "GR", "item_code": "A", "packs": packs}
+        receipt["received_ts"] = at(minutes=minute)
+        write(backlog / WAREHOUSE_FEED.name / f"{minute}.parquet", [receipt], WAREHOUSE_FEED)
+    sale = {"ticket_id": 1, "site_no": 1, "ticket_kind": "sale", "ticket_lines": [{"sku": "A", "units": 9}]}
+    write(backlog / STORE_FEED.name / "1.parquet", [sale | {"received_ts": at(minutes=2)}], STORE_FEED)
+    locations = write(tmp_path / "locations.parquet", [{"location_id": "L", "site_no": 1}], LOCATIONS)
+    for inbox in inboxes:
+        inbox.mkdir()
+    outputs = [f"{tmp_path}/{name}" for name in ("canonical", "quarantine", "levels", "state")]
+    job = FeedsToLevels(spark, *map(str, inboxes), locations, *outputs)
+
+    job.work_off(str(backlog), batch_rows=2)
+
+    assert rows(spark.read.parquet(outputs[0]), "event_id", "batch") == [("POS-1-1", 0), ("WMS-1", 0), ("WMS-3", 1)]
+    # The sale empties the shelf between the two receipts. Had it come last, nothing would be left.
+    assert rows(job.result(), "record_key", "on_hand", "version") == [("A:L", 2, 3)]
+
+
+def test_a_delivery_that_reached_only_one_inbox_is_completed_first(spark, tmp_path, monkeypatch):
+    for name, positions in {"a/wide": [1, 9], "b/early": [2], "b/late": [8], "b/next": [10]}.items():
+        write(tmp_path / "backlog" / f"{name}.parquet", [{"seq": seq} for seq in positions], EVENT_MESSAGES)
+    inboxes, move = {name: f"{tmp_path}/inbox/{name}" for name in "ab"}, Folder.move
+
+    def delivered() -> list[list[str]]:
+        steps = admit(spark, f"{tmp_path}/backlog", inboxes, "seq", batch_rows=1)
+        return [sorted(path.stem for path in tmp_path.glob("inbox/**/*.parquet")) for _ in steps]
+
+    def fail_at_second_inbox(folder, name, new_name, into=None):
+        if into is not None and into.path == inboxes["b"]:
+            raise OSError("lost")
+        move(folder, name, new_name, into)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="lost"):
+        patch.setattr(Folder, "move", fail_at_second_inbox)
+        delivered()
+
+    assert delivered() == [["early", "late", "wide"], ["early", "late", "next", "wide"]]
