@@ -5,8 +5,10 @@ and the XOR of their check values. In the difference of two sketches the shared
 are, and the others are peeled out of the cells that hold just one (Goodrich and Mitzenmacher, "Invertible Bloom
 Lookup Tables", 2011). All of it is built-in array functions within one row.
 
-A paragraph is a line with something visible in it, trimmed. A document is the set of its paragraphs, so their order
-and repeats do not count. A null, empty or blank text has none.
+A paragraph is a line with something visible in it, trimmed. So that one edit does not change all of a text without
+line breaks, a paragraph also ends after a sentence of over ``LONG_SENTENCE`` characters. Such a border depends on that
+sentence alone, and so stays where it is when the text around it changes. A document is the set of its paragraphs:
+their order and repeats do not count. A null, empty or blank text has none.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -17,7 +19,9 @@ from shelfledger.llm.tables import texts_of
 
 TABLES = 3
 WIDTH = 8
+LONG_SENTENCE = 120
 
+_LONG_SENTENCE = rf"(?<=[.!?\n]|\A)[ \t]*+[^.!?\n]{{{LONG_SENTENCE},}}+[.!?](?= )"
 # Each retry has four times the cells, up to a width that takes more paragraphs than a string can hold.
 _WIDEST = 1 << 29
 
@@ -59,7 +63,8 @@ def fingerprint_difference(old: Column, new: Column) -> Column:
 
 def paragraph_digests(text: Column) -> Column:
     """The distinct 64-bit digests of a text's paragraphs."""
-    lines = F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), lambda line: F.btrim(line, F.lit(" \t\v\f\r")))
+    broken = F.regexp_replace(F.coalesce(text, F.lit("")), _LONG_SENTENCE, "$0\n")
+    lines = F.transform(F.split(broken, "\n"), lambda line: F.btrim(line, F.lit(" \t\v\f\r")))
     return F.array_distinct(F.transform(F.array_remove(lines, ""), lambda line: F.xxhash64(line)))
 
 

@@ -1,6 +1,7 @@
 """Subtracting and peeling sketches recovers exactly the paragraphs that differ."""
 
 import random
+import re
 
 import xxhash
 from pyspark.sql import functions as F
@@ -14,7 +15,10 @@ def lines(numbers) -> str:
 
 
 def digests(text: str | None) -> set[int]:
-    paragraphs = {line.strip(" \t\v\f\r") for line in (text or "").split("\n")} - {""}
+    sentences = re.split(r"(?<=[.!?\n])", text or "")
+    followed = zip(sentences, [*sentences[1:], ""])
+    broken = "".join(own + "\n" * (len(own.lstrip(" \t")) > 120 and after[:1] == " ") for own, after in followed)
+    paragraphs = {line.strip(" \t\v\f\r") for line in broken.split("\n")} - {""}
     return {int.from_bytes(xxhash.xxh64_digest(line.encode(), seed=42), signed=True) for line in paragraphs}
 
 
@@ -54,3 +58,15 @@ def test_equal_texts_have_equal_fingerprints(spark):
     assert len(found) == len(ODD_ROWS) and len(set(prints.values())) == 7
     assert prints[1] == prints[2] == prints[3] and prints[7] == prints[2**63 - 1]
     assert fingerprint_documents(documents(spark, [])).isEmpty()
+
+
+def test_an_edit_in_a_text_without_line_breaks_stays_local(spark):
+    sentences = [f"Short {n}. {'😀' * 118}{n:02}!" for n in range(10)]
+    pairs = [(" ".join(sentences), " ".join(["Inserted.", *sentences])), ("😀" * 500_000, "😀" * 499_999)]
+    pairs += [(f"{'a' * n}. Old", f"{'a' * n}. New") for n in (119, 120)]
+    versions = spark.createDataFrame([(n, *pair) for n, pair in enumerate(pairs)], ["n", "text", "new"])
+
+    found = [row.new_diff for row in by_id(compare_versions(versions, ["new"]))]
+
+    assert [diff.likeness for diff in found] == [9 / 11, 0, 0, 1 / 3]
+    assert [diff.removed for diff in found] == [sorted(digests(old) - digests(new)) for old, new in pairs]
