@@ -47,7 +47,17 @@ def test_components_follow_long_chains_also_without_broadcasts(spark, monkeypatc
     assert [row.label for row in by_id(components.label(spark.range(63), "id", "label"))] == [0] * 60 + [60, 61, 61]
 
 
-def test_groups_equal_those_of_all_pairs_around_the_threshold(spark):
+@pytest.fixture(params=["broadcast", "shuffled"])
+def either_join(request, spark, monkeypatch):
+    """Run a test as a small corpus is joined, and again as one is in which no side fits a broadcast."""
+    if request.param == "shuffled":
+        monkeypatch.setattr(frames, "BROADCAST_IDS", -1)
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_groups_equal_those_of_all_pairs_around_the_threshold(spark, either_join):
     chance, base, chain = random.Random(1), prose(1, 120).split(), prose(2, 200).split()
     # Copies with so many changes that only some are linked, and a chain in which only neighbours are.
     texts = [" ".join(f"x{n % 9}" if chance.random() < 0.03 else word for word in base) for n in range(120)]
