@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfledger.functions.columns import derive, named
 from shelfledger.llm import (
+    fingerprints,
     html_extraction,
     license_scan,
     near_duplicates,
@@ -83,6 +84,11 @@ def packing_plan(docs: DataFrame) -> DataFrame:
     return placed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "loss_tokens")
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint, to be stored and subtracted from that of a later version."""
+    return fingerprints.fingerprint_documents(DOCUMENTS.load(spark, data_dir))
+
+
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's secrets: the number and a digest of those that fixed patterns find, and the spans of all."""
 
