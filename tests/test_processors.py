@@ -1,5 +1,7 @@
 """Keys that share a shard of a processor's state: their results, and the exchanges with the JVM that they cost."""
 
+from collections import defaultdict
+from random import Random
 from unittest.mock import Mock
 
 import pytest
@@ -57,3 +59,69 @@ def test_saved_levels_have_a_row_per_key_although_keys_share_shards(spark, tmp_p
     levels = rows(saved_levels(spark, tmp_path / "state"), "record_key", "on_hand")
     assert levels == sorted((f"{sku}:L", seq) for seq, sku in enumerate(skus))
     assert rows(saved_levels(spark, tmp_path / "state", frame(spark, [{"record_key": "K7:L"}])), "on_hand") == [(7,)]
+
+
+class Shard:
+    """A subscriber's processor on one shard, with dictionaries in place of the state store."""
+
+    def __init__(self):
+        self.stored, self._variables = defaultdict(dict), []
+        types = StructType().add("record_key", "string"), StructType().add("version", "long").add("seq", "long")
+        columns = ["record_key", "run", "version", "seq", "version_before", "seq_before"]
+        self._stepper = processors._Stepper(processors.next_served, *types, columns)
+        self._stepper.init(Mock(getMapState=self._variable, getValueState=self._variable))
+
+    def offer(self, versions):
+        """Offer each key a version, or delete it with none. Returns the versions that the keys had before."""
+        for variable in self._variables:
+            variable.reset_mock()
+        offer = Row("record_key", "run", "deletes", "version", "seq")
+        offers = (offer(key, 0, version is None, version, 0) for key, version in versions.items())
+        return {row.record_key: row.version_before for row in self._stepper.handleInputRows((0,), offers, None)}
+
+    @property
+    def exchanges(self):
+        """How often the last batch called the state store."""
+        return sum(len(variable.method_calls) for variable in self._variables)
+
+    def _variable(self, name, *types):
+        entries = self.stored[name]
+        methods = {
+            "iterator": lambda: iter(entries.items()),
+            "getValue": entries.get,
+            "updateValue": entries.__setitem__,
+            "removeKey": lambda key: entries.pop(key, None),
+            "clear": entries.clear,
+            "get": lambda: entries.get(()),
+            "update": lambda value: entries.update({(): value}),
+        }
+        self._variables.append(Mock(**{f"{method}.side_effect": effect for method, effect in methods.items()}))
+        return self._variables[-1]
+
+
+@pytest.mark.parametrize("size", [1000, 10_000])
+def test_many_changes_share_an_exchange_and_a_single_one_stays_cheap(size):
+    shard, keys = Shard(), [f"K{n}" for n in range(size)]
+    for version, offered in enumerate([keys[:20], keys, keys]):
+        shard.offer(dict.fromkeys(offered, version))
+        assert shard.exchanges <= size / 25
+
+    assert shard.offer({"K7": 9}) == {"K7": 2}
+    assert shard.exchanges <= 4
+    assert max(len(page[0]) for page in shard.stored[processors.PAGES_NAME].values()) < 150
+
+
+@pytest.mark.parametrize("seed", range(5))
+def test_a_shard_remembers_every_key_while_it_grows_and_empties(seed):
+    shard, expected, random = Shard(), {}, Random(seed)
+    for size in (3, 10, 40, 200, 1500, 1500):
+        keys = [None, "", *(f"K\u00e4{n}" for n in range(size))]
+        for count in (1, 5, size // 2, size, 2):
+            versions = {key: random.choice([None, *range(5)]) for key in random.sample(keys, count)}
+            assert shard.offer(versions) == {key: expected.get(key) for key in versions}
+            for key, version in versions.items():
+                expected[key] = None if version is None else max(version, expected.get(key) or 0)
+
+    assert shard.offer(dict.fromkeys(expected)) == expected
+    assert not shard.stored[processors.STATE_NAME] and not shard.stored[processors.PAGES_NAME]
+    assert [shard.offer({"new": version}) for version in (1, 2)] == [{"new": None}, {"new": 1}]
