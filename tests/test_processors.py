@@ -61,6 +61,37 @@ def test_saved_levels_have_a_row_per_key_although_keys_share_shards(spark, tmp_p
     assert rows(saved_levels(spark, tmp_path / "state", frame(spark, [{"record_key": "K7:L"}])), "on_hand") == [(7,)]
 
 
+def test_saved_levels_come_from_few_pages_and_the_job_goes_on(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(processors, "SHARDS", 2)
+    rig = Rig(spark, tmp_path, EventStockService, "levels", "rejects")
+    rig.feed(event(0, quantity=2**63 - 1, sku='\u00c4"\\\n'))
+    rig.feed(*(event(seq, quantity=seq, sku=f"K{seq}") for seq in range(1, 1001)))
+
+    def stored(name):
+        return spark.read.load(f"{tmp_path}/state/processor", "statestore", stateVarName=name).count()
+
+    assert stored(processors.STATE_NAME) == 0
+    assert stored(processors.PAGES_NAME) <= 20
+    expected = {'\u00c4"\\\n:L': 2**63 - 1} | {f"K{seq}:L": seq for seq in range(1, 1001)}
+    assert rows(saved_levels(spark, tmp_path / "state"), "record_key", "on_hand") == sorted(expected.items())
+
+    service = rig.feed(event(1001, "SALE", 5, sku="K7"), crash=True)
+    wanted = frame(spark, [{"record_key": "K7:L"}])
+    assert rows(saved_levels(spark, tmp_path / "state", wanted), "on_hand", "version") == [(2, 2)]
+    assert rows(saved_levels(spark, tmp_path / "state")) == rows(service.result())
+
+
+def test_state_that_lacks_the_pages_is_read_and_continued(spark, tmp_path, monkeypatch):
+    rig = Rig(spark, tmp_path, EventStockService, "levels", "rejects")
+    with monkeypatch.context() as earlier:
+        earlier.setattr(processors, "PAGES_NAME", "unused")
+        rig.feed(event(1, quantity=5))
+    assert rows(saved_levels(spark, tmp_path / "state"), "on_hand") == [(5,)]
+
+    rig.feed(event(2, "SALE", 2))
+    assert rows(saved_levels(spark, tmp_path / "state"), "on_hand") == [(3,)]
+
+
 class Shard:
     """A subscriber's processor on one shard, with dictionaries in place of the state store."""
 
