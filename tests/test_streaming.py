@@ -337,6 +337,34 @@ def test_the_progress_report_shows_lag_state_and_alerts(spark, tmp_path):
     assert service.status() == [("event_messages", 3, 1, 1)]
 
 
+def test_lag_is_counted_without_opening_the_files_that_were_processed(spark, tmp_path, request):
+    spark.conf.set(compact_every := "spark.sql.streaming.fileSource.log.compactInterval", "2")
+    request.addfinalizer(lambda: spark.conf.unset(compact_every))
+    rig = Rig(spark, tmp_path, SalesWindows, "windows")
+    write(tmp_path / "inbox" / "day 1" / "[a]{b}%20ü.parquet", [event(0)])
+    for batch in ([event(1), event(1)], [], [event(2, record_key=None)]):
+        job = rig.feed(*batch)
+    # The processed files are corrupted on purpose, so that counting would fail if it opened any of them.
+    for processed in (tmp_path / "inbox").rglob("*.parquet"):
+        processed.write_bytes(b"no longer Parquet")
+    assert job.status() == [("inventory_events", 4, 1, 0)]
+
+    write(tmp_path / "inbox" / "day 2" / "[a]{b}%20ü.parquet", [event(3), event(3)])
+    rig.deliver([event(4, None)])
+    rig.deliver([])
+    assert rig.build().status() == [("inventory_events", 4, 1, 3)]
+
+
+def test_the_rows_of_an_unfinished_batch_are_not_both_received_and_waiting(spark, tmp_path):
+    rig = Rig(spark, tmp_path, HourlyMetrics, "metrics")
+    rig.feed(event(1))
+    rig.deliver([event(2), event(3)])
+    drill.stop_inside_batch(rig.build())
+    rig.deliver([event(4)])
+
+    assert rig.build().status() == [("inventory_events", 3, 0, 1)]
+
+
 def test_a_replay_delivers_every_row_once_in_consecutive_ranges(spark, awkward_dir):
     everything = rows(tables.INVENTORY_EVENTS.load(spark, awkward_dir), "seq")
     with Replay(spark, awkward_dir, [tables.INVENTORY_EVENTS], delivery_rows=len(everything) // 10) as replay:
