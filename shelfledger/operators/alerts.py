@@ -20,7 +20,7 @@ SHELF: Schema = {"record_key": "string", "on_hand": "bigint", "version": "bigint
 _BEFORE_ANY_SEQ = f"{-(2**63)}L"
 
 
-def watch_shelves(moves: DataFrame, opening: DataFrame) -> DataFrame:
+def watch_shelves(moves: DataFrame, opening: DataFrame, groups: OrderedGroups | None = None) -> DataFrame:
     """Of ``moves``, events with their ``d_on_hand``, those that raise an ``alert``.
 
     The alert is 'out' when stock falls to zero and 'back' when it rises from there, unless it is
@@ -30,7 +30,7 @@ def watch_shelves(moves: DataFrame, opening: DataFrame) -> DataFrame:
         "record_key", *named(seq=_BEFORE_ANY_SEQ, d_on_hand="on_hand", weight="version", adds="had_stock")
     )
     steps = derive(moves, weight="1L", adds="d_on_hand > 0").unionByName(brought_forward, allowMissingColumns=True)
-    rows = OrderedGroups(moves).running(
+    rows = (groups or OrderedGroups(moves)).running(
         steps,
         on_hand_before=running.level_before("d_on_hand"),
         version=running.total("weight"),

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfledger.functions.columns import derive, named
 from shelfledger.operators import alerts, availability, fold
+from shelfledger.operators.running import OrderedGroups
 from shelfledger.operators.validation import IS_VALID, with_defaults
 from shelfledger.session import together
 from shelfledger.sources.stores import BatchLog, KeyedTable
@@ -35,6 +36,7 @@ class StockoutAlerts(StreamJob):
         self._alerts = BatchLog(spark, alerts_path, alerts.ALERT)
         self._moves = Relay(spark, f"{state_path}/moves", _MOVE)
         self._runs = Relay(spark, f"{state_path}/runs", _SHELF_RUN)
+        self._groups_of_last_run: dict[int, OrderedGroups] = {}
         shelves = processors.advance(self._runs.stream(), processors.next_shelf, _SHELF_STATE)
         super().__init__(
             Stage(_checked_events(spark, events_path), self._take, f"{state_path}/intake"),
@@ -51,16 +53,21 @@ class StockoutAlerts(StreamJob):
         moves = fold.with_deltas(checked.where("passed"))
         # The next stage reads a batch's moves as soon as it sees its runs.
         self._moves.send(batch_id, moves)
+        groups = OrderedGroups(moves)
+        self._groups_of_last_run = {batch_id: groups}
         together(
             self.spark,
-            lambda: self._runs.send(batch_id, fold.summarise(moves, additions="IF(d_on_hand > 0, 1L, 0L)")),
+            lambda: self._runs.send(batch_id, fold.summarise(moves, groups, additions="IF(d_on_hand > 0, 1L, 0L)")),
             lambda: self._count(batch_id, checked, rejected="NOT passed"),
         )
 
     def _watch(self, shelves: DataFrame, batch_id: int) -> None:
         earliest = named(**{name: f"min_by({name}_before, run)" for name in _SHELF_STATE})
         opening = shelves.groupBy("record_key").agg(*earliest).where("version IS NOT NULL")
-        self._alerts.append(batch_id, alerts.watch_shelves(self._moves.read(Relay.runs_in(shelves)), opening))
+        runs = Relay.runs_in(shelves)
+        # Only after a restart or a backlog do the stored moves need a scan of their own to find the busy keys.
+        groups = self._groups_of_last_run.get(runs[0]) if len(runs) == 1 else None
+        self._alerts.append(batch_id, alerts.watch_shelves(self._moves.read(runs), opening, groups))
 
 
 class SkuAvailability(StreamJob):

@@ -8,6 +8,7 @@ from pathlib import Path
 
 import pytest
 
+from shelfledger.operators import skew
 from shelfledger.sources import tables
 from shelfledger.sources.replay import Replay
 from shelfledger.streaming import drill, progress, relay
@@ -213,6 +214,28 @@ def test_alerts_alternate_within_and_across_batches(spark, tmp_path):
     assert rows(alerts, "seq", "alert", "on_hand", "version") == [(3, "out", 0, 3), (5, "back", 2, 4), (6, "out", 0, 5)]
 
 
+def test_alerts_look_for_busy_keys_once_a_batch_unless_the_job_was_restarted(spark, tmp_path, tiny_slices, monkeypatch):
+    def size_sample(*arguments, size_sample=skew.size_sample):
+        samples.append(size_sample(*arguments))
+        return samples[-1]
+
+    def in_and_out(seqs):
+        return [event(seq, "SALE" if seq % 2 else "RECEIPT", event_id="again") for seq in seqs]
+
+    samples = []
+    monkeypatch.setattr(skew, "size_sample", size_sample)
+    rig = Rig(spark, tmp_path, StockoutAlerts, "alerts")
+    rig.feed(*in_and_out(range(20)), event(-1, record_key=None))
+    assert len(samples) == 1
+
+    rig.deliver(in_and_out(range(20, 40)))
+    rig.build().stages[0].start(availableNow=True).awaitTermination()
+    restarted = rig.build()
+    restarted.run_available()
+    assert len(samples) == 3
+    assert rows(restarted.result(), "seq", "alert") == [(seq, "out" if seq % 2 else "back") for seq in range(1, 40)]
+
+
 def test_sku_totals_follow_each_batch(spark, tmp_path):
     rig = Rig(spark, tmp_path, SkuAvailability, "totals")
 
