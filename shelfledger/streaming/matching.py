@@ -89,7 +89,9 @@ class TransferMatching(StreamJob):
         legs = derive(logged.where("is_leg").select(*_LEG), deadline=f"IF({IS_DISPATCH}, arrival + {self._late}, NULL)")
         elapsed = self._deadlines.advance(batch_id, legs.where(IS_DISPATCH), logged)
         new = derive(legs, is_new="true", is_due=f"deadline < {elapsed.now}L")
-        self._legs.send(batch_id, new.unionByName(derive(elapsed.due, is_new="false", is_due="true")))
+        # Each side gets files of its own, so that the next stage's scans skip the other by its Parquet statistics.
+        by_side = new.where(IS_ARRIVAL).unionByName(new.where(IS_DISPATCH))
+        self._legs.send(batch_id, by_side.unionByName(derive(elapsed.due, is_new="false", is_due="true")))
 
     def _store(self, findings: DataFrame, batch_id: int) -> None:
         """``findings`` has the new pairs, and a row without an arrival for each dispatch that falls due."""
