Group the reservations that fall due in one shuffle

Symptom: stream_reservation_timeouts made a batch's requests distinct a second time, and the stored ones too, right before grouping both by the same keys.
Evidence: On sf0.01, sending the entries of three batches took 7 stages and 121 tasks.
Fix: Let the one grouping remove the repeats. Deadlines also hands out its due rows without the distinct step, for callers that group them anyway.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3055 -> 2422 s, shuffle 0.62 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 15.56 -> 15.86 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 15453 -> 8393 s, shuffle 6.07 -> 4.41 GB, spill 0.00 -> 0.00 GB, read 114.15 -> 97.23 GB, longest task 263 -> 16 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 3007 -> 2684 s, shuffle 0.69 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 15.74 -> 16.04 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -20,7 +20,12 @@ class Elapsed(NamedTuple):
 
     before: int
     now: int
-    due: DataFrame
+    due_with_repeats: DataFrame
+
+    @property
+    def due(self) -> DataFrame:
+        """Each row once. This takes a shuffle, which a caller that groups the rows anyway can do without."""
+        return self.due_with_repeats.distinct()
 
 
 class Deadlines:
@@ -50,7 +55,7 @@ class Deadlines:
             with self._folder.publishing(f"_through-{batch_id}") as draft:
                 self._folder.write_json(f"{draft}/arrival.json", now)
         self._tidy(batch_id, before)
-        return Elapsed(before, now, stored.where(f"deadline >= {before}L AND deadline < {now}L").distinct())
+        return Elapsed(before, now, stored.where(f"deadline >= {before}L AND deadline < {now}L"))
 
     def _store(self, waiting: DataFrame, now: int) -> None:
         hours = self._hours(now, now + self._longest_wait)

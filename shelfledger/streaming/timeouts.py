@@ -87,9 +87,9 @@ class ReservationTimeouts(StreamJob):
         dated = look_up(arrivals.where("is_move"), terms, RESERVATION_KEY, row_id="seq")
         # A deadline only ever moves back, so a movement that lies after it will never count.
         with cached(dated.where("deadline IS NULL OR arrival <= deadline")) as counting:
-            wanted = counting.select(*_REQUEST).distinct()
-            elapsed = self._deadlines.advance(batch_id, wanted, arrivals)
-            due = wanted.where(f"deadline < {elapsed.now}L").unionByName(elapsed.due)
+            wanted = counting.select(*_REQUEST)
+            elapsed = self._deadlines.advance(batch_id, wanted.distinct(), arrivals)
+            due = wanted.where(f"deadline < {elapsed.now}L").unionByName(elapsed.due_with_repeats)
             once = due.groupBy(*RESERVATION_KEY, "deadline").agg(*named(salts="max(salts)"))
             requests = derive(once, was_due=f"deadline < {elapsed.before}L", salt="explode(sequence(0L, salts - 1))")
             moves = counting.selectExpr(*MOVEMENT, "pmod(xxhash64(seq), salts) AS salt")
